@@ -101,11 +101,12 @@ def clamp_page(page, page_size) -> tuple[int, int]:
     return max(1, p), min(100, max(1, s))
 
 
-def running_balance(df: DataFrame, key: str, order: list[str], qty: str,
+def running_balance(df: DataFrame, key: str, order: list[str | Column], qty: str | Column,
                     opening: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Per ``key``, in ``order``: ``stock_after`` (opening + running sum of qty)
     and ``floored_after`` (after every row, max(0, previous + qty)).
 
+    ``order`` holds column names (ascending, NULLs first) or sort expressions.
     ``opening`` is an optional (key, opening) table; missing means 0.
 
     The floored value is P_i - min(0, min_{k<=i} P_k), where P is the raw
@@ -117,13 +118,13 @@ def running_balance(df: DataFrame, key: str, order: list[str], qty: str,
     over many chunks instead of one task.
     """
     n = _partitions(df, partitions)
-    sort_cols = [F.col(key)] + [F.col(c).asc_nulls_first() for c in order]
-    ranged = freeze(df.repartitionByRange(n, *sort_cols)).withColumn("_part", F.spark_partition_id())
+    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+    ranged = freeze(df.repartitionByRange(n, F.col(key), *order)).withColumn(
+        "_part", F.spark_partition_id())
 
-    w_local = (Window.partitionBy("_part", key)
-               .orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w_local = (Window.partitionBy("_part", key).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    q = F.coalesce(F.col(qty).cast("long"), F.lit(0))
+    q = F.coalesce((F.col(qty) if isinstance(qty, str) else qty).cast("long"), F.lit(0))
     local = (ranged.withColumn("_lp", F.sum(q).over(w_local))
              .withColumn("_lmin", F.min("_lp").over(w_local)))
 
