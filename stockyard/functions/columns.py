@@ -161,8 +161,8 @@ def normalize_date(text: str | Column, as_of: Column) -> tuple[Column, Column]:
     ymd = F.regexp_extract(t, r"^(\d{4})[-/](\d{2})[-/](\d{2})$", 0)
     ymd_ok = t.rlike(r"^\d{4}-\d{2}-\d{2}$") | t.rlike(r"^\d{4}/\d{2}/\d{2}$")
     mdy_ok = t.rlike(r"^\d{1,2}[/-]\d{1,2}[/-]\d{4}$")
-    from_ymd = F.try_to_date(F.translate(ymd, "/", "-"), F.lit("yyyy-MM-dd"))
-    from_mdy = F.try_to_date(F.translate(t, "/", "-"), F.lit("M-d-yyyy"))
+    from_ymd = F.try_to_date(F.translate(ymd, "/", "-"), "yyyy-MM-dd")
+    from_mdy = F.try_to_date(F.translate(t, "/", "-"), "M-d-yyyy")
     day = F.when(ymd_ok, from_ymd).when(mdy_ok, from_mdy)
     ts = F.when(day.isNotNull(), day.cast("timestamp"))
     return F.coalesce(ts, as_of), day.isNull()
