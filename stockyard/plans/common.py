@@ -23,3 +23,12 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """Apply the job settings and return a lazy handle on the tables in ``root``."""
     prepare(spark)
     return Warehouse(spark, root)
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh output folder for one run of a job, under the shared checkpoint folder."""
+    import uuid
+
+    from stockyard.session import checkpoint_dir
+
+    return f"{checkpoint_dir(spark)}/stockyard-runs/{job}-{uuid.uuid4().hex[:12]}"
