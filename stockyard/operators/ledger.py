@@ -77,9 +77,20 @@ def movements_from_changes(changes: DataFrame) -> DataFrame:
     return change_movements(distinct_changes(changes))
 
 
+def balance_entries(changes: DataFrame) -> DataFrame:
+    """(product_id, qty) entries whose per-product sum is the balance: the
+    change movements, plus a zero entry for every product a change names, so
+    a product touched only by a no-op edit still has a balance of 0."""
+    touched = (changes.select(F.explode(F.array("old_product_id", "new_product_id")).alias("product_id"))
+               .filter(F.col("product_id").isNotNull())
+               .select("product_id", F.lit(0).cast("long").alias("qty")))
+    return change_movements(changes).select("product_id", "qty").unionByName(touched)
+
+
 def balances_from_changes(changes: DataFrame) -> DataFrame:
-    """(product_id, balance): the sum of change movements per product."""
-    return (movements_from_changes(changes).groupBy("product_id")
+    """(product_id, balance): the sum of change movements per product that a
+    change names (redeliveries counted once)."""
+    return (balance_entries(distinct_changes(changes)).groupBy("product_id")
             .agg(F.sum("qty").alias("balance")))
 
 

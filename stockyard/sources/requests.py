@@ -73,20 +73,25 @@ def _is_object(parsed: Column, body: Column) -> Column:
     return body.isNotNull() & parsed.isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
 
 
-def parsed_requests(log: DataFrame) -> DataFrame:
-    """All receipt, shipment and quote POST lines with their parsed body in ``_j``."""
+def parsed_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
+    """All receipt, shipment and quote POST lines with their parsed body in ``_j``.
+
+    ``dedupe=False`` is for inputs already holding one line per request (a
+    stream deduplicated within its watermark)."""
     kind = F.lit(None).cast("string")
     for path, name in KIND_PATHS.items():
         kind = F.when(F.col("path") == path, F.lit(name)).otherwise(kind)
     rows = (log.filter((F.col("method") == "POST") & F.col("path").isin(*KIND_PATHS))
             .withColumn("kind", kind))
-    return one_per_request(rows).withColumn("_j", parse_object(F.col("body"), _BODY_SCHEMA))
+    if dedupe:
+        rows = one_per_request(rows)
+    return rows.withColumn("_j", parse_object(F.col("body"), _BODY_SCHEMA))
 
 
-def ingest_requests(log: DataFrame) -> DataFrame:
+def ingest_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed request rows: one per receipt, shipment or quote request whose body
     is a JSON object, field values as text (missing or null -> NULL)."""
-    rows = parsed_requests(log)
+    rows = parsed_requests(log, dedupe)
     rows = rows.filter(_is_object(F.col("_j"), F.col("body")))
     fields = [F.col(f"_j.{src}").alias(dst) for src, dst in BODY_FIELDS]
     out = rows.select("request_id", "kind", "ts", "user_id", *fields)
@@ -94,9 +99,9 @@ def ingest_requests(log: DataFrame) -> DataFrame:
     return out.select(*REQUEST_COLUMNS)
 
 
-def quarantined_requests(log: DataFrame) -> DataFrame:
+def quarantined_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Receipt, shipment and quote requests whose body is not a JSON object."""
-    rows = parsed_requests(log)
+    rows = parsed_requests(log, dedupe)
     return (rows.filter(~_is_object(F.col("_j"), F.col("body")))
             .select("request_id", "kind", "ts", "path", F.col("body").alias("raw_body")))
 

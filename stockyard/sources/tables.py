@@ -116,3 +116,12 @@ class Warehouse:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         return self.table(name)
+
+
+def table_glob(root: str, name: str) -> str:
+    """A path pattern matching exactly the table's file or folder.
+
+    The file stream source needs a folder or a pattern, not a single file;
+    the one-character class keeps the pattern from matching other tables.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
