@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import utc_day
-from stockyard.operators.ordering import top_k
+from stockyard.operators.ordering import running_balance, top_k
 from stockyard.sources.requests import one_per_request
 
 SESSION_GAP = "30 minutes"
@@ -74,12 +74,38 @@ def activity_events(log: DataFrame) -> DataFrame:
 
 def sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Per user, requests at most ``gap`` apart share a session: start, last
-    request, expiry (last request plus the gap) and request count."""
-    grouped = events.groupBy("user_id", F.session_window("ts", gap).alias("w"))
-    out = grouped.agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_seen"),
-                      F.count(F.lit(1)).alias("events"))
+    request, expiry (last request plus the gap) and request count.
+
+    A busy account can hold a large share of all requests, so its events are
+    not sent to one task.  Sessions are first found within each (user, UTC
+    day) with a session window; a day's first session continues the previous
+    day's last one when the gap across midnight is within ``gap`` (an
+    equi-join of day ends on (user, day - 1)); a chunked running count over
+    the day sessions then numbers the joined sessions.
+    """
+    gap_iv = F.expr(f"INTERVAL {gap}")
+    day_sessions = (events.groupBy("user_id", utc_day("ts").alias("day"),
+                                   F.session_window("ts", gap).alias("w"))
+                    .agg(F.min("ts").alias("start"), F.max("ts").alias("last"),
+                         F.count(F.lit(1)).alias("n"))
+                    .drop("w"))
+    ends = day_sessions.groupBy("user_id", "day").agg(F.min("start").alias("first_start"),
+                                                       F.max("last").alias("day_last"))
+    prev = ends.select("user_id", F.date_add("day", 1).alias("day"),
+                       F.col("day_last").alias("prev_last"))
+    linked = (ends.join(prev, ["user_id", "day"], "left")
+              .select("user_id", "day", "first_start",
+                      (F.col("prev_last") >= F.col("first_start") - gap_iv).alias("continues")))
+    marked = (day_sessions.join(linked, ["user_id", "day"])
+              .withColumn("brk", F.when((F.col("start") == F.col("first_start"))
+                                        & F.coalesce("continues", F.lit(False)), 0).otherwise(1))
+              .select("user_id", "start", "last", "n", "brk"))
+    numbered = running_balance(marked, "user_id", ["start"], "brk")
+    out = (numbered.groupBy("user_id", F.col("stock_after").alias("sid"))
+           .agg(F.min("start").alias("session_start"), F.max("last").alias("last_seen"),
+                F.sum("n").alias("events")))
     return out.select("user_id", "session_start", "last_seen",
-                      (F.col("last_seen") + F.expr(f"INTERVAL {gap}")).alias("expires_at"), "events")
+                      (F.col("last_seen") + gap_iv).alias("expires_at"), "events")
 
 
 def rate_windows(log: DataFrame, size: str = RATE_WINDOW, limit: int = RATE_LIMIT) -> DataFrame:

@@ -192,13 +192,15 @@ WITH c AS {_CHANGES},
 last AS (SELECT source_type, source_id, arg_max(op = 'delete', change_seq) AS deleted,
            max(change_seq) AS last_change_seq, arg_max(changed_at, change_seq) AS last_changed_at
          FROM c GROUP BY 1, 2),
-sets AS (SELECT source_type, source_id, arg_max(new_product_id, change_seq) AS p,
-           arg_max(new_quantity, change_seq) AS q FROM c WHERE op <> 'delete' GROUP BY 1, 2),
-dels AS (SELECT source_type, source_id, arg_max(old_product_id, change_seq) AS p,
-           arg_max(old_quantity, change_seq) AS q FROM c WHERE op = 'delete' GROUP BY 1, 2)
+sets AS (SELECT source_type, source_id,
+           arg_max({{'p': new_product_id, 'q': new_quantity}}, change_seq) AS v
+         FROM c WHERE op <> 'delete' GROUP BY 1, 2),
+dels AS (SELECT source_type, source_id,
+           arg_max({{'p': old_product_id, 'q': old_quantity}}, change_seq) AS v
+         FROM c WHERE op = 'delete' GROUP BY 1, 2)
 SELECT l.source_type, l.source_id,
-  CASE WHEN s.source_id IS NOT NULL THEN s.p ELSE d.p END AS product_id,
-  CASE WHEN s.source_id IS NOT NULL THEN s.q ELSE d.q END AS quantity,
+  CASE WHEN s.source_id IS NOT NULL THEN s.v.p ELSE d.v.p END AS product_id,
+  CASE WHEN s.source_id IS NOT NULL THEN s.v.q ELSE d.v.q END AS quantity,
   l.deleted, l.last_change_seq, l.last_changed_at
 FROM last l
 LEFT JOIN sets s ON s.source_type = l.source_type AND s.source_id = l.source_id

@@ -92,6 +92,20 @@ def listing_page_summary(spark: SparkSession, root: str) -> DataFrame:
                        *listing.page_summary(F.col("total"), F.col("page"), LISTING_PAGE_SIZE))
 
 
+def extract_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces, total weight and total volume read out of every shipment's notes."""
+    t = open_warehouse(spark, root)
+    return listing.with_measures(t.outbound_records.select("id", "notes")).select(
+        "id", "pieces", "total_weight", "total_volume")
+
+
+def extract_inbound_ref(spark: SparkSession, root: str) -> DataFrame:
+    """The first receipt reference tag in every shipment's notes."""
+    t = open_warehouse(spark, root)
+    return listing.with_measures(t.outbound_records.select("id", "notes")).select(
+        "id", "inbound_ref")
+
+
 def answer_detail_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Answers to every logged receipt, shipment and product detail lookup."""
     t = open_warehouse(spark, root)
@@ -105,10 +119,12 @@ def answer_detail_lookups(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what each job returns.
 
-_MEASURES = r"""
+_MEASURE_COLUMNS = r"""
   TRY_CAST(NULLIF(regexp_extract(o.notes, '^(?s:(?:[^件]|件[^数]|件数[^:])*)件数:(\d+)', 1), '') AS INTEGER) AS pieces,
   TRY_CAST(NULLIF(regexp_extract(o.notes, '^(?s:.*?)总重量:(\d+(?:\.\d+)?)[kK][gG]', 1), '') AS DOUBLE) AS total_weight,
-  TRY_CAST(NULLIF(regexp_extract(o.notes, '^(?s:.*?)总体积:(\d+(?:\.\d+)?)[mM]3', 1), '') AS DOUBLE) AS total_volume,
+  TRY_CAST(NULLIF(regexp_extract(o.notes, '^(?s:.*?)总体积:(\d+(?:\.\d+)?)[mM]3', 1), '') AS DOUBLE) AS total_volume"""
+
+_MEASURES = _MEASURE_COLUMNS + r""",
   NULLIF(regexp_extract(o.notes, '(?i)\[ref:([^\]]*)\]', 1), '') AS inbound_ref"""
 
 INBOUND_LISTING_SQL = """
@@ -138,6 +154,16 @@ SELECT * FROM (
 WHERE position BETWEEN 51 AND 100
 """
 
+EXTRACT_MEASURES_SQL = f"""
+SELECT o.id, {_MEASURE_COLUMNS}
+FROM outbound_records o
+"""
+
+EXTRACT_INBOUND_REF_SQL = r"""
+SELECT o.id, NULLIF(regexp_extract(o.notes, '(?i)\[ref:([^\]]*)\]', 1), '') AS inbound_ref
+FROM outbound_records o
+"""
+
 INBOUND_DETAIL_SQL = """
 SELECT i.*, p.name AS product_name, p.sku
 FROM inbound_records i LEFT JOIN products p ON p.id = i.product_id

@@ -22,12 +22,17 @@ def _cases():
     return found
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return f"{data_root()}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def con():
-    return duck(f"{data_root()}/sf0.01")
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("mod,job,sql", _cases())
-def test_job_matches_sql(spark, con, mod, job, sql):
-    df = getattr(mod, job)(spark, f"{data_root()}/sf0.01")
+def test_job_matches_sql(spark, folder, con, mod, job, sql):
+    df = getattr(mod, job)(spark, folder)
     assert_same(df, con, sql)
