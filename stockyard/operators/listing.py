@@ -97,9 +97,10 @@ def list_inbound(inbound: DataFrame, products: DataFrame, search: str | None = N
     rows = filter_records(inbound_rows(inbound, products), status=status, start=start, end=end)
     rows = rows.filter(any_contains_ci(["inbound_number", "supplier", "product_name", "sku"], search))
     order = sort_order(sort, descending, INBOUND_SORTS, newest_first())
-    return with_position(rows, order).select(
-        "inbound_number", "supplier", "quantity", "created_at", "status", "product_name", "sku",
-        "position")
+    shown = ["inbound_number", "supplier", "quantity", "created_at", "status", "product_name",
+             "sku"]
+    # Only the shown columns (and the tie-break id) are ranked and materialized.
+    return with_position(rows.select("id", *shown), order).select(*shown, "position")
 
 
 def list_outbound(outbound: DataFrame, products: DataFrame, search: str | None = None,
@@ -110,10 +111,10 @@ def list_outbound(outbound: DataFrame, products: DataFrame, search: str | None =
     rows = filter_records(outbound_rows(outbound, products), status=status, start=start, end=end)
     rows = rows.filter(any_contains_ci(["outbound_number", "customer", "product_name"], search))
     order = sort_order(sort, descending, OUTBOUND_SORTS, newest_first())
-    ranked = with_position(with_measures(rows), order)
-    return ranked.select("outbound_number", "customer", "quantity", "created_at", "status",
-                         "product_name", "sku", "notes", "pieces", "total_weight", "total_volume",
-                         "inbound_ref", "position")
+    shown = ["outbound_number", "customer", "quantity", "created_at", "status", "product_name",
+             "sku", "notes", "pieces", "total_weight", "total_volume", "inbound_ref"]
+    ranked = with_position(with_measures(rows).select("id", *shown), order)
+    return ranked.select(*shown, "position")
 
 
 def order_rows(orders: DataFrame, search: str | None = None, status: str | None = None,

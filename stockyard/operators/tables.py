@@ -62,15 +62,17 @@ def batch_delete(docs: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFr
     return removed, surviving
 
 
-def insert_missing(target: DataFrame, rows: DataFrame, key: str,
+def insert_missing(target: DataFrame | None, rows: DataFrame, key: str,
                    order: Column | None = None) -> DataFrame:
-    """Rows whose key is not in ``target``; of repeated keys, the first in
-    ``order`` (default: read order).  Appending the result twice adds nothing
-    the second time."""
+    """Rows whose key is not in ``target`` (None: an empty target); of repeated
+    keys, the first in ``order`` (default: read order).  Appending the result
+    twice adds nothing the second time."""
     order = order if order is not None else F.monotonically_increasing_id()
     firsts = (rows.withColumn("_ord", order)
               .groupBy(key).agg(F.min_by(F.struct(*rows.columns), F.col("_ord")).alias("_r"))
               .select("_r.*"))
+    if target is None:
+        return firsts
     return firsts.join(target.select(key).distinct(), key, "left_anti")
 
 

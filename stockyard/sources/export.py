@@ -35,5 +35,6 @@ def export_csv(df: DataFrame, path: str, order_by: str | None = "position") -> s
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported file back with its schema (empty fields read as NULL)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read an exported file back with its schema (empty fields read as NULL);
+    quoted fields may span lines."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)

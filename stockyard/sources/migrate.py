@@ -11,11 +11,12 @@ from stockyard.sources.tables import SCHEMAS, TABLE_ORDER, read_table, table_pat
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, status string"
 
 
-def _target(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _target(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The target's copy of a table, or None when it has none yet."""
     try:
         return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
     except AnalysisException:
-        return spark.createDataFrame([], SCHEMAS[name])
+        return None
 
 
 def copy_tables(spark: SparkSession, source: str, target: str, force: bool = False,
@@ -29,7 +30,8 @@ def copy_tables(spark: SparkSession, source: str, target: str, force: bool = Fal
     still run.  Returns one report row per table.
     """
     names = tables or TABLE_ORDER
-    occupied = _target(spark, target, "accounts").limit(1).count() > 0
+    accounts = _target(spark, target, "accounts")
+    occupied = accounts is not None and accounts.limit(1).count() > 0
     report = []
     for name in names:
         key = SCHEMAS[name].fieldNames()[0]
@@ -43,8 +45,9 @@ def copy_tables(spark: SparkSession, source: str, target: str, force: bool = Fal
             report.append((name, rows_read, 0, "ok"))
             continue
         try:
-            before = _target(spark, target, name).count()
-            new = insert_missing(_target(spark, target, name), src, key)
+            existing = _target(spark, target, name)
+            before = existing.count() if existing is not None else 0
+            new = insert_missing(existing, src, key)
             new.select(*SCHEMAS[name].fieldNames()).write.mode("append").parquet(
                 table_path(target, name))
             after = _target(spark, target, name).count()
