@@ -8,12 +8,42 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def admit_run(stock: int, qty: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Decide one product's requests (quantities above 0) in order from ``stock``.
+
+    Runs of accepted requests are found at once: with C the running sum of the
+    quantities, the requests from i on are accepted up to the first j whose
+    C[j] - C[i-1] exceeds the stock (a binary search).  Request j is then
+    rejected and the search resumes after it, so only rejections cost a step.
+    Returns (accepted, stock_before, stock_after, final stock).
+    """
+    n = len(qty)
+    accepted = np.zeros(n, dtype=bool)
+    before = np.empty(n, dtype=np.int64)
+    csum = np.cumsum(qty, dtype=np.int64)
+    i = 0
+    while i < n:
+        prior = csum[i - 1] if i else 0
+        j = int(np.searchsorted(csum, stock + prior, side="right"))
+        if j > i:
+            accepted[i:j] = True
+            before[i:j] = stock - (csum[i:j] - qty[i:j] - prior)
+            stock -= int(csum[j - 1] - prior)
+            i = j
+        if i < n:
+            before[i] = stock
+            i += 1
+    after = before - np.where(accepted, qty, 0)
+    return accepted, before, after, stock
+
+
 def admit_batches(batches):
     """Walk requests sorted by (product, arrival) and decide each in turn.
 
@@ -23,20 +53,18 @@ def admit_batches(batches):
     product, stock = None, 0
     for pdf in batches:
         n = len(pdf)
-        accepted = [False] * n
-        before = [0] * n
-        after = [0] * n
-        pids = pdf["product_id"].tolist()
-        qtys = pdf["quantity"].tolist()
-        opens = pdf["opening"].tolist()
-        for i in range(n):
-            if pids[i] != product:
-                product, stock = pids[i], int(opens[i])
-            before[i] = stock
-            if stock >= qtys[i]:
-                stock -= qtys[i]
-                accepted[i] = True
-            after[i] = stock
+        accepted = np.zeros(n, dtype=bool)
+        before = np.zeros(n, dtype=np.int64)
+        after = np.zeros(n, dtype=np.int64)
+        pids = pdf["product_id"].to_numpy()
+        qtys = pdf["quantity"].to_numpy(dtype=np.int64)
+        opens = pdf["opening"].to_numpy(dtype=np.int64)
+        bounds = np.flatnonzero(np.r_[True, pids[1:] != pids[:-1], True])
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            if pids[a] != product:
+                product, stock = pids[a], int(opens[a])
+            acc, bef, aft, stock = admit_run(stock, qtys[a:b])
+            accepted[a:b], before[a:b], after[a:b] = acc, bef, aft
         yield pd.DataFrame({
             "request_id": pdf["request_id"], "product_id": pdf["product_id"],
             "quantity": pdf["quantity"].astype("int32"), "accepted": accepted,

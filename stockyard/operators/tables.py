@@ -145,10 +145,11 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, cols in NOT_NULL.items():
-        df = tables[name]
-        for c in cols:
-            parts.append(df.filter(F.col(c).isNull()).select(
-                F.lit(name).alias("table_name"), "id", F.lit(f"not_null:{c}").alias("rule")))
+        # One pass per table: the rules a row breaks, as an array, exploded.
+        broken = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
+                                    for c in cols]), lambda r: r.isNotNull())
+        parts.append(tables[name].select(F.lit(name).alias("table_name"), "id",
+                                          F.explode(broken).alias("rule")))
     for name, cols in UNIQUE.items():
         df = tables[name]
         for c in cols:
