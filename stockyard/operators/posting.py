@@ -226,3 +226,93 @@ def post_receipts(receipts: DataFrame, products: DataFrame, inbound: DataFrame,
         F.when(ok, F.col("_doc")).alias("inbound_number"),
         F.when(ok, F.lit("completed")).alias("status"))
     return out, new_products
+
+
+def _with_ids(rows: DataFrame, existing: DataFrame, order: list[Column]) -> DataFrame:
+    return next_ids(rows, existing, order, name="id")
+
+
+def receipt_tables(outcome: DataFrame, receipts: DataFrame, new_products: DataFrame,
+                   products: DataFrame, inventory: DataFrame, inbound: DataFrame,
+                   movements: DataFrame, as_of: Column) -> dict[str, DataFrame]:
+    """The rows a receipt posting adds or changes, all from one outcome table.
+
+    Appended: receipts (status 'completed'), new products, their zero-stock
+    snapshot rows and one 'auto' ledger row per receipt.  Changed: the
+    snapshot row of every product a receipt raised (stock held at 0 or above,
+    ``last_updated`` stamped).  Plus the rejects with their reasons.
+    """
+    from stockyard.operators.ledger import movements_from_documents
+    from stockyard.operators.stock import apply_stock_deltas, snapshot_version
+    from stockyard.sources.tables import SCHEMAS
+
+    accepted = (outcome.filter(F.col("accepted"))
+                .join(receipts.select("request_id", "ts", "supplier", "user_id"), "request_id"))
+    new_inbound = _with_ids(accepted, inbound, request_order()).select(
+        "id", "inbound_number", "supplier", "product_id", "quantity",
+        F.lit(None).cast("double").alias("unit_price"), F.lit(None).cast("double").alias("total_amount"),
+        "status", "inbound_time", "notes", F.col("user_id").alias("created_by"),
+        as_of.alias("created_at"))
+    added_products = new_products.select(
+        "id", "sku", "name", "category", F.lit(None).cast("string").alias("description"),
+        F.lit("piece").alias("unit"), F.lit(0).alias("safety_stock"), as_of.alias("created_at"),
+        as_of.alias("updated_at"))
+    zero_rows = _with_ids(new_products.select(F.col("id").alias("product_id")), inventory,
+                          [F.col("product_id")]).select(
+        "id", "product_id", F.lit(0).alias("current_stock"), F.lit(0).alias("reserved_stock"),
+        F.lit(0).alias("available_stock"), as_of.alias("last_updated"))
+    snapshot = inventory.unionByName(zero_rows)
+    moves = new_inbound.select("id", "product_id", F.col("quantity").alias("qty"), "created_at")
+    touched = moves.select("product_id").unionByName(zero_rows.select("product_id")).distinct()
+    changed = apply_stock_deltas(snapshot, moves, as_of).join(touched, "product_id", "left_semi")
+    ledger_rows = movements_from_documents(new_inbound, new_inbound.limit(0))
+    ledger_rows = _with_ids(ledger_rows, movements, [F.col("source_id")])
+    return {
+        "inbound_records": new_inbound,
+        "products": added_products.select(*SCHEMAS["products"].fieldNames()),
+        "inventory": snapshot_version(snapshot, changed),
+        "inventory_movements": ledger_rows.select(*SCHEMAS["inventory_movements"].fieldNames()),
+        "rejects": outcome.filter(~F.col("accepted")).select("request_id", "reject_reason"),
+    }
+
+
+def shipment_tables(outcome: DataFrame, shipments: DataFrame, inventory: DataFrame,
+                    outbound: DataFrame, movements: DataFrame, tracking: DataFrame,
+                    updates: DataFrame, as_of: Column) -> dict[str, DataFrame]:
+    """The rows a shipment posting adds or changes, all from one outcome table.
+
+    Appended: shipments (status 'completed', no order), one 'auto' ledger row
+    each, and a parcel header with two updates per new shipment number.
+    Changed: the snapshot rows of the products shipped.  Plus the rejects.
+    """
+    from stockyard.operators.ledger import movements_from_documents
+    from stockyard.operators.stock import apply_stock_deltas, snapshot_version
+    from stockyard.operators.tracking import open_tracking, tracking_rows_for
+    from stockyard.sources.tables import SCHEMAS
+
+    ts, _ = normalize_date("event_date", as_of)
+    accepted = (outcome.filter(F.col("accepted"))
+                .join(shipments.select("request_id", "ts", "customer", "destination",
+                                       ts.alias("outbound_time"), "user_id"), "request_id"))
+    new_outbound = _with_ids(accepted, outbound, request_order()).select(
+        "id", "outbound_number", F.lit(None).cast("long").alias("order_id"), "customer",
+        "product_id", "quantity", "destination", F.lit("completed").alias("status"),
+        "outbound_time", "notes", F.col("user_id").alias("created_by"), as_of.alias("created_at"))
+    moves = new_outbound.select("id", "product_id", (-F.col("quantity")).alias("qty"), "created_at")
+    changed = apply_stock_deltas(inventory, moves, as_of).join(
+        moves.select("product_id").distinct(), "product_id", "left_semi")
+    ledger_rows = _with_ids(movements_from_documents(new_outbound.limit(0), new_outbound),
+                            movements, [F.col("source_id")])
+    headers, first_updates = tracking_rows_for(open_tracking(new_outbound, tracking))
+    headers = _with_ids(headers, tracking, [F.col("tracking_number")])
+    numbered = first_updates.join(headers.select(F.col("id").alias("tracking_id"), "tracking_number"),
+                                  "tracking_number")
+    new_updates = _with_ids(numbered, updates, [F.col("tracking_number"), F.col("update_time")])
+    return {
+        "outbound_records": new_outbound,
+        "inventory": snapshot_version(inventory, changed),
+        "inventory_movements": ledger_rows.select(*SCHEMAS["inventory_movements"].fieldNames()),
+        "tracking": headers.select(*SCHEMAS["tracking"].fieldNames()),
+        "tracking_updates": new_updates.select(*SCHEMAS["tracking_updates"].fieldNames()),
+        "rejects": outcome.filter(~F.col("accepted")).select("request_id", "reject_reason"),
+    }

@@ -27,9 +27,10 @@ def snapshot_rows(inventory: DataFrame) -> DataFrame:
     first = F.min_by(F.struct(*[F.col(c) for c in SNAPSHOT_FIELDS]), F.col("id"))
     return (inventory.filter(F.col("product_id").isNotNull())
             .groupBy("product_id")
-            .agg(first.alias("_s"), F.count(F.lit(1)).alias("snapshot_rows"))
+            .agg(first.alias("_s"), F.count(F.lit(1)).alias("snapshot_rows"),
+                 F.min("id").alias("snapshot_id"))
             .select("product_id", *[F.col(f"_s.{c}").alias(c) for c in SNAPSHOT_FIELDS],
-                    "snapshot_rows"))
+                    "snapshot_rows", "snapshot_id"))
 
 
 def ledger_sums(movements: DataFrame) -> DataFrame:
@@ -192,19 +193,26 @@ def opening_stock_movements(products: DataFrame, inventory: DataFrame, movements
                     F.coalesce(F.col("last_updated"), as_of).alias("created_at")))
 
 
-def refresh_stock_snapshot(inventory: DataFrame, movements: DataFrame, as_of: Column) -> DataFrame:
-    """Bring the snapshot up to date with movements after its last update.
+def apply_stock_deltas(inventory: DataFrame, movements: DataFrame, as_of: Column,
+                       only_after_last_update: bool = False) -> DataFrame:
+    """Snapshot stock per product after applying movements (product_id, qty,
+    created_at, id) in (created_at, id) order, current and available stock
+    each held at 0 or above after every movement.
 
-    Per product, the lowest-id snapshot row is kept.  Movements after its
-    ``last_updated`` (all of them without a row or a time) apply in
-    (created_at, id) order, and current and available stock each become
-    max(0, value + qty) after every movement.
+    Per product the lowest-id snapshot row is the starting point (missing or
+    NULL counts as 0).  With ``only_after_last_update`` only movements after
+    that row's ``last_updated`` apply (all of them when it has no time or the
+    product has no row).  Products with movements get ``as_of`` as their
+    update time.  Returns product_id, snapshot_id (NULL for a new row) and the
+    stock columns.
     """
     snap = snapshot_rows(inventory)
-    mv = (movements.select("id", "product_id", "qty", "created_at")
-          .join(snap.select("product_id", F.col("last_updated").alias("_since")), "product_id", "left")
-          .filter(F.col("_since").isNull() | (F.col("created_at") > F.col("_since")))
-          .drop("_since"))
+    mv = movements.select("id", "product_id", "qty", "created_at")
+    if only_after_last_update:
+        mv = (mv.join(snap.select("product_id", F.col("last_updated").alias("_since")),
+                      "product_id", "left")
+              .filter(F.col("_since").isNull() | (F.col("created_at") > F.col("_since")))
+              .drop("_since"))
 
     # With opening O, the floored value after the last movement is
     # O + S - min(0, O + M), where S is the sum of the pending qty and M the
@@ -223,13 +231,41 @@ def refresh_stock_snapshot(inventory: DataFrame, movements: DataFrame, as_of: Co
         return F.when(pending, o + F.col("_s") - F.least(zero, o + F.col("_m"))).otherwise(o)
 
     return out.select(
-        "product_id",
+        "product_id", "snapshot_id",
         refreshed("current_stock").alias("current_stock"),
         refreshed("available_stock").alias("available_stock"),
         F.coalesce(F.col("reserved_stock").cast("long"), zero).alias("reserved_stock"),
         F.when(pending, as_of).otherwise(F.col("last_updated")).alias("last_updated"))
 
 
+def refresh_stock_snapshot(inventory: DataFrame, movements: DataFrame, as_of: Column) -> DataFrame:
+    """Bring the snapshot up to date with movements after its last update.
+
+    Per product, the lowest-id snapshot row is kept.  Movements after its
+    ``last_updated`` (all of them without a row or a time) apply in
+    (created_at, id) order, and current and available stock each become
+    max(0, value + qty) after every movement.
+    """
+    return apply_stock_deltas(inventory, movements, as_of, only_after_last_update=True).drop(
+        "snapshot_id")
+
+
+def snapshot_version(inventory: DataFrame, stock: DataFrame) -> DataFrame:
+    """The next snapshot table: one row per product of ``stock`` (as returned by
+    ``apply_stock_deltas``), keeping the product's lowest snapshot id and giving
+    new rows ids after the largest one."""
+    from stockyard.operators.posting import next_ids
+
+    kept = stock.filter(F.col("snapshot_id").isNotNull()).withColumnRenamed("snapshot_id", "id")
+    fresh = next_ids(stock.filter(F.col("snapshot_id").isNull()).drop("snapshot_id"), inventory,
+                     [F.col("product_id")], name="id")
+    rows = kept.unionByName(fresh)
+    return rows.select("id", "product_id", F.col("current_stock").cast("int").alias("current_stock"),
+                       F.col("reserved_stock").cast("int").alias("reserved_stock"),
+                       F.col("available_stock").cast("int").alias("available_stock"),
+                       "last_updated")
+
+
 def dashboard_stats(inventory: DataFrame, inbound: DataFrame, outbound: DataFrame,
                     orders: DataFrame, as_of: Column) -> DataFrame:
     """One row: total snapshot stock, receipts and shipments created on the

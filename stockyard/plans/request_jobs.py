@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import cleaning, posting
-from stockyard.plans.common import as_of_col, open_warehouse
+from stockyard.operators.ordering import freeze
+from stockyard.plans.common import as_of_col, open_warehouse, run_folder
 from stockyard.sources import requests as req
+from stockyard.sources import versions
 from stockyard.sources.tables import Warehouse
 
 
@@ -16,8 +18,17 @@ def typed_requests(t: Warehouse) -> DataFrame:
 
 
 def ingest_request_log(spark: SparkSession, root: str) -> DataFrame:
-    """Receipt, shipment and quote POST bodies as typed request rows."""
-    return typed_requests(open_warehouse(spark, root))
+    """Receipt, shipment and quote POST bodies as typed request rows, written as
+    one table per kind, with unparsable bodies kept aside in a quarantine table."""
+    t = open_warehouse(spark, root)
+    out = run_folder(spark, "ingest_request_log")
+    typed = typed_requests(t)
+    versions.publish(spark, out, "v1", {
+        **{f"requests_{kind}": req.requests_of(typed, kind) for kind in ("receipt", "shipment", "quote")},
+        "quarantine": req.quarantined_requests(t.api_requests)})
+    parts = [versions.read_version(spark, out, "v1", f"requests_{kind}")
+             for kind in ("receipt", "shipment", "quote")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -68,9 +79,21 @@ def resolve_product_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensure_products(spark: SparkSession, root: str) -> DataFrame:
-    """New 'general' products for receipt product names no product has."""
+    """New 'general' products for receipt product names no product has; the
+    products and their zero-stock snapshot rows are published together."""
     t = open_warehouse(spark, root)
-    return posting.unknown_names(valid_receipts(t), t.products)
+    new = freeze(posting.unknown_names(valid_receipts(t), t.products))
+    rows = new.select("id", "sku", "name", "category",
+                      F.lit(None).cast("string").alias("description"), F.lit("piece").alias("unit"),
+                      F.lit(0).alias("safety_stock"), as_of_col().alias("created_at"),
+                      as_of_col().alias("updated_at"))
+    zero = posting.next_ids(new.select(F.col("id").alias("product_id")), t.inventory,
+                            [F.col("product_id")], name="id").select(
+        "id", "product_id", F.lit(0).alias("current_stock"), F.lit(0).alias("reserved_stock"),
+        F.lit(0).alias("available_stock"), as_of_col().alias("last_updated"))
+    versions.publish(spark, run_folder(spark, "ensure_products"), "v1",
+                     {"products": rows, "inventory": zero})
+    return new
 
 
 def assign_doc_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +101,15 @@ def assign_doc_numbers(spark: SparkSession, root: str) -> DataFrame:
     t = open_warehouse(spark, root)
     receipts = req.requests_of(typed_requests(t), "receipt")
     existing = t.inbound_records.select(F.col("inbound_number").alias("number"))
-    numbered, _ = posting.assign_doc_numbers(receipts.select("request_id", "ts", "inbound_number"),
-                                             "IN", existing, "inbound_number")
+    numbered, counters = posting.assign_doc_numbers(
+        receipts.select("request_id", "ts", "inbound_number"), "IN", existing, "inbound_number")
+    numbered = freeze(numbered)
+    versions.publish(spark, run_folder(spark, "assign_doc_numbers"), "v1", {
+        "doc_counters": numbered.filter(F.col("generated")).select(
+            F.lit("IN").alias("prefix"), F.to_date(F.regexp_extract("doc_number", r"^IN(\d{8})-", 1),
+                                                   "yyyyMMdd").alias("ymd"),
+            F.regexp_extract("doc_number", r"-(\d+)$", 1).cast("long").alias("seq"))
+        .groupBy("prefix", "ymd").agg(F.max("seq").alias("seq"))})
     return numbered.select("request_id", F.col("doc_number").alias("inbound_number"), "generated")
 
 
@@ -102,17 +132,39 @@ def admit_shipments(spark: SparkSession, root: str) -> DataFrame:
     return posting.admit_shipment_requests(shipments, t.products, t.inventory)
 
 
-def post_shipments(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of posting every logged shipment request."""
+def _version_of(requests: DataFrame) -> str:
+    """A posting version named after the last request it covers, so a rerun of
+    the same log finds its version already published."""
+    last = requests.agg(F.max("request_id")).first()[0]
+    return f"upto-{last if last is not None else 0}"
+
+
+def post_shipments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome of posting every logged shipment request; the new shipments,
+    stock changes, ledger rows, parcels and rejects are published together."""
     t = open_warehouse(spark, root)
     shipments = req.requests_of(typed_requests(t), "shipment")
-    return posting.post_shipments(shipments, t.products, t.inventory, t.outbound_records,
-                                  as_of_col())
+    outcome = freeze(posting.post_shipments(shipments, t.products, t.inventory,
+                                            t.outbound_records, as_of_col()))
+    tables = posting.shipment_tables(outcome, shipments, t.inventory, t.outbound_records,
+                                     t.inventory_movements, t.tracking, t.tracking_updates,
+                                     as_of_col())
+    versions.publish(spark, out or run_folder(spark, "post_shipments"), _version_of(shipments),
+                     {**tables, "outcome": outcome})
+    return outcome
 
 
-def post_receipts(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of posting every logged receipt request."""
+def post_receipts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outcome of posting every logged receipt request; the new receipts,
+    products, stock changes, ledger rows and rejects are published together."""
     t = open_warehouse(spark, root)
     receipts = req.requests_of(typed_requests(t), "receipt")
-    outcome, _ = posting.post_receipts(receipts, t.products, t.inbound_records, as_of_col())
+    outcome, new_products = posting.post_receipts(receipts, t.products, t.inbound_records,
+                                                  as_of_col())
+    outcome = freeze(outcome)
+    tables = posting.receipt_tables(outcome, receipts, freeze(new_products), t.products,
+                                    t.inventory, t.inbound_records, t.inventory_movements,
+                                    as_of_col())
+    versions.publish(spark, out or run_folder(spark, "post_receipts"), _version_of(receipts),
+                     {**tables, "outcome": outcome})
     return outcome

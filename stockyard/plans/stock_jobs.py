@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.operators import stock
-from stockyard.plans.common import as_of_col, open_warehouse
+from stockyard.operators.ordering import freeze
+from stockyard.plans.common import as_of_col, open_warehouse, run_folder
+from stockyard.sources import versions
 
 
 def inventory_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -58,16 +61,29 @@ def daily_closing_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def opening_stock_movements(spark: SparkSession, root: str) -> DataFrame:
-    """Opening adjustments for snapshot stock the ledger does not show."""
+    """Opening adjustments for snapshot stock the ledger does not show,
+    appended to the ledger with fresh ids."""
+    from stockyard.operators.posting import next_ids
+    from stockyard.sources.tables import SCHEMAS
+
     t = open_warehouse(spark, root)
-    return stock.opening_stock_movements(t.products, t.inventory, t.inventory_movements,
-                                         as_of_col())
+    rows = freeze(stock.opening_stock_movements(t.products, t.inventory, t.inventory_movements,
+                                                as_of_col()))
+    appended = next_ids(rows, t.inventory_movements, [F.col("product_id")], name="id")
+    versions.publish(spark, run_folder(spark, "opening_stock_movements"), "v1", {
+        "inventory_movements": appended.select(*SCHEMAS["inventory_movements"].fieldNames())})
+    return rows
 
 
 def refresh_stock_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot brought up to date with later ledger movements, floored at zero."""
+    """The snapshot brought up to date with later ledger movements, floored at
+    zero, written as the next snapshot table with one row per product."""
     t = open_warehouse(spark, root)
-    return stock.refresh_stock_snapshot(t.inventory, t.inventory_movements, as_of_col())
+    fresh = freeze(stock.apply_stock_deltas(t.inventory, t.inventory_movements, as_of_col(),
+                                            only_after_last_update=True))
+    versions.publish(spark, run_folder(spark, "refresh_stock_snapshot"), "v1",
+                     {"inventory": stock.snapshot_version(t.inventory, fresh)})
+    return fresh.drop("snapshot_id")
 
 
 def dashboard_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -102,3 +102,25 @@ def test_post_receipts(spark):
             continue
         assert (x.accepted, x.reject_reason, x.product_id, x.new_product, x.quantity,
                 pd.Timestamp(x.inbound_time), x.notes, x.inbound_number, x.status) == (*w, "completed"), x
+
+
+def test_posting_publishes_once_and_ledger_matches(spark, scratch):
+    from stockyard.sources import versions
+
+    root = f"{data_root()}/sf0.01"
+    out = f"{scratch}/posted"
+    outcome = rj.post_shipments(spark, root, out=out)
+    version = [d for d in __import__("os").listdir(out) if d.startswith("upto-")][0]
+    new = versions.read_version(spark, out, version, "outbound_records")
+    ledger_rows = versions.read_version(spark, out, version, "inventory_movements")
+    accepted = outcome.filter("accepted")
+    assert new.count() == accepted.count() == ledger_rows.count()
+    assert (ledger_rows.agg({"qty": "sum"}).first()[0]
+            == -accepted.agg({"quantity": "sum"}).first()[0])
+    snap = versions.read_version(spark, out, version, "inventory").collect()
+    assert all(r.current_stock >= 0 for r in snap)
+    assert len({r.product_id for r in snap}) == len(snap)
+    headers = versions.read_version(spark, out, version, "tracking")
+    assert versions.read_version(spark, out, version, "tracking_updates").count() == 2 * headers.count()
+    rerun = versions.publish(spark, out, version, {"outbound_records": new})
+    assert rerun is False
