@@ -63,6 +63,13 @@ def top_k(df: DataFrame, order: list[Column], k: int, offset: int = 0,
     return ranked.filter((F.col(name) > offset) & (F.col(name) <= offset + k))
 
 
+def paginate(df: DataFrame, order: list[Column], page=1, page_size=10,
+             name: str = "position") -> DataFrame:
+    """One page of ``df`` in ``order``: page at least 1, size clamped to 1..100."""
+    page, page_size = clamp_page(page, page_size)
+    return top_k(df, order, page_size, offset=(page - 1) * page_size, name=name)
+
+
 def sort_order(field: str | None, descending: bool, allowed: list[str], default: list[Column],
                tie: str = "id") -> list[Column]:
     """Sort on one allowed field, NULLs smallest, ties on ``tie`` the same way.

@@ -48,6 +48,18 @@ def batch_set_status(docs: DataFrame, batches: DataFrame) -> DataFrame:
                        F.col("_new").isNotNull().alias("changed"))
 
 
+def set_status(docs: DataFrame, keys: list[str], status: str) -> DataFrame:
+    """Set ``status`` on the documents whose number is in ``keys`` (unknown
+    numbers are ignored).  An empty key list or status is an error."""
+    if not keys:
+        raise ValueError("no documents named")
+    if status is None or status == "":
+        raise ValueError("no status given")
+    named = F.col("number").isin(*keys)
+    return docs.withColumn("changed", named).withColumn(
+        "status", F.when(named, F.lit(status)).otherwise(F.col("status")))
+
+
 def batch_delete(docs: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(removed, surviving) documents for logged delete batches.
 

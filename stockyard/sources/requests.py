@@ -151,3 +151,25 @@ def batch_requests(log: DataFrame, action: str) -> DataFrame:
     return parsed.select("request_id", "ts",
                          F.regexp_extract("path", pattern, 1).alias("source_type"),
                          F.col("_j.ids").alias("ids"), F.col("_j.status").alias("status"))
+
+
+def read_request_files(spark, path: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Load request payload files (one JSON object per line) of one kind.
+
+    Lines are read as text and parsed like logged bodies, so numbers keep the
+    text they were written with.  Returns (typed requests, unparsable lines);
+    a request's id is its position in the files' read order.
+    """
+    lines = (spark.read.text(path).withColumnRenamed("value", "body")
+             .withColumn("request_id", F.monotonically_increasing_id())
+             .withColumn("ts", F.current_timestamp())
+             .withColumn("user_id", F.lit(None).cast("long")))
+    parsed = lines.withColumn("kind", F.lit(kind)).withColumn("_j", parse_object(F.col("body"), _BODY_SCHEMA))
+    good = parsed.filter(_is_object(F.col("_j"), F.col("body")))
+    fields = [F.col(f"_j.{src}").alias(dst) for src, dst in BODY_FIELDS]
+    typed = (good.select("request_id", "kind", "ts", "user_id", *fields)
+             .withColumn("event_date", F.coalesce("_inbound_time", "_outbound_time"))
+             .select(*REQUEST_COLUMNS))
+    bad = parsed.filter(~_is_object(F.col("_j"), F.col("body"))).select(
+        "request_id", F.col("body").alias("raw_body"))
+    return typed, bad

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, I, S, D, TS, DT = (T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType(),
@@ -125,3 +126,55 @@ def table_glob(root: str, name: str) -> str:
     the one-character class keeps the pattern from matching other tables.
     """
     return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,
+                    partitions: int = 8, columns: list[str] | None = None) -> DataFrame:
+    """Read a table from a database over JDBC in parallel, split on ``id``.
+
+    The id range is read first (one small query); each of ``partitions`` tasks
+    then reads one slice of it.  Columns are cast to the declared types.
+    """
+    bounds = (spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) b",
+                              properties=properties).first())
+    lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
+    if lo is None:
+        df = spark.read.jdbc(url, name, properties=properties)
+    else:
+        df = spark.read.jdbc(url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+                             numPartitions=partitions, properties=properties)
+    schema = SCHEMAS[name]
+    lower = {c.lower(): c for c in df.columns}
+    df = df.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name)
+                     for f in schema.fields if f.name.lower() in lower])
+    return df.select(*columns) if columns else df
+
+
+# Column defaults of each table; ``now`` stands for the caller's instant.
+DEFAULTS = {
+    "accounts": {"role": "client", "created_at": "now", "updated_at": "now"},
+    "products": {"unit": "piece", "safety_stock": 0, "created_at": "now", "updated_at": "now"},
+    "inventory": {"current_stock": 0, "reserved_stock": 0, "available_stock": 0,
+                  "last_updated": "now"},
+    "order_headers": {"status": "pending", "created_at": "now", "updated_at": "now"},
+    "inbound_records": {"status": "pending", "created_at": "now"},
+    "outbound_records": {"status": "pending", "created_at": "now"},
+    "tracking": {"created_at": "now", "updated_at": "now"},
+    "tracking_updates": {"update_time": "now"},
+    "inventory_movements": {"created_at": "now", "change_seq": 0},
+}
+
+
+def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
+    """Cast ``df`` to the table's schema, filling columns it lacks with the
+    table's defaults (NULL when there is none).  A column present with an
+    explicit NULL stays NULL."""
+    out = []
+    for f in SCHEMAS[table].fields:
+        if f.name in df.columns:
+            out.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            continue
+        default = DEFAULTS.get(table, {}).get(f.name)
+        value = as_of if default == "now" else F.lit(default)
+        out.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*out)
