@@ -154,7 +154,7 @@ def export_selected_rows(spark: SparkSession, root: str) -> DataFrame:
     return export.read_csv(spark, path, rows.schema)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected results as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 MOVEMENTS_FROM_DOCUMENTS_SQL = """
 SELECT 'inbound' AS source_type, id AS source_id, product_id, quantity AS qty, created_at,

@@ -117,7 +117,7 @@ def answer_detail_lookups(spark: SparkSession, root: str) -> DataFrame:
                                          t.products, t.inventory)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected results as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 _MEASURE_COLUMNS = r"""
   TRY_CAST(NULLIF(regexp_extract(o.notes, '^(?s:(?:[^件]|件[^数]|件数[^:])*)件数:(\d+)', 1), '') AS INTEGER) AS pieces,

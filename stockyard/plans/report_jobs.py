@@ -44,7 +44,7 @@ def request_rate_windows(spark: SparkSession, root: str) -> DataFrame:
     return reports.rate_windows(t.api_requests)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected results as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 DAILY_DOCUMENT_COUNTS_SQL = """
 WITH d AS (

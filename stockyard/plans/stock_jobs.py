@@ -93,8 +93,8 @@ def dashboard_stats(spark: SparkSession, root: str) -> DataFrame:
                                  t.order_headers, as_of_col())
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
-# what each job returns; the tests compare the jobs with it.
+# Expected results as DuckDB SQL over the same tables (registered as views
+# under their names); the tests compare the jobs with them.
 
 _SNAPSHOT_CTE = """
 snap AS (

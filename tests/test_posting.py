@@ -1,5 +1,6 @@
 """Posting outcomes against plain-Python posting of the same requests."""
 
+import os
 import re
 
 import pandas as pd
@@ -110,7 +111,7 @@ def test_posting_publishes_once_and_ledger_matches(spark, scratch):
     root = f"{data_root()}/sf0.01"
     out = f"{scratch}/posted"
     outcome = rj.post_shipments(spark, root, out=out)
-    version = [d for d in __import__("os").listdir(out) if d.startswith("upto-")][0]
+    version = [d for d in os.listdir(out) if d.startswith("upto-")][0]
     new = versions.read_version(spark, out, version, "outbound_records")
     ledger_rows = versions.read_version(spark, out, version, "inventory_movements")
     accepted = outcome.filter("accepted")

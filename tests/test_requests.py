@@ -1,6 +1,7 @@
 """Request jobs against plain-Python versions over the same log."""
 
 import math
+import re
 
 import pandas as pd
 import pytest
@@ -114,7 +115,7 @@ def test_doc_numbers_and_ids(spark, case):
     inbound = load(root, "inbound_records")
     counters = {}
     for n in inbound.inbound_number.dropna():
-        m = __import__("re").fullmatch(r"IN(\d{8})-(\d+)", n)
+        m = re.fullmatch(r"IN(\d{8})-(\d+)", n)
         if m:
             counters[m.group(1)] = max(counters.get(m.group(1), 0), int(m.group(2)))
     want = {}

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from stockyard.operators import ledger, tables
@@ -29,8 +30,7 @@ def test_upsert_overwrites_only_listed_columns(spark):
                                    "id long, username string, email string, company_name string")
     rows = spark.createDataFrame([(None, "bob", "b2@x", "ignored", 1), (None, "cy", "c@x", "C", 2)],
                                  "id long, username string, email string, company_name string, o int")
-    out = tables.upsert_by_key(target, rows.drop("o"), "username", ["email"],
-                               __import__("pyspark.sql.functions", fromlist=["lit"]).lit(1))
+    out = tables.upsert_by_key(target, rows.drop("o"), "username", ["email"], F.lit(1))
     got = {r.username: (r.id, r.email, r.company_name) for r in out.collect()}
     assert got == {"ann": (1, "a@x", "A Co"), "bob": (2, "b2@x", "B Co"), "cy": (None, "c@x", "C")}
 
