@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from stockyard.functions.columns import blank_to_null, is_missing
 from stockyard.operators.cleaning import (REQUIRED, exact_name_products, request_quantity,
                                           resolve_products, stored_notes)
-from stockyard.operators.ordering import running_balance, with_position
+from stockyard.operators.ordering import freeze, running_balance, with_position
 from stockyard.operators.stock import snapshot_rows
 from stockyard.functions.batches import admit_batches
 from stockyard.functions.columns import normalize_date
@@ -163,8 +163,10 @@ def post_shipments(shipments: DataFrame, products: DataFrame, inventory: DataFra
            .when(F.col("_q") <= 0, "bad_quantity"))
     staged = resolved.withColumn("_pre", pre)
     candidates = staged.filter(F.col("_pre").isNull()).withColumn("quantity", F.col("_q"))
-    decided = admit(candidates, snapshot_opening(inventory)).select(
-        "request_id", "accepted", "stock_before", "stock_after")
+    # The decisions feed the outcome, numbering and every output table: take
+    # them once, so the sequential pass is not repeated per consumer.
+    decided = freeze(admit(candidates, snapshot_opening(inventory)).select(
+        "request_id", "accepted", "stock_before", "stock_after"))
     rows = staged.join(decided, "request_id", "left")
     reason = F.coalesce(F.col("_pre"), F.when(~F.col("accepted"), F.lit("insufficient_stock")))
     rows = rows.withColumn("reject_reason", reason).withColumn("_ok", reason.isNull())

@@ -44,14 +44,9 @@ def listing_requests(log: DataFrame, listings: list[str]) -> DataFrame:
         size.cast("long").alias("page_size")).distinct()
 
 
-def rank_matches(rows: DataFrame, columns: list[str], terms: DataFrame, order: list[Column],
-                 limit: int) -> DataFrame:
-    """(term, id, position) for the first ``limit`` rows per term in ``order``;
-    the empty term matches every row.  The window keeps at most ``limit`` rows
-    per term and task before its shuffle."""
-    pairs = match_terms(rows, "id", columns, terms)
-    if terms.filter(F.col("term") == "").limit(1).count():
-        pairs = pairs.unionByName(rows.select("id", F.lit("").alias("term")))
+def rank_pairs(pairs: DataFrame, rows: DataFrame, order: list[Column], limit: int) -> DataFrame:
+    """(term, id, position) for the first ``limit`` rows per term in ``order``.
+    The window keeps at most ``limit`` rows per term and task before its shuffle."""
     ranked = pairs.join(rows, "id")
     w = Window.partitionBy("term").orderBy(*order)
     return (ranked.withColumn("position", F.row_number().over(w).cast("long"))
@@ -59,24 +54,32 @@ def rank_matches(rows: DataFrame, columns: list[str], terms: DataFrame, order: l
 
 
 def replay_pages(requests: DataFrame, rows: DataFrame, columns: list[str], allowed: list[str],
-                 default: list[Column], key: str, shown: list[str]) -> DataFrame:
+                 default: list[Column], key: str, shown: list[str]) -> DataFrame | None:
     """Answer the requests of one listing: one row per request and shown row.
 
     ``rows`` has ``id``, the searchable ``columns``, the sort fields and the
-    ``shown`` columns.  Sort variants are few (allowed fields in two
-    directions, or the default), so each present variant is one ranking.
+    ``shown`` columns.  Terms are matched once for the listing; each sort
+    variant present (allowed fields in two directions, or the default) is one
+    bounded ranking.  The request table is small and is read once for a
+    summary of the variants.
     """
     reqs = requests.withColumn(
         "_field", F.when(F.col("sort_field").isin(*allowed), F.col("sort_field")))
-    variants = reqs.select("_field", "descending").distinct().collect()  # bounded by ``allowed``
+    # One row per sort variant present: bounded by the allowed fields.
+    variants = (reqs.groupBy("_field", "descending")
+                .agg(F.max(F.col("page") * F.col("page_size")).alias("limit"),
+                     F.max(F.col("search") == "").alias("has_empty")).collect())
+    if not variants:
+        return None
+    pairs = match_terms(rows, "id", columns, reqs.select(F.col("search").alias("term")))
+    if any(v["has_empty"] for v in variants):
+        pairs = pairs.unionByName(rows.select("id", F.lit("").alias("term")))
     out = None
     for v in variants:
         part = reqs.filter(F.col("_field").eqNullSafe(F.lit(v["_field"]))
                            & (F.col("descending") == F.lit(bool(v["descending"]))))
-        limit = part.agg(F.max(F.col("page") * F.col("page_size"))).first()[0]
         order = sort_order(v["_field"], bool(v["descending"]), allowed, default)
-        ranked = rank_matches(rows, columns, part.select(F.col("search").alias("term")),
-                              order, int(limit))
+        ranked = rank_pairs(pairs, rows, order, int(v["limit"]))
         wanted = part.select("*", F.explode(F.sequence(
             (F.col("page") - 1) * F.col("page_size") + 1,
             F.col("page") * F.col("page_size"))).alias("position"))
@@ -84,8 +87,6 @@ def replay_pages(requests: DataFrame, rows: DataFrame, columns: list[str], allow
                            & (wanted["position"] == ranked["position"]))
                .drop(ranked["position"]).drop("term"))
         out = hit if out is None else out.unionByName(hit)
-    if out is None:
-        return None
     shown_rows = rows.select("id", F.col(key).alias("key"),
                              F.to_json(F.struct(*shown)).alias("row_json"))
     return (out.join(shown_rows, "id")

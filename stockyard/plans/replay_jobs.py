@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.columns import classify_stock
 from stockyard.operators import listing, replay
+from stockyard.operators.ordering import freeze
 from stockyard.operators.search import match_terms
 from stockyard.operators.stock import effective_stock
 from stockyard.plans.common import as_of_col, open_warehouse
@@ -47,7 +48,9 @@ def replay_listing_requests(spark: SparkSession, root: str) -> DataFrame:
     page: one row per distinct request and row shown, with the row as JSON."""
     t = open_warehouse(spark, root)
     sources = _listing_sources(t)
-    requests = replay.listing_requests(t.api_requests, list(sources))
+    # The distinct requests are few next to the log; freeze them so the log
+    # is parsed once for every listing and variant.
+    requests = freeze(replay.listing_requests(t.api_requests, list(sources)))
     out = None
     for name, (rows, columns, allowed, key, shown) in sources.items():
         pages = replay.replay_pages(requests.filter(F.col("listing") == name), rows, columns,

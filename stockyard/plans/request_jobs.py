@@ -22,13 +22,10 @@ def ingest_request_log(spark: SparkSession, root: str) -> DataFrame:
     one table per kind, with unparsable bodies kept aside in a quarantine table."""
     t = open_warehouse(spark, root)
     out = run_folder(spark, "ingest_request_log")
-    typed = typed_requests(t)
-    versions.publish(spark, out, "v1", {
-        **{f"requests_{kind}": req.requests_of(typed, kind) for kind in ("receipt", "shipment", "quote")},
-        "quarantine": req.quarantined_requests(t.api_requests)})
-    parts = [versions.read_version(spark, out, "v1", f"requests_{kind}")
-             for kind in ("receipt", "shipment", "quote")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    versions.publish(spark, out, "v1", {"requests": typed_requests(t),
+                                        "quarantine": req.quarantined_requests(t.api_requests)},
+                     partition_by={"requests": ["kind"]})
+    return versions.read_version(spark, out, "v1", "requests").select(*req.REQUEST_COLUMNS)
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +140,7 @@ def post_shipments(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Outcome of posting every logged shipment request; the new shipments,
     stock changes, ledger rows, parcels and rejects are published together."""
     t = open_warehouse(spark, root)
-    shipments = req.requests_of(typed_requests(t), "shipment")
+    shipments = freeze(req.requests_of(typed_requests(t), "shipment"))
     outcome = freeze(posting.post_shipments(shipments, t.products, t.inventory,
                                             t.outbound_records, as_of_col()))
     tables = posting.shipment_tables(outcome, shipments, t.inventory, t.outbound_records,
@@ -158,7 +155,7 @@ def post_receipts(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Outcome of posting every logged receipt request; the new receipts,
     products, stock changes, ledger rows and rejects are published together."""
     t = open_warehouse(spark, root)
-    receipts = req.requests_of(typed_requests(t), "receipt")
+    receipts = freeze(req.requests_of(typed_requests(t), "receipt"))
     outcome, new_products = posting.post_receipts(receipts, t.products, t.inbound_records,
                                                   as_of_col())
     outcome = freeze(outcome)

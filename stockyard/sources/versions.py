@@ -31,13 +31,18 @@ def is_published(spark: SparkSession, root: str, version: str) -> bool:
         return False
 
 
-def publish(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame]) -> bool:
+def publish(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame],
+            partition_by: dict[str, list[str]] | None = None) -> bool:
     """Write all tables of one version, then the marker.  Returns False when
-    the version was already published (nothing is written)."""
+    the version was already published (nothing is written).  ``partition_by``
+    names partition columns per table (one folder per value)."""
     if is_published(spark, root, version):
         return False
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(version_path(root, version, name))
+        writer = df.write.mode("overwrite")
+        if partition_by and name in partition_by:
+            writer = writer.partitionBy(*partition_by[name])
+        writer.parquet(version_path(root, version, name))
     marker = spark.createDataFrame([(version, sorted(tables))], "version string, tables array<string>")
     (marker.withColumn("published_at", F.lit(datetime.now(timezone.utc)))
      .coalesce(1).write.mode("overwrite").json(version_path(root, version, MARKER)))
