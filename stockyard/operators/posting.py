@@ -230,8 +230,9 @@ def post_receipts(receipts: DataFrame, products: DataFrame, inbound: DataFrame,
     return out, new_products
 
 
-def _with_ids(rows: DataFrame, existing: DataFrame, order: list[Column]) -> DataFrame:
-    return next_ids(rows, existing, order, name="id")
+def _max_id(df: DataFrame, name: str) -> DataFrame:
+    """One-row table: the largest id of ``df`` (0 when empty)."""
+    return df.agg(F.coalesce(F.max("id"), F.lit(0).cast("long")).alias(name))
 
 
 def receipt_tables(outcome: DataFrame, receipts: DataFrame, new_products: DataFrame,
@@ -243,32 +244,44 @@ def receipt_tables(outcome: DataFrame, receipts: DataFrame, new_products: DataFr
     snapshot rows and one 'auto' ledger row per receipt.  Changed: the
     snapshot row of every product a receipt raised (stock held at 0 or above,
     ``last_updated`` stamped).  Plus the rejects with their reasons.
+
+    The accepted receipts are ranked once in request order; receipt and
+    ledger ids are the largest stored id plus that rank, and a new product's
+    snapshot row id follows from its product id, so no other ranking is run.
     """
-    from stockyard.operators.ledger import movements_from_documents
     from stockyard.operators.stock import apply_stock_deltas, snapshot_version
     from stockyard.sources.tables import SCHEMAS
 
     accepted = (outcome.filter(F.col("accepted"))
                 .join(receipts.select("request_id", "ts", "supplier", "user_id"), "request_id"))
-    new_inbound = _with_ids(accepted, inbound, request_order()).select(
-        "id", "inbound_number", "supplier", "product_id", "quantity",
-        F.lit(None).cast("double").alias("unit_price"), F.lit(None).cast("double").alias("total_amount"),
-        "status", "inbound_time", "notes", F.col("user_id").alias("created_by"),
-        as_of.alias("created_at"))
+    ranked = with_position(accepted, request_order(), name="_pos")
+    # One-row global aggregates.
+    bases = freeze(_max_id(inbound, "_in").crossJoin(_max_id(movements, "_mv"))
+                   .crossJoin(_max_id(inventory, "_inv")).crossJoin(_max_id(products, "_prod")))
+    # Every appended table derives from these rows: materialize them once.
+    ranked = freeze(ranked.crossJoin(bases))
+    new_inbound = ranked.select(
+        (F.col("_in") + F.col("_pos")).alias("id"), "inbound_number", "supplier", "product_id",
+        "quantity", F.lit(None).cast("double").alias("unit_price"),
+        F.lit(None).cast("double").alias("total_amount"), "status", "inbound_time", "notes",
+        F.col("user_id").alias("created_by"), as_of.alias("created_at"))
+    ledger_rows = ranked.select(
+        (F.col("_mv") + F.col("_pos")).alias("id"), "product_id",
+        F.col("quantity").alias("qty"), F.lit("inbound").alias("source_type"),
+        (F.col("_in") + F.col("_pos")).alias("source_id"), as_of.alias("created_at"),
+        F.lit("auto").alias("note"), F.lit(0).cast("long").alias("change_seq"))
     added_products = new_products.select(
         "id", "sku", "name", "category", F.lit(None).cast("string").alias("description"),
         F.lit("piece").alias("unit"), F.lit(0).alias("safety_stock"), as_of.alias("created_at"),
         as_of.alias("updated_at"))
-    zero_rows = _with_ids(new_products.select(F.col("id").alias("product_id")), inventory,
-                          [F.col("product_id")]).select(
-        "id", "product_id", F.lit(0).alias("current_stock"), F.lit(0).alias("reserved_stock"),
+    zero_rows = new_products.crossJoin(bases).select(
+        (F.col("_inv") + F.col("id") - F.col("_prod")).alias("id"), F.col("id").alias("product_id"),
+        F.lit(0).alias("current_stock"), F.lit(0).alias("reserved_stock"),
         F.lit(0).alias("available_stock"), as_of.alias("last_updated"))
     snapshot = inventory.unionByName(zero_rows)
     moves = new_inbound.select("id", "product_id", F.col("quantity").alias("qty"), "created_at")
     touched = moves.select("product_id").unionByName(zero_rows.select("product_id")).distinct()
     changed = apply_stock_deltas(snapshot, moves, as_of).join(touched, "product_id", "left_semi")
-    ledger_rows = movements_from_documents(new_inbound, new_inbound.limit(0))
-    ledger_rows = _with_ids(ledger_rows, movements, [F.col("source_id")])
     return {
         "inbound_records": new_inbound,
         "products": added_products.select(*SCHEMAS["products"].fieldNames()),
@@ -286,35 +299,60 @@ def shipment_tables(outcome: DataFrame, shipments: DataFrame, inventory: DataFra
     Appended: shipments (status 'completed', no order), one 'auto' ledger row
     each, and a parcel header with two updates per new shipment number.
     Changed: the snapshot rows of the products shipped.  Plus the rejects.
+
+    The accepted shipments are ranked once in request order; shipment,
+    ledger, header and update ids all follow from that rank.
     """
-    from stockyard.operators.ledger import movements_from_documents
     from stockyard.operators.stock import apply_stock_deltas, snapshot_version
-    from stockyard.operators.tracking import open_tracking, tracking_rows_for
+    from stockyard.operators.tracking import open_tracking
     from stockyard.sources.tables import SCHEMAS
 
     ts, _ = normalize_date("event_date", as_of)
     accepted = (outcome.filter(F.col("accepted"))
                 .join(shipments.select("request_id", "ts", "customer", "destination",
                                        ts.alias("outbound_time"), "user_id"), "request_id"))
-    new_outbound = _with_ids(accepted, outbound, request_order()).select(
-        "id", "outbound_number", F.lit(None).cast("long").alias("order_id"), "customer",
-        "product_id", "quantity", "destination", F.lit("completed").alias("status"),
-        "outbound_time", "notes", F.col("user_id").alias("created_by"), as_of.alias("created_at"))
+    ranked = with_position(accepted, request_order(), name="_pos")
+    # One-row global aggregates; every appended table derives from the ranked
+    # rows with these bases, so both are materialized once.
+    bases = (_max_id(outbound, "_out").crossJoin(_max_id(movements, "_mv"))
+             .crossJoin(_max_id(tracking, "_trk")).crossJoin(_max_id(updates, "_upd")))
+    ranked = freeze(ranked.crossJoin(bases))
+    new_outbound = ranked.select(
+        (F.col("_out") + F.col("_pos")).alias("id"), "outbound_number",
+        F.lit(None).cast("long").alias("order_id"), "customer", "product_id", "quantity",
+        "destination", F.lit("completed").alias("status"), "outbound_time", "notes",
+        F.col("user_id").alias("created_by"), as_of.alias("created_at"))
+    ledger_rows = ranked.select(
+        (F.col("_mv") + F.col("_pos")).alias("id"), "product_id",
+        (-F.col("quantity")).alias("qty"), F.lit("outbound").alias("source_type"),
+        (F.col("_out") + F.col("_pos")).alias("source_id"), as_of.alias("created_at"),
+        F.lit("auto").alias("note"), F.lit(0).cast("long").alias("change_seq"))
     moves = new_outbound.select("id", "product_id", (-F.col("quantity")).alias("qty"), "created_at")
     changed = apply_stock_deltas(inventory, moves, as_of).join(
         moves.select("product_id").distinct(), "product_id", "left_semi")
-    ledger_rows = _with_ids(movements_from_documents(new_outbound.limit(0), new_outbound),
-                            movements, [F.col("source_id")])
-    headers, first_updates = tracking_rows_for(open_tracking(new_outbound, tracking))
-    headers = _with_ids(headers, tracking, [F.col("tracking_number")])
-    numbered = first_updates.join(headers.select(F.col("id").alias("tracking_id"), "tracking_number"),
-                                  "tracking_number")
-    new_updates = _with_ids(numbered, updates, [F.col("tracking_number"), F.col("update_time")])
+    opened = open_tracking(new_outbound, tracking).select("tracking_number", "current_status",
+                                            "current_location", "first_note", "second_note")
+    parcels = (ranked.select("outbound_number", "_pos", "_trk", "_upd")
+               .join(opened, ranked["outbound_number"] == opened["tracking_number"]))
+    headers = parcels.select(
+        (F.col("_trk") + F.col("_pos")).alias("id"), "tracking_number",
+        F.lit(None).cast("long").alias("order_id"), "current_status", "current_location",
+        F.lit(None).cast("date").alias("estimated_delivery"), as_of.alias("created_at"),
+        as_of.alias("updated_at"))
+    first = parcels.select(
+        (F.col("_upd") + 2 * F.col("_pos") - 1).alias("id"), (F.col("_trk") + F.col("_pos")).alias("tracking_id"),
+        F.col("current_status").alias("status"), F.col("current_location").alias("location"),
+        as_of.alias("update_time"), F.col("first_note").alias("notes"))
+    second = parcels.select(
+        (F.col("_upd") + 2 * F.col("_pos")).alias("id"), (F.col("_trk") + F.col("_pos")).alias("tracking_id"),
+        F.col("current_status").alias("status"), F.col("current_location").alias("location"),
+        (as_of + F.expr("INTERVAL 1 SECOND")).alias("update_time"),
+        F.col("second_note").alias("notes"))
     return {
         "outbound_records": new_outbound,
         "inventory": snapshot_version(inventory, changed),
         "inventory_movements": ledger_rows.select(*SCHEMAS["inventory_movements"].fieldNames()),
         "tracking": headers.select(*SCHEMAS["tracking"].fieldNames()),
-        "tracking_updates": new_updates.select(*SCHEMAS["tracking_updates"].fieldNames()),
+        "tracking_updates": first.unionByName(second).select(*SCHEMAS["tracking_updates"].fieldNames()),
         "rejects": outcome.filter(~F.col("accepted")).select("request_id", "reject_reason"),
     }
