@@ -84,7 +84,8 @@ def balance_entries(changes: DataFrame) -> DataFrame:
     touched = (changes.select(F.explode(F.array("old_product_id", "new_product_id")).alias("product_id"))
                .filter(F.col("product_id").isNotNull())
                .select("product_id", F.lit(0).cast("long").alias("qty")))
-    return change_movements(changes).select("product_id", "qty").unionByName(touched)
+    moves = change_movements(changes).filter(F.col("product_id").isNotNull())
+    return moves.select("product_id", "qty").unionByName(touched)
 
 
 def balances_from_changes(changes: DataFrame) -> DataFrame:

@@ -59,10 +59,17 @@ def filter_records(df: DataFrame, status: str | None = None, category: str | Non
     if category:
         df = df.filter(F.col("category") == category)
     lo, hi = _bound(start), _bound(end)
+    # Tables stored by month carry a ``month`` partition column; bounding it
+    # too lets the scan skip the months outside the range.
+    by_month = "month" in df.columns
     if lo is not None:
         df = df.filter(F.col(time_col) >= lo)
+        if by_month:
+            df = df.filter(F.col("month") >= F.date_format(lo, "yyyy-MM"))
     if hi is not None:
         df = df.filter(F.col(time_col) <= hi)
+        if by_month:
+            df = df.filter(F.col("month") <= F.date_format(hi, "yyyy-MM"))
     return df
 
 
@@ -141,7 +148,10 @@ def order_page(orders: DataFrame, search: str | None = None, status: str | None
 
 def inbound_detail(inbound: DataFrame, products: DataFrame) -> DataFrame:
     """Every receipt column plus its product's name and sku."""
-    return inbound_rows(inbound, products)
+    from stockyard.sources.tables import SCHEMAS
+
+    return inbound_rows(inbound, products).select(*SCHEMAS["inbound_records"].fieldNames(),
+                                                  "product_name", "sku")
 
 
 def outbound_detail(outbound: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:

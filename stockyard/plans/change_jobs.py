@@ -274,3 +274,15 @@ def _not_null_sql() -> str:
 
 
 INTEGRITY_CHECK_SQL = _not_null_sql()
+
+
+def _copy_report_sql() -> str:
+    parts = []
+    for name in TABLE_ORDER:
+        key = SCHEMAS[name].fieldNames()[0]
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS rows_read, "
+                     f"count(DISTINCT {key}) AS rows_written, 'ok' AS status FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+MIGRATE_TABLES_SQL = _copy_report_sql()

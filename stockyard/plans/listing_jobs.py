@@ -222,3 +222,60 @@ SELECT page_param, page, total, pages, CAST(greatest(1, page - 1) AS BIGINT) AS
   CAST(least(pages, page + 1) AS BIGINT) AS next_page
 FROM p
 """
+
+ANSWER_DETAIL_LOOKUPS_SQL = f"""
+WITH keys AS (
+  SELECT DISTINCT
+    CASE regexp_extract(path, '^/api/admin/(inbound|outbound|inventory)/', 1)
+      WHEN 'inventory' THEN 'product' ELSE regexp_extract(path, '^/api/admin/(inbound|outbound|inventory)/', 1)
+    END AS kind,
+    url_decode(regexp_extract(path, '^/api/admin/(?:inbound|outbound|inventory)/([^/?#]+)$', 1)) AS lookup_key
+  FROM api_requests
+  WHERE method = 'GET' AND regexp_matches(path, '^/api/admin/(inbound|outbound|inventory)/[^/?#]+$')),
+docs AS (
+  SELECT 'inbound' AS kind, inbound_number AS number, id AS doc, product_id, quantity FROM inbound_records
+  UNION ALL SELECT 'outbound', outbound_number, id, product_id, quantity FROM outbound_records
+  UNION ALL SELECT 'product', sku, id, id, CAST(NULL AS INTEGER) FROM products),
+hit AS (
+  SELECT k.kind, k.lookup_key, arg_min({{'p': d.product_id, 'q': d.quantity}}, d.doc) AS v
+  FROM keys k JOIN docs d ON d.kind = k.kind AND d.number = k.lookup_key GROUP BY 1, 2)
+SELECT k.kind, k.lookup_key, h.v IS NOT NULL AS found, h.v.p AS product_id, h.v.q AS quantity,
+  p.sku, p.name AS product_name,
+  CASE WHEN k.kind IN ('outbound', 'product') THEN s.current_stock END AS stock
+FROM keys k LEFT JOIN hit h ON h.kind = k.kind AND h.lookup_key = k.lookup_key
+LEFT JOIN products p ON p.id = h.v.p
+LEFT JOIN {_SNAP} s ON s.product_id = h.v.p
+"""
+
+SUGGEST_PRODUCTS_SQL = """
+WITH led AS (SELECT product_id, CAST(sum(qty) AS BIGINT) AS qty FROM inventory_movements
+             GROUP BY product_id),
+snap AS (SELECT product_id, current_stock FROM (
+           SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY id) AS rn FROM inventory)
+         WHERE rn = 1),
+usage AS (SELECT product_id, count(*) AS used_cnt FROM outbound_records
+          WHERE contains(lower(customer), 'retail') GROUP BY product_id),
+cands AS (
+  SELECT p.id, p.sku, p.name, p.category,
+    CASE WHEN led.product_id IS NOT NULL THEN led.qty
+         WHEN snap.product_id IS NOT NULL THEN CAST(coalesce(snap.current_stock, 0) AS BIGINT)
+         ELSE 0 END AS current_stock,
+    coalesce(u.used_cnt, 0) AS used_cnt
+  FROM products p LEFT JOIN led ON led.product_id = p.id LEFT JOIN snap ON snap.product_id = p.id
+  LEFT JOIN usage u ON u.product_id = p.id
+  WHERE contains(lower(p.name), 'power') OR contains(lower(p.sku), 'power'))
+SELECT * FROM (
+  SELECT *, row_number() OVER (ORDER BY used_cnt DESC, name COLLATE "binary" ASC NULLS LAST, id ASC)
+    AS position FROM cands WHERE current_stock > 0)
+WHERE position <= 100
+"""
+
+ORDER_DETAIL_SQL = """
+SELECT o.id, o.order_number, o.customer_name, o.service_type, o.status, o.total_amount,
+  o.created_at,
+  coalesce(i.items, []) AS items, CAST(coalesce(len(i.items), 0) AS INTEGER) AS n_items
+FROM order_headers o LEFT JOIN (
+  SELECT order_id, list({'id': id, 'product_id': product_id, 'quantity': quantity,
+                         'unit_price': unit_price, 'total_price': total_price} ORDER BY id) AS items
+  FROM order_items GROUP BY order_id) i ON i.order_id = o.id
+"""

@@ -42,3 +42,34 @@ def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
     open_warehouse(spark, root)
     return activity.stream_request_ingest(spark, table_glob(root, "api_requests"),
                                           run_folder(spark, "stream_request_ingest"))
+
+
+# Expected results as DuckDB SQL over the same tables; the tests compare the jobs with them.
+
+STREAM_STOCK_BALANCE_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) *,
+             CASE WHEN source_type = 'outbound' THEN -1 ELSE 1 END AS s,
+             CAST(coalesce(old_quantity, 0) AS BIGINT) AS oq,
+             CAST(coalesce(new_quantity, 0) AS BIGINT) AS nq
+           FROM doc_changes),
+e AS (
+  SELECT new_product_id AS product_id, s * nq AS qty FROM c WHERE op = 'insert'
+  UNION ALL SELECT new_product_id, s * (nq - oq) FROM c
+    WHERE op = 'update' AND old_product_id IS NOT DISTINCT FROM new_product_id
+  UNION ALL SELECT old_product_id, -s * oq FROM c
+    WHERE op = 'update' AND old_product_id IS DISTINCT FROM new_product_id
+  UNION ALL SELECT new_product_id, s * nq FROM c
+    WHERE op = 'update' AND old_product_id IS DISTINCT FROM new_product_id
+  UNION ALL SELECT old_product_id, -s * oq FROM c WHERE op = 'delete'
+  UNION ALL SELECT old_product_id, 0 FROM c
+  UNION ALL SELECT new_product_id, 0 FROM c)
+SELECT product_id, CAST(sum(qty) AS BIGINT) AS balance FROM e WHERE product_id IS NOT NULL
+GROUP BY product_id
+"""
+
+STREAM_TRACKING_STATUS_SQL = """
+SELECT tracking_id, id AS update_id, status, location, update_time, notes FROM (
+  SELECT *, row_number() OVER (PARTITION BY tracking_id
+                               ORDER BY update_time DESC NULLS LAST, id DESC) AS rn
+  FROM tracking_updates) WHERE rn = 1
+"""

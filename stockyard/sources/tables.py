@@ -78,7 +78,9 @@ def read_table(spark: SparkSession, root: str, name: str,
     columns here lets the Parquet scan read only those.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        return df.select(*columns)
+    return df
 
 
 class Warehouse:
@@ -178,3 +180,31 @@ def apply_defaults(df: DataFrame, table: str, as_of) -> DataFrame:
         value = as_of if default == "now" else F.lit(default)
         out.append(value.cast(f.dataType).alias(f.name))
     return df.select(*out)
+
+
+# Fact tables and the time column their month partitions follow.
+MONTH_COLUMN = {
+    "inbound_records": "created_at",
+    "outbound_records": "created_at",
+    "order_headers": "created_at",
+    "inventory_movements": "created_at",
+    "tracking_updates": "update_time",
+    "doc_changes": "changed_at",
+    "api_requests": "ts",
+}
+
+
+def write_tables(tables: dict[str, DataFrame], root: str, by_month: bool = True) -> None:
+    """Store tables under ``root`` as ``<table>.parquet`` folders.
+
+    With ``by_month``, fact tables are partitioned by the UTC month
+    (``month=yyyy-MM``) of their time column, so that date filters read only
+    the months they cover; dimension tables are written as they are.
+    """
+    for name, df in tables.items():
+        out = df.select(*SCHEMAS[name].fieldNames())
+        writer = out.write.mode("overwrite")
+        if by_month and name in MONTH_COLUMN:
+            out = out.withColumn("month", F.date_format(MONTH_COLUMN[name], "yyyy-MM"))
+            writer = out.write.mode("overwrite").partitionBy("month")
+        writer.parquet(table_path(root, name))

@@ -78,3 +78,28 @@ def test_export_one_page_and_selected(spark, scratch):
     keys = spark.createDataFrame([("S2",), ("S2",), ("nope",)], "k string")
     out = export.export_selected(listing, "inventory", keys, f"{scratch}/s")
     assert [r.sku for r in spark.read.option("header", True).csv(out).collect()] == ["S2"]
+
+
+def test_month_partitions_prune_date_filters(spark, scratch):
+    from stockyard.operators import listing
+    from stockyard.sources.tables import write_tables
+
+    src = f"{data_root()}/sf0.01"
+    write_tables({n: read_table(spark, src, n) for n in ["outbound_records", "products"]},
+                 f"{scratch}/wh")
+    stored = read_table(spark, f"{scratch}/wh", "outbound_records")
+    got = listing.list_outbound(stored, read_table(spark, f"{scratch}/wh", "products"),
+                                search="retail", start="2024-01-01", end="2024-06-30")
+    want = listing.list_outbound(read_table(spark, src, "outbound_records"),
+                                 read_table(spark, src, "products"),
+                                 search="retail", start="2024-01-01", end="2024-06-30")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    import contextlib
+    import io
+
+    plan = listing.filter_records(stored, start="2024-01-01", end="2024-06-30")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        plan.explain("formatted")
+    filters = [line for line in buf.getvalue().splitlines() if "PartitionFilters" in line]
+    assert filters and "month" in filters[0] and "2024-06" in filters[0]
