@@ -85,12 +85,16 @@ def admission_input(requests: DataFrame, products: DataFrame, inventory: DataFra
 
 def stream_admit_shipments(spark: SparkSession, source: str, products: DataFrame,
                            inventory: DataFrame, out_dir: str, delay: str = REQUEST_DELAY,
-                           available_now: bool = True) -> DataFrame:
+                           available_now: bool = True,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Admit shipment requests as they arrive, receipts adding stock, with
     per-product stock kept as checkpointed state.  A decision, once written,
     never changes; within a micro-batch requests are decided in request_id order.
+    ``max_files_per_trigger`` bounds a micro-batch, and so the rows of one
+    product held together in one task.
     """
-    log = (read_stream(spark, source, "api_requests").withWatermark("ts", delay)
+    log = (read_stream(spark, source, "api_requests", max_files_per_trigger)
+           .withWatermark("ts", delay)
            .dropDuplicatesWithinWatermark(["request_id"]))
     rows = admission_input(ingest_requests(log, dedupe=False), products, inventory)
     decided = rows.groupBy("product_id").applyInPandasWithState(
