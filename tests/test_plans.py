@@ -44,6 +44,7 @@ def test_stock_and_listing_plans_stay_in_the_jvm(spark):
                stock.reconcile_stock(products, inventory, movements),
                tracking.receipt_fulfilment(read_table(spark, root, "inbound_records"),
                                            read_table(spark, root, "outbound_records"))]:
+        df.collect()
         text = plan(df)
         assert not any(word in text for word in PYTHON), text
         assert "codegen id" in text
