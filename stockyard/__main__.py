@@ -4,7 +4,8 @@
     python -m stockyard --list
 
 Jobs are the functions of ``stockyard.plans.*_jobs`` taking (spark, root).
-The result is written as Parquet (or CSV with ``--format csv``).
+The result is written as Parquet (or CSV with ``--format csv``) to a folder
+that must not exist yet.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
 
         export_csv(result, args.out, "position" if "position" in result.columns else None)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     spark.stop()
     return 0
 

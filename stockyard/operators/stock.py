@@ -284,3 +284,44 @@ def dashboard_stats(inventory: DataFrame, inbound: DataFrame, outbound: DataFram
                     F.coalesce("inbound_today", zero).alias("inbound_today"),
                     F.coalesce("outbound_today", zero).alias("outbound_today"),
                     F.coalesce("orders_in_transit", zero).alias("orders_in_transit")))
+
+
+def stock_movement_history(movements: DataFrame) -> DataFrame:
+    """Per product and UTC month with ledger rows: units received (receipt
+    'auto' rows), units shipped (shipment 'auto' rows, as a positive number),
+    corrections (every other row: opening adjustments, edits, relinks,
+    deletions), net change, row count and the closing balance.
+
+    The ledger is reduced to one row per (product, month) first, so the
+    running balance runs over months, not over movements.
+    """
+    zero = F.lit(0).cast("long")
+    q = F.col("qty").cast("long")
+    auto = F.coalesce(F.col("note"), F.lit("")) == "auto"
+    months = (movements.filter(F.col("created_at").isNotNull())
+              .groupBy("product_id", F.trunc(utc_day("created_at"), "month").alias("month"))
+              .agg(F.coalesce(F.sum(F.when(auto & (F.col("source_type") == "inbound"), q)), zero).alias("received"),
+                   F.coalesce(-F.sum(F.when(auto & (F.col("source_type") == "outbound"), q)), zero).alias("shipped"),
+                   F.coalesce(F.sum(F.when(~auto | ~F.col("source_type").isin("inbound", "outbound"), q)), zero)
+                   .alias("corrections"),
+                   F.coalesce(F.sum(q), zero).alias("net"), F.count(F.lit(1)).alias("moves")))
+    w = (Window.partitionBy("product_id").orderBy("month")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return months.withColumn("closing", F.sum("net").over(w))
+
+
+def slow_moving_stock(products: DataFrame, inventory: DataFrame, movements: DataFrame | None,
+                      outbound: DataFrame, as_of: Column, days: int = 90) -> DataFrame:
+    """Products with effective stock above 0 that no shipment has taken in the
+    ``days`` days before ``as_of`` (or ever): the stock tying up space."""
+    eff = effective_stock(products, inventory, movements).filter(F.col("current_stock") > 0)
+    last = outbound.groupBy("product_id").agg(F.max("created_at").alias("last_shipped_at"))
+    rows = (eff.select("product_id", "current_stock")
+            .join(products.select(F.col("id").alias("product_id"), "sku", "name", "category"),
+                  "product_id")
+            .join(last, "product_id", "left"))
+    cutoff = as_of - F.expr(f"INTERVAL {int(days)} DAYS")
+    stale = F.col("last_shipped_at").isNull() | (F.col("last_shipped_at") < cutoff)
+    return rows.filter(stale).select(
+        "product_id", "sku", "name", "category", "current_stock", "last_shipped_at",
+        F.datediff(F.to_date(as_of), utc_day("last_shipped_at")).alias("days_since_shipment"))

@@ -231,3 +231,47 @@ SELECT
   (SELECT count(*) FROM order_headers WHERE status IN ('processing', 'shipped'))
     AS orders_in_transit
 """
+
+
+def stock_movement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly received, shipped, corrected and closing stock per product."""
+    t = open_warehouse(spark, root)
+    return stock.stock_movement_history(t.inventory_movements)
+
+
+def slow_moving_stock(spark: SparkSession, root: str) -> DataFrame:
+    """In-stock products without a shipment in the 90 days before the reporting instant."""
+    t = open_warehouse(spark, root)
+    return stock.slow_moving_stock(t.products, t.inventory, t.inventory_movements,
+                                   t.outbound_records, as_of_col(), 90)
+
+
+STOCK_MOVEMENT_HISTORY_SQL = """
+SELECT product_id, month, received, shipped, corrections, net, moves,
+  CAST(sum(net) OVER (PARTITION BY product_id ORDER BY month) AS BIGINT) AS closing
+FROM (
+  SELECT product_id, CAST(date_trunc('month', CAST(timezone('UTC', created_at) AS DATE)) AS DATE)
+      AS month,
+    CAST(coalesce(sum(qty) FILTER (WHERE coalesce(note, '') = 'auto' AND source_type = 'inbound'), 0)
+      AS BIGINT) AS received,
+    CAST(coalesce(-sum(qty) FILTER (WHERE coalesce(note, '') = 'auto' AND source_type = 'outbound'), 0)
+      AS BIGINT) AS shipped,
+    CAST(coalesce(sum(qty) FILTER (WHERE NOT (coalesce(note, '') = 'auto'
+                                    AND source_type IN ('inbound', 'outbound'))), 0) AS BIGINT)
+      AS corrections,
+    CAST(coalesce(sum(qty), 0) AS BIGINT) AS net, count(*) AS moves
+  FROM inventory_movements WHERE created_at IS NOT NULL GROUP BY 1, 2)
+"""
+
+SLOW_MOVING_STOCK_SQL = f"""
+WITH eff AS ({EFFECTIVE_STOCK_SQL}),
+last AS (SELECT product_id, max(created_at) AS last_shipped_at FROM outbound_records
+         GROUP BY product_id)
+SELECT e.product_id, p.sku, p.name, p.category, e.current_stock, l.last_shipped_at,
+  CAST(DATE '2024-12-31' - CAST(timezone('UTC', l.last_shipped_at) AS DATE) AS INTEGER)
+    AS days_since_shipment
+FROM eff e JOIN products p ON p.id = e.product_id
+LEFT JOIN last l ON l.product_id = e.product_id
+WHERE e.current_stock > 0 AND (l.last_shipped_at IS NULL
+  OR l.last_shipped_at < TIMESTAMPTZ '2024-12-31 12:00:00+00' - INTERVAL 90 DAY)
+"""

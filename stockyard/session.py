@@ -23,7 +23,11 @@ def build_session(master: str | None = None, app_name: str = "stockyard",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
+    # Checkpoint files of frozen intermediate results are removed once the
+    # session no longer references them.
+    startup = {"spark.ui.enabled": "false",
+               "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    for key, value in {**JOB_CONF, **startup, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     prepare(spark)

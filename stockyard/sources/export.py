@@ -54,7 +54,7 @@ def export_csv(df: DataFrame, path: str, order_by: str | None = "position",
     out = df.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(order_by)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -195,7 +195,8 @@ MONTH_COLUMN = {
 
 
 def write_tables(tables: dict[str, DataFrame], root: str, by_month: bool = True) -> None:
-    """Store tables under ``root`` as ``<table>.parquet`` folders.
+    """Store tables under ``root`` as ``<table>.parquet`` folders (which must not
+    exist yet).
 
     With ``by_month``, fact tables are partitioned by the UTC month
     (``month=yyyy-MM``) of their time column, so that date filters read only
@@ -203,8 +204,8 @@ def write_tables(tables: dict[str, DataFrame], root: str, by_month: bool = True)
     """
     for name, df in tables.items():
         out = df.select(*SCHEMAS[name].fieldNames())
-        writer = out.write.mode("overwrite")
+        writer = out.write.mode("errorifexists")
         if by_month and name in MONTH_COLUMN:
             out = out.withColumn("month", F.date_format(MONTH_COLUMN[name], "yyyy-MM"))
-            writer = out.write.mode("overwrite").partitionBy("month")
+            writer = out.write.mode("errorifexists").partitionBy("month")
         writer.parquet(table_path(root, name))

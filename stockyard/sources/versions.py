@@ -1,14 +1,16 @@
 """Publishing a set of table versions together.
 
 Parquet folders have no transactions.  A job that changes several tables
-writes each new version under ``<root>/<version>/<table>`` and then writes a
-``_published`` marker; readers take only versions that carry the marker.  A
-rerun of a version that is already published writes nothing, and a rerun
-after a stop before the marker overwrites the partial folders.
+writes each new version under ``<root>/<version>/<attempt>/<table>`` and then
+writes a ``_published`` marker naming the attempt; readers take only the
+attempt the marker names.  A rerun of a version that is already published
+writes nothing, and a rerun after a stop before the marker writes a fresh
+attempt, leaving the unpublished one untouched.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -38,18 +40,22 @@ def publish(spark: SparkSession, root: str, version: str, tables: dict[str, Data
     names partition columns per table (one folder per value)."""
     if is_published(spark, root, version):
         return False
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(version_path(root, version, name))
-    marker = spark.createDataFrame([(version, sorted(tables))], "version string, tables array<string>")
+        writer.parquet(version_path(root, version, f"{attempt}/{name}"))
+    marker = spark.createDataFrame([(version, attempt, sorted(tables))],
+                                   "version string, attempt string, tables array<string>")
     (marker.withColumn("published_at", F.lit(datetime.now(timezone.utc)))
-     .coalesce(1).write.mode("overwrite").json(version_path(root, version, MARKER)))
+     .coalesce(1).write.mode("errorifexists").json(version_path(root, version, MARKER)))
     return True
 
 
 def read_version(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
+    """A table of a published version (the attempt its marker names)."""
     if not is_published(spark, root, version):
         raise FileNotFoundError(f"version {version} under {root} is not published")
-    return spark.read.parquet(version_path(root, version, table))
+    attempt = spark.read.json(version_path(root, version, MARKER)).first()["attempt"]
+    return spark.read.parquet(version_path(root, version, f"{attempt}/{table}"))

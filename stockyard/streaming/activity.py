@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockyard.operators.reports import RATE_LIMIT, RATE_WINDOW, SESSION_GAP
 from stockyard.sources.requests import ingest_requests, quarantined_requests
-from stockyard.streaming.runner import read_stream, run_append, run_batches, write_batch
+from stockyard.streaming.runner import (batch_rows, read_stream, run_append, run_batches,
+                                        write_batch)
 
 LATE = "6 hours"
 
@@ -36,7 +37,7 @@ def stream_request_ingest(spark: SparkSession, source: str, out_dir: str, delay:
         batch.unpersist()
 
     run_batches(log, handle, f"{out_dir}/_checkpoint", "append", available_now)
-    return spark.read.parquet(typed_path).drop("batch_id")
+    return batch_rows(spark, typed_path).drop("batch_id", "attempt")
 
 
 def stream_activity_sessions(spark: SparkSession, source: str, out_dir: str,

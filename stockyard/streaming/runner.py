@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +49,30 @@ def _start(writer, available_now: bool):
 
 
 def write_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
-    """Write one micro-batch under ``batch_id=<n>``, replacing a replayed batch."""
-    batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    """Write one micro-batch under ``batch_id=<n>/attempt=<id>``.
+
+    A batch replayed after a restart is written as a new attempt beside the
+    old one; readers keep one attempt per batch, so nothing is counted twice
+    and nothing earlier is removed.
+    """
+    attempt = uuid.uuid4().hex[:12]
+    batch.write.mode("errorifexists").parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
+
+
+def batch_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows of a table written by ``write_batch``, from one attempt per batch."""
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(table_path).withColumn("attempt", F.col("attempt").cast("string"))
+    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
 def latest_per_key(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
     """The newest row per key of a table written by ``write_batch`` (update-mode sinks)."""
     from pyspark.sql import functions as F
 
-    rows = spark.read.parquet(table_path)
-    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    rows = batch_rows(spark, table_path)
+    cols = [c for c in rows.columns if c not in keys and c not in ("batch_id", "attempt")]
     latest = F.max_by(F.struct(*cols), F.col("batch_id"))
     return rows.groupBy(*keys).agg(latest.alias("_r")).select(*keys, "_r.*")

@@ -36,8 +36,9 @@ def stream_stock_balance(spark: SparkSession, source: str, out_dir: str,
     """Keep each product's balance current from the change feed.
 
     Balances are a streaming sum in update mode; each micro-batch's changed
-    balances are written under its batch id (a replayed batch overwrites its
-    own folder), and the current balance is the newest row per product.
+    balances are written under its batch id (a batch replayed after a restart
+    is a new attempt, and one attempt per batch is read), and the current
+    balance is the newest row per product.
     """
     changes = distinct_change_stream(read_stream(spark, source, "doc_changes"), delay)
     balances = (balance_entries(changes).groupBy("product_id")
