@@ -115,3 +115,34 @@ def test_admission_stream_in_request_order(spark, scratch):
     for rid, w in want.items():
         g = got[rid]
         assert (g.product_id, g.accepted, g.stock_before, g.stock_after) == w, rid
+
+
+def test_session_stream_restart_emits_each_session_once(spark, scratch):
+    import datetime as dt
+
+    from stockyard.operators import reports
+    from stockyard.sources.tables import SCHEMAS
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def at(minutes):
+        return base + dt.timedelta(minutes=minutes)
+
+    # Made-up requests of two users; the last line is a closing request a week later.
+    first = [(1, at(0), 7), (2, at(20), 7), (3, at(55), 7), (4, at(5), 8), (5, at(5), 8)]
+    second = [(5, at(5), 8), (6, at(100), 7), (7, at(130), 7), (8, at(400), 8),
+              (9, at(60 * 24 * 7), 9)]
+
+    def write(rows, name):
+        df = spark.createDataFrame([(i, t, u, "10.0.0.1", "GET", "/api/health", None)
+                                    for i, t, u in rows], SCHEMAS["api_requests"])
+        df.coalesce(1).write.parquet(f"{scratch}/in/{name}")
+
+    write(first, "a")
+    activity.stream_activity_sessions(spark, f"{scratch}/in/*", f"{scratch}/out")
+    write(second, "b")
+    got = activity.stream_activity_sessions(spark, f"{scratch}/in/*", f"{scratch}/out")
+    everything = spark.createDataFrame([(i, t, u) for i, t, u in first + second],
+                                       "request_id long, ts timestamp, user_id long")
+    want = reports.sessions(reports.activity_events(everything)).filter("user_id <> 9")
+    same(got, want)
