@@ -36,7 +36,9 @@ def stream_request_ingest(spark: SparkSession, source: str, out_dir: str, delay:
         write_batch(quarantined_requests(batch, dedupe=False), bad_path, batch_id)
         batch.unpersist()
 
-    run_batches(log, handle, f"{out_dir}/_checkpoint", "append", available_now)
+    query = run_batches(log, handle, f"{out_dir}/_checkpoint", "append", available_now)
+    if not available_now:
+        return query
     return batch_rows(spark, typed_path).drop("batch_id", "attempt")
 
 
@@ -52,7 +54,9 @@ def stream_activity_sessions(spark: SparkSession, source: str, out_dir: str,
         (F.col("w.end") - F.expr(f"INTERVAL {gap}")).alias("last_seen"),
         F.col("w.end").alias("expires_at"), "events")
     table = f"{out_dir}/sessions"
-    run_append(sessions, table, f"{out_dir}/_checkpoint", available_now=available_now)
+    query = run_append(sessions, table, f"{out_dir}/_checkpoint", available_now=available_now)
+    if not available_now:
+        return query
     return spark.read.parquet(table)
 
 
@@ -67,5 +71,7 @@ def stream_request_rate_windows(spark: SparkSession, source: str, out_dir: str,
                          F.col("w.end").alias("window_end"), "requests",
                          F.greatest(F.lit(0).cast("long"), F.col("requests") - limit).alias("over_limit"))
     table = f"{out_dir}/windows"
-    run_append(rows, table, f"{out_dir}/_checkpoint", available_now=available_now)
+    query = run_append(rows, table, f"{out_dir}/_checkpoint", available_now=available_now)
+    if not available_now:
+        return query
     return spark.read.parquet(table)

@@ -1,4 +1,9 @@
-"""Reading tables as streams and running streaming queries to completion."""
+"""Reading tables as streams and running streaming queries.
+
+With ``available_now`` (the default) a query drains the input that is there
+and stops, and the stream functions return the result read from their sink;
+otherwise they start the query and return its handle.
+"""
 
 from __future__ import annotations
 

@@ -44,8 +44,10 @@ def stream_stock_balance(spark: SparkSession, source: str, out_dir: str,
     balances = (balance_entries(changes).groupBy("product_id")
                 .agg(F.sum("qty").alias("balance")))
     table = f"{out_dir}/balances"
-    run_batches(balances, lambda b, i: write_batch(b, table, i), f"{out_dir}/_checkpoint",
-                "update", available_now)
+    query = run_batches(balances, lambda b, i: write_batch(b, table, i),
+                        f"{out_dir}/_checkpoint", "update", available_now)
+    if not available_now:
+        return query
     return latest_per_key(spark, table, ["product_id"])
 
 
@@ -54,8 +56,10 @@ def stream_ledger_from_changes(spark: SparkSession, source: str, out_dir: str,
     """Append the ledger rows of each change once, across restarts."""
     changes = distinct_change_stream(read_stream(spark, source, "doc_changes"), delay)
     table = f"{out_dir}/movements"
-    run_append(change_movements(changes), table, f"{out_dir}/_checkpoint",
-               available_now=available_now)
+    query = run_append(change_movements(changes), table, f"{out_dir}/_checkpoint",
+                       available_now=available_now)
+    if not available_now:
+        return query
     return spark.read.parquet(table)
 
 
@@ -101,5 +105,7 @@ def stream_admit_shipments(spark: SparkSession, source: str, products: DataFrame
     decided = rows.groupBy("product_id").applyInPandasWithState(
         admit_with_state, ADMISSION_SCHEMA, "stock long", "append", GroupStateTimeout.NoTimeout)
     table = f"{out_dir}/decisions"
-    run_append(decided, table, f"{out_dir}/_checkpoint", available_now=available_now)
+    query = run_append(decided, table, f"{out_dir}/_checkpoint", available_now=available_now)
+    if not available_now:
+        return query
     return spark.read.parquet(table)

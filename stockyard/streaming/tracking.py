@@ -20,6 +20,8 @@ def stream_tracking_status(spark: SparkSession, source: str, out_dir: str,
                                "update_time", "notes"), rank)
     status = updates.groupBy("tracking_id").agg(latest.alias("_u")).select("tracking_id", "_u.*")
     table = f"{out_dir}/status"
-    run_batches(status, lambda b, i: write_batch(b, table, i), f"{out_dir}/_checkpoint",
-                "update", available_now)
+    query = run_batches(status, lambda b, i: write_batch(b, table, i), f"{out_dir}/_checkpoint",
+                        "update", available_now)
+    if not available_now:
+        return query
     return latest_per_key(spark, table, ["tracking_id"])

@@ -146,3 +146,14 @@ def test_session_stream_restart_emits_each_session_once(spark, scratch):
                                        "request_id long, ts timestamp, user_id long")
     want = reports.sessions(reports.activity_events(everything)).filter("user_id <> 9")
     same(got, want)
+
+
+def test_continuous_mode_returns_a_running_query(spark, scratch):
+    src = f"{root()}/doc_changes.parque[t]"
+    query = stock.stream_ledger_from_changes(spark, src, f"{scratch}/led", available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    same(spark.read.parquet(f"{scratch}/led/movements"),
+         ledger.movements_from_changes(read_table(spark, root(), "doc_changes")))
