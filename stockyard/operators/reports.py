@@ -46,6 +46,18 @@ def customer_shipment_summary(outbound: DataFrame) -> DataFrame:
                  F.countDistinct("customer").alias("spellings")))
 
 
+def supplier_receipt_summary(inbound: DataFrame) -> DataFrame:
+    """Per supplier (case and outer spaces ignored): receipts, units, distinct
+    products, first and last receipt, and distinct spellings."""
+    key = F.lower(F.trim(F.col("supplier")))
+    return (inbound.withColumn("supplier_key", key).groupBy("supplier_key")
+            .agg(F.count(F.lit(1)).alias("receipts"),
+                 F.sum(F.col("quantity").cast("long")).alias("units"),
+                 F.countDistinct("product_id").alias("products"),
+                 F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+                 F.countDistinct("supplier").alias("spellings")))
+
+
 def top_products_by_shipments(outbound: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` products with the most shipments and their counts.
 

@@ -83,3 +83,17 @@ SELECT client_ip, window_start, window_start + INTERVAL 15 MINUTE AS window_end,
   count(*) AS requests, greatest(0, count(*) - 300) AS over_limit
 FROM w GROUP BY client_ip, window_start
 """
+
+
+def supplier_receipt_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Receipt totals per supplier, merging spellings."""
+    t = open_warehouse(spark, root)
+    return reports.supplier_receipt_summary(t.inbound_records)
+
+
+SUPPLIER_RECEIPT_SUMMARY_SQL = """
+SELECT lower(trim(supplier, ' ')) AS supplier_key, count(*) AS receipts,
+  CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT product_id) AS products,
+  min(created_at) AS first_at, max(created_at) AS last_at, count(DISTINCT supplier) AS spellings
+FROM inbound_records GROUP BY 1
+"""
