@@ -100,3 +100,23 @@ def test_insert_missing_is_idempotent(spark, rows, existing):
     added = tables.insert_missing(target, new, "k")
     assert added.count() == len({k for k, _ in rows} - set(existing))
     assert tables.insert_missing(target.unionByName(added), new, "k").count() == 0
+
+
+def test_a_key_with_a_third_of_the_rows_is_split_over_partitions(spark):
+    import random
+
+    random.seed(7)
+    # Made-up ledger: key 1 holds a third of 6000 movements.
+    rows = [(i, 1 if i % 3 == 0 else 2 + i % 50, random.randint(-5, 9), i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, key long, qty int, t long")
+    spread = (ordering.freeze(df.repartitionByRange(8, F.col("key"), F.col("t"), F.col("id")))
+              .withColumn("p", F.spark_partition_id()).filter("key = 1")
+              .select("p").distinct().count())
+    assert spread > 1
+    got = {r.id: (r.stock_after, r.floored_after) for r in
+           ordering.running_balance(df, "key", ["t", "id"], "qty", partitions=8).collect()}
+    raw, floor = 0, 0
+    for i, key, q, _ in rows:
+        if key == 1:
+            raw, floor = raw + q, max(0, floor + q)
+            assert got[i] == (raw, floor)

@@ -157,3 +157,20 @@ def test_continuous_mode_returns_a_running_query(spark, scratch):
         query.stop()
     same(spark.read.parquet(f"{scratch}/led/movements"),
          ledger.movements_from_changes(read_table(spark, root(), "doc_changes")))
+
+
+def test_admission_stream_restart_neither_redecides_nor_skips(spark, scratch):
+    products = read_table(spark, root(), "products")
+    inventory = read_table(spark, root(), "inventory")
+    once = {r.request_id: tuple(r) for r in stock.stream_admit_shipments(
+        spark, f"{root()}/api_requests.parque[t]", products, inventory, f"{scratch}/one").collect()}
+    parts = split_input(spark, "api_requests", f"{scratch}/in")
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    os.symlink(parts[0], f"{inbox}/a")
+    stock.stream_admit_shipments(spark, f"{inbox}/*", products, inventory, f"{scratch}/two")
+    os.symlink(parts[1], f"{inbox}/b")
+    rows = stock.stream_admit_shipments(spark, f"{inbox}/*", products, inventory,
+                                        f"{scratch}/two").collect()
+    assert len(rows) == len({r.request_id for r in rows})
+    assert {r.request_id: tuple(r) for r in rows} == once
