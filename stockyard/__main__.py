@@ -48,8 +48,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables or not args.out:
         parser.error("give a known job, --tables and --out")
+    from pyspark.sql import SparkSession
+
     from stockyard.session import build_session
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.tables)
     if args.format == "csv":
@@ -58,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
         export_csv(result, args.out, "position" if "position" in result.columns else None)
     else:
         result.write.mode("errorifexists").parquet(args.out)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
