@@ -135,3 +135,32 @@ def test_doc_numbers_and_ids(spark, case):
     ids = to_rows(rj.assign_ids(spark, root))
     assert {k: v["new_id"] for k, v in ids.items()} == {
         r["request_id"]: base + i + 1 for i, r in enumerate(complete)}
+
+
+def test_column_defaults_and_new_products(spark, case):
+    root, typed = case
+    valid = [r for r in typed.to_dict("records") if r["kind"] == "receipt" and brute.reject_reason(r) is None]
+    got = to_rows(rj.apply_column_defaults(spark, root))
+    assert set(got) == {r["request_id"] for r in valid}
+    for r in valid:
+        g = got[r["request_id"]]
+        ts, _ = brute.clean_date(r["event_date"])
+        want_time = None if r["event_date"] is None else ts
+        assert g["inbound_number"] == (None if brute.missing(r["inbound_number"]) else r["inbound_number"])
+        assert (g["supplier"], g["quantity"], g["status"], g["notes"]) == (
+            r["supplier"], brute.quantity(r), "pending", r["notes"])
+        assert (g["unit_price"], g["total_amount"]) == (None, None)
+        assert (None if g["inbound_time"] is None else pd.Timestamp(g["inbound_time"])) == want_time
+        assert _eq(g["created_by"], r["user_id"])
+        assert pd.Timestamp(g["created_at"]) == brute.AS_OF
+
+    products = load(root, "products")
+    names = set(products.name)
+    firsts = {}
+    for r in sorted(valid, key=lambda r: (r["ts"], r["request_id"])):
+        if r["product_name"] not in names and r["product_name"] not in firsts:
+            firsts[r["product_name"]] = len(firsts) + 1
+    base = int(products.id.max())
+    new = {r.name: (r.id, r.sku, r.category, r.current_stock)
+           for r in rj.ensure_products(spark, root).collect()}
+    assert new == {n: (base + i, f"SKU{base + i:013d}", "general", 0) for n, i in firsts.items()}

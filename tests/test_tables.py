@@ -81,3 +81,23 @@ def test_backfill_appends_nothing_the_second_time(spark):
                            .select(*SCHEMAS["inventory_movements"].fieldNames()))
     assert ledger.backfill_ledger(inbound, outbound, grown).count() == 0
     assert grown.select("id").distinct().count() == grown.count()
+
+
+def test_account_upserts_merge_spellings(spark):
+    from stockyard.plans import change_jobs
+
+    root = f"{data_root()}/odd"
+    acc = pd.read_parquet(f"{root}/accounts.parquet")
+    acc["key"] = acc.username.str.strip(" ").str.lower()
+    got = {r.username.strip(" ").lower(): r for r in change_jobs.upsert_accounts(spark, root).collect()}
+    assert set(got) == set(acc.key.dropna())
+    for key, group in acc.dropna(subset=["key"]).groupby("key"):
+        first = group.sort_values("id").iloc[0]
+        row = got[key]
+        assert row.id == first.id
+        later = group[group.id != first.id]
+        if len(later):
+            last = later.sort_values("updated_at", na_position="first").iloc[-1]
+            assert row.email == last.email
+        else:
+            assert row.email == first.email
