@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockyard.functions.columns import blank_to_null, is_missing
+from stockyard.functions.batches import admit_batches
+from stockyard.functions.columns import blank_to_null, is_missing, normalize_date
 from stockyard.operators.cleaning import (REQUIRED, exact_name_products, request_quantity,
                                           resolve_products, stored_notes)
 from stockyard.operators.ordering import freeze, running_balance, with_position
 from stockyard.operators.stock import snapshot_rows
-from stockyard.functions.batches import admit_batches
-from stockyard.functions.columns import normalize_date
 
 
 def request_order() -> list[Column]:
