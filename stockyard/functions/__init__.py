@@ -1,0 +1 @@
+"""Column expressions and the functions that run in Python workers."""

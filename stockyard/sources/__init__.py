@@ -1,0 +1,2 @@
+"""Table schemas and readers, the request log, exports, table copies and
+versioned publishing."""

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over the change feed, parcel updates and the
+request log."""
