@@ -101,3 +101,25 @@ def test_account_upserts_merge_spellings(spark):
             assert row.email == last.email
         else:
             assert row.email == first.email
+
+
+def test_inventory_export_is_one_ordered_file(spark, scratch):
+    import csv
+    import glob
+
+    from stockyard.operators import stock as stock_ops
+    from stockyard.plans.common import as_of_col
+
+    root = f"{data_root()}/sf0.01"
+    listing = stock_ops.inventory_listing(read_table(spark, root, "products"),
+                                          read_table(spark, root, "inventory"),
+                                          read_table(spark, root, "inventory_movements"), as_of_col())
+    path = export.export_csv(listing, f"{scratch}/inv", "position")
+    files = glob.glob(f"{path}/*.csv")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8", newline="") as f:
+        rows = list(csv.reader(f))
+    assert rows[0] == listing.columns
+    positions = [int(r[-1]) for r in rows[1:]]
+    assert positions == list(range(1, listing.count() + 1))
+    assert rows[1][7].endswith("Z")
