@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators.reports import RATE_LIMIT, RATE_WINDOW, SESSION_GAP
-from stockyard.sources.requests import ingest_requests, quarantined_requests
+from stockyard.sources.requests import REQUEST_COLUMNS, ingest_requests, quarantined_requests
 from stockyard.streaming.runner import (batch_rows, read_stream, run_append, run_batches,
                                         write_batch)
 
@@ -22,7 +22,8 @@ def request_stream(spark: SparkSession, source: str, delay: str = LATE) -> DataF
 
 def stream_request_ingest(spark: SparkSession, source: str, out_dir: str, delay: str = LATE,
                           available_now: bool = True) -> DataFrame:
-    """Typed request rows per kind and a quarantine of bad bodies, continuously.
+    """Typed request rows (one folder per kind) and a quarantine of bad bodies,
+    continuously.
 
     Each micro-batch writes both outputs under its batch id, so a batch
     replayed after a restart replaces its own output instead of adding to it.
@@ -32,14 +33,14 @@ def stream_request_ingest(spark: SparkSession, source: str, out_dir: str, delay:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(ingest_requests(batch, dedupe=False), typed_path, batch_id)
+        write_batch(ingest_requests(batch, dedupe=False), typed_path, batch_id, ["kind"])
         write_batch(quarantined_requests(batch, dedupe=False), bad_path, batch_id)
         batch.unpersist()
 
     query = run_batches(log, handle, f"{out_dir}/_checkpoint", "append", available_now)
     if not available_now:
         return query
-    return batch_rows(spark, typed_path).drop("batch_id", "attempt")
+    return batch_rows(spark, typed_path).select(*REQUEST_COLUMNS)
 
 
 def stream_activity_sessions(spark: SparkSession, source: str, out_dir: str,

@@ -53,7 +53,8 @@ def _start(writer, available_now: bool):
     return writer.start()
 
 
-def write_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, table_path: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch under ``batch_id=<n>/attempt=<id>``.
 
     A batch replayed after a restart is written as a new attempt beside the
@@ -61,7 +62,10 @@ def write_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
     and nothing earlier is removed.
     """
     attempt = uuid.uuid4().hex[:12]
-    batch.write.mode("errorifexists").parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
+    writer = batch.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
 
 
 def batch_rows(spark: SparkSession, table_path: str) -> DataFrame:
