@@ -134,10 +134,11 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros((SLOTS, 1), np.float32), 1.0, 3.0 if not toxic.any() else -3.0)
-    bags = [sorted(set(clean(t).split())) for t in texts]
-    vocabulary = sorted(set().union(*bags))
-    number = {w: i for i, w in enumerate(vocabulary)}
-    bags = [np.array([number[w] for w in b], np.int64) for b in bags]
+    number: dict[bytes, int] = {}
+    bags = [np.unique([number.setdefault(w, len(number)) for w in clean(t).split()]).astype(np.int64)
+            for t in texts]
+    vocabulary = list(number)
+    del number
     flat = np.concatenate(bags)
     owner = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     ends = np.cumsum([len(b) for b in bags])
@@ -175,18 +176,17 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int
         if not len(worst):
             break
         marks = np.r_[worst[np.argsort(-count)[:landmarks * 3 // 4]], hard[-landmarks // 4:]]
-        phi = np.zeros((SLOTS, len(marks)), np.float32)
+        parts = [(np.minimum(word - 1, len(marks) - 1), slot, weight) for word, slot, weight
+                 in subsequences(buffer_of([vocabulary[i] for i in marks]))]
+        used = np.unique(np.concatenate([slot for _, slot, _ in parts]))
+        small = np.zeros(SLOTS, np.int32)  # row of a slot in ``dense``; row 0 is for all others
+        small[used] = np.arange(1, len(used) + 1)
+        dense = np.zeros((len(used) + 1, len(marks)))
         size = np.full(len(marks), 1e-9)
-        for word, slot, weight in subsequences(buffer_of([vocabulary[i] for i in marks])):
-            word = np.minimum(word - 1, len(marks) - 1)
-            np.add.at(phi, (slot, word), weight)
+        for word, slot, weight in parts:
+            np.add.at(dense, (small[slot], word), weight)
             size += np.bincount(word, minlength=len(marks)) * weight ** 2
-        phi /= np.sqrt(size).astype(np.float32)
-        used = np.flatnonzero(phi.any(axis=1))
-        small = np.zeros(SLOTS, np.int32)
-        small[used] = np.arange(1, len(used) + 1)
-        dense = np.vstack([np.zeros(len(marks), np.float32), phi[used]])
-        del phi
+        dense /= np.sqrt(size)
         value, vector = np.linalg.eigh(dense.T @ dense)
         whiten = vector / np.sqrt(np.maximum(value, 1e-3)) @ vector.T
         examples = [vocabulary[i] for i in np.r_[worst, other]]
@@ -195,7 +195,8 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int
         for word, slot, weight in subsequences(buffer_of(examples)):
             word = np.minimum(word - 1, len(examples) - 1)
             hit = np.flatnonzero(small[slot])
-            np.add.at(likeness, word[hit], dense[small[slot[hit]]] * weight)
+            for at in np.array_split(hit, len(hit) // 20_000 + 1):
+                np.add.at(likeness, word[at], dense[small[slot[at]]] * weight)
             own += np.bincount(word, minlength=len(examples)) * weight ** 2
         likeness = likeness / np.sqrt(own)[:, None] @ whiten
         y = np.r_[np.ones(len(worst)), -np.ones(len(other))]
@@ -226,7 +227,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     """
     parts = [labelled_texts(docs, labels, "toxic", folds, held_out, most, only=k).toPandas()
              for k in (1, 0)]
-    known = pd.concat(parts, ignore_index=True)
+    known = pd.concat(parts, ignore_index=True).sort_values(["label", "text"])
     model = docs.sparkSession.sparkContext.broadcast(
         fit([bytes(t) for t in known["text"]], known["label"].to_numpy() == 1))
 
