@@ -70,7 +70,8 @@ def apply_decisions(docs: DataFrame, decided: DataFrame) -> DataFrame:
     ``docs``.  Rows are matched on both keys, null ids included.  Of rows
     repeated whole, which no key can tell apart, one stays.
     """
-    decided = decided.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "kept")
+    decided = freeze(decided.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
+                                    "kept"))
     keyed = docs.withColumn("_text_key", text_key())
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
     kept = keyed.join(decided.filter(~F.col("kept")), same, "left_anti")
