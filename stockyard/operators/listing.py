@@ -138,10 +138,11 @@ ORDER_COLUMNS = ["order_number", "customer_name", "total_weight", "total_amount"
 
 def order_page(orders: DataFrame, search: str | None = None, status: str | None = None,
                sort: str | None = None, descending: bool = True, page: int = 1,
-               page_size: int = 10) -> DataFrame:
-    """One page of the order listing, with each row's rank in ``position``."""
+               page_size: int = 10, start=None, end=None) -> DataFrame:
+    """One page of the order listing, with each row's rank in ``position``.
+    ``start`` and ``end`` bound the creation time as in ``filter_records``."""
     order = sort_order(sort, descending, ORDER_SORTS, newest_first())
-    rows = order_rows(orders, search, status)
+    rows = order_rows(orders, search, status, start, end)
     paged = top_k(rows, order, page_size, offset=(page - 1) * page_size)
     return paged.select(*ORDER_COLUMNS, "position")
 

@@ -55,12 +55,13 @@ def top_k(df: DataFrame, order: list[Column], k: int, offset: int = 0,
           name: str = "position") -> DataFrame:
     """Rows ``offset+1 .. offset+k`` of ``df`` in ``order``, with their rank.
 
-    Planned as a bounded top-k (``WindowGroupLimit`` / take-ordered), so only
-    ``offset + k`` rows per task ever reach the final sort.
+    Each task sends at most ``offset + k`` rows to the final merge, for any k,
+    and only those rows are numbered together.
     """
     w = Window.orderBy(*order)
-    ranked = df.withColumn(name, F.row_number().over(w).cast("long"))
-    return ranked.filter((F.col(name) > offset) & (F.col(name) <= offset + k))
+    ranked = df.orderBy(*order).limit(offset + k).withColumn(
+        name, F.row_number().over(w).cast("long"))
+    return ranked.filter(F.col(name) > offset)
 
 
 def paginate(df: DataFrame, order: list[Column], page=1, page_size=10,
@@ -146,9 +147,12 @@ def running_balance(df: DataFrame, key: str, order: list[str | Column], qty: str
               .withColumn("_start", F.coalesce(F.col("_o"), F.lit(0))
                           + F.coalesce(F.sum("_t").over(w_chunk), F.lit(0)))
               .withColumn("_prev_min", F.min(F.col("_start") + F.col("_m")).over(w_chunk))
-              .select("_part", key, "_start", "_prev_min"))
+              .select(F.col("_part").alias("_chunk"), F.col(key).alias("_key"), "_start",
+                      "_prev_min"))
 
-    joined = local.join(chunks, ["_part", key])
+    # Null-safe, so that rows without a key keep their own balance.
+    joined = local.join(chunks, (F.col("_part") == F.col("_chunk"))
+                        & F.col(key).eqNullSafe(F.col("_key"))).drop("_chunk", "_key")
     after = F.col("_start") + F.col("_lp")
     run_min = F.least(F.coalesce(F.col("_prev_min"), F.col("_start") + F.col("_lmin")),
                       F.col("_start") + F.col("_lmin"))

@@ -271,13 +271,18 @@ def dashboard_stats(inventory: DataFrame, inbound: DataFrame, outbound: DataFram
     """One row: total snapshot stock, receipts and shipments created on the
     ``as_of`` day, and orders in 'processing' or 'shipped'.  Empty inputs give 0.
     """
-    today = F.to_date(as_of)
+    start = F.date_trunc("day", as_of)
+    today = (F.col("created_at") >= start) & (F.col("created_at") < start + F.expr("INTERVAL 1 DAY"))
     zero = F.lit(0).cast("long")
+
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        return rows.agg(F.count(F.lit(1)).alias(name))
+
     stock = inventory.agg(F.coalesce(F.sum(F.col("current_stock").cast("long")), zero).alias("total_stock"))
-    inb = inbound.agg(F.count_if(utc_day("created_at") == today).cast("long").alias("inbound_today"))
-    outb = outbound.agg(F.count_if(utc_day("created_at") == today).cast("long").alias("outbound_today"))
-    transit = orders.agg(F.count_if(F.col("status").isin("processing", "shipped")).cast("long")
-                         .alias("orders_in_transit"))
+    # Filters, unlike conditional counts, reach the table scans.
+    inb = count(inbound.filter(today), "inbound_today")
+    outb = count(outbound.filter(today), "outbound_today")
+    transit = count(orders.filter(F.col("status").isin("processing", "shipped")), "orders_in_transit")
     # Each side is a one-row global aggregate.
     return (stock.crossJoin(inb).crossJoin(outb).crossJoin(transit)
             .select(F.coalesce("total_stock", zero).alias("total_stock"),

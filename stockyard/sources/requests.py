@@ -46,14 +46,14 @@ REQUEST_COLUMNS = ["request_id", "kind", "ts", "user_id", "supplier", "inbound_n
                    "destination", "origin", "weight", "service_type", "notes", "pieces",
                    "item_weight", "total_weight", "item_volume", "total_volume"]
 
-_CORRUPT = "_corrupt_body"
 _BODY_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f, _ in BODY_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
+    [T.StructField(f, T.StringType()) for f, _ in BODY_FIELDS])
 
-# A bare JSON number directly after a key: quoted before parsing so that the
-# parser keeps it as written ("12.50" stays "12.50", not 12.5).
-_BARE_NUMBER = r'("[^"\\]*"\s*:\s*)(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'
+# A bare JSON number, quoted before parsing so that the parser keeps it as
+# written ("12.50" stays "12.50", not 12.5).  Each match starts where the last
+# ended and skips whole text values, so digits inside a text stay as they are.
+_BARE_NUMBER = (r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)')
 
 
 def one_per_request(log: DataFrame) -> DataFrame:
@@ -61,16 +61,18 @@ def one_per_request(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
-def parse_object(body: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object body into ``schema`` (all text fields), keeping numbers
-    as written; a body that is not a JSON object sets the corrupt field."""
-    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
-    return F.from_json(quoted, schema, {"mode": "PERMISSIVE",
-                                        "columnNameOfCorruptRecord": _CORRUPT})
+def _single_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` as one strict JSON object, or NULL.  Read as the only element of
+    an array, since a parser of plain objects ignores what follows the first."""
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
 
 
-def _is_object(parsed: Column, body: Column) -> Column:
-    return body.isNotNull() & parsed.isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+def parse_object(body: Column, schema: T.StructType) -> Column:
+    """Parse a JSON object body into ``schema`` (all text fields), keeping numbers
+    as written; NULL for a body that is not a JSON object."""
+    return _single_object(F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'), schema)
 
 
 def parsed_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -92,7 +94,7 @@ def ingest_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed request rows: one per receipt, shipment or quote request whose body
     is a JSON object, field values as text (missing or null -> NULL)."""
     rows = parsed_requests(log, dedupe)
-    rows = rows.filter(_is_object(F.col("_j"), F.col("body")))
+    rows = rows.filter("_j IS NOT NULL")
     fields = [F.col(f"_j.{src}").alias(dst) for src, dst in BODY_FIELDS]
     out = rows.select("request_id", "kind", "ts", "user_id", *fields)
     out = out.withColumn("event_date", F.coalesce("_inbound_time", "_outbound_time"))
@@ -102,7 +104,7 @@ def ingest_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
 def quarantined_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Receipt, shipment and quote requests whose body is not a JSON object."""
     rows = parsed_requests(log, dedupe)
-    return (rows.filter(~_is_object(F.col("_j"), F.col("body")))
+    return (rows.filter("_j IS NULL")
             .select("request_id", "kind", "ts", "path", F.col("body").alias("raw_body")))
 
 
@@ -134,8 +136,7 @@ def path_lookups(log: DataFrame, prefix: str, kind: str | None = None,
 
 
 BATCH_SCHEMA = T.StructType([T.StructField("ids", T.ArrayType(T.StringType())),
-                             T.StructField("status", T.StringType()),
-                             T.StructField(_CORRUPT, T.StringType())])
+                             T.StructField("status", T.StringType())])
 
 
 def batch_requests(log: DataFrame, action: str) -> DataFrame:
@@ -144,10 +145,8 @@ def batch_requests(log: DataFrame, action: str) -> DataFrame:
     Bodies that are not JSON objects are dropped."""
     pattern = rf"^/api/admin/(inbound|outbound)/{action}$"
     rows = one_per_request(log.filter((F.col("method") == "POST") & F.col("path").rlike(pattern)))
-    parsed = rows.withColumn("_j", F.from_json(F.col("body"), BATCH_SCHEMA,
-                                               {"mode": "PERMISSIVE",
-                                                "columnNameOfCorruptRecord": _CORRUPT}))
-    parsed = parsed.filter(_is_object(F.col("_j"), F.col("body")))
+    parsed = (rows.withColumn("_j", _single_object(F.col("body"), BATCH_SCHEMA))
+              .filter("_j IS NOT NULL"))
     return parsed.select("request_id", "ts",
                          F.regexp_extract("path", pattern, 1).alias("source_type"),
                          F.col("_j.ids").alias("ids"), F.col("_j.status").alias("status"))
@@ -165,11 +164,11 @@ def read_request_files(spark, path: str, kind: str) -> tuple[DataFrame, DataFram
              .withColumn("ts", F.current_timestamp())
              .withColumn("user_id", F.lit(None).cast("long")))
     parsed = lines.withColumn("kind", F.lit(kind)).withColumn("_j", parse_object(F.col("body"), _BODY_SCHEMA))
-    good = parsed.filter(_is_object(F.col("_j"), F.col("body")))
+    good = parsed.filter("_j IS NOT NULL")
     fields = [F.col(f"_j.{src}").alias(dst) for src, dst in BODY_FIELDS]
     typed = (good.select("request_id", "kind", "ts", "user_id", *fields)
              .withColumn("event_date", F.coalesce("_inbound_time", "_outbound_time"))
              .select(*REQUEST_COLUMNS))
-    bad = parsed.filter(~_is_object(F.col("_j"), F.col("body"))).select(
+    bad = parsed.filter("_j IS NULL").select(
         "request_id", F.col("body").alias("raw_body"))
     return typed, bad

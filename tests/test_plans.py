@@ -48,3 +48,10 @@ def test_stock_and_listing_plans_stay_in_the_jvm(spark):
         text = plan(df)
         assert not any(word in text for word in PYTHON), text
         assert "codegen id" in text
+
+
+def test_a_day_and_a_status_reach_the_scans(spark):
+    from stockyard.plans.stock_jobs import dashboard_stats
+
+    text = plan(dashboard_stats(spark, f"{data_root()}/sf0.001"))
+    assert text.count("GreaterThanOrEqual(created_at") == 2 and "In(status" in text

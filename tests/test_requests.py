@@ -164,3 +164,29 @@ def test_column_defaults_and_new_products(spark, case):
     new = {r.name: (r.id, r.sku, r.category, r.current_stock)
            for r in rj.ensure_products(spark, root).collect()}
     assert new == {n: (base + i, f"SKU{base + i:013d}", "general", 0) for n, i in firsts.items()}
+
+
+def test_only_whole_json_objects_are_requests(spark):
+    """Made-up bodies with digits inside texts, single quotes and trailing text."""
+    long = "x" * 100_000 + r"\"" * 50_000
+    bodies = ['{"supplier":": 5, x","productName":"p","quantity":12.50}', "{'supplier':'x'}",
+              '{"supplier":"x"} junk', '{"supplier":"x"},{"supplier":"y"}', "[1]", "5", "null", None, "",
+              '{"supplier":"' + long + '","quantity":-3}']
+    log = spark.createDataFrame([(i, "POST", "/api/admin/inbound", b) for i, b in enumerate(bodies)],
+                                "request_id long, method string, path string, body string")
+    from pyspark.sql import functions as F
+
+    from stockyard.sources.requests import ingest_requests, quarantined_requests
+
+    log = log.withColumns({"ts": F.current_timestamp(), "user_id": F.lit(1)})
+    got = {r["request_id"]: (r["supplier"], r["quantity"]) for r in ingest_requests(log).collect()}
+    assert got == {0: (": 5, x", "12.50"), 9: ("x" * 100_000 + '"' * 50_000, "-3")}
+    assert quarantined_requests(log).count() == len(bodies) - 2
+
+
+def test_rows_without_a_key_keep_their_balance(spark):
+    from stockyard.operators.ordering import running_balance
+
+    rows = spark.createDataFrame([(None, 1, 5), (None, 2, -2), (7, 1, 4)], "k int, o int, q int")
+    out = running_balance(rows, "k", ["o"], "q").select("k", "o", "stock_after").collect()
+    assert {tuple(r) for r in out} == {(None, 1, 5), (None, 2, 3), (7, 1, 4)}
