@@ -53,8 +53,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if not found:
-        # The warehouse folder is shared storage on a cluster; use a subfolder
-        # of it when no checkpoint folder was named.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
+        # On a single machine any folder will do.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         found = warehouse.rstrip("/") + "/_stockyard_checkpoints"
         spark.conf.set("spark.checkpoint.dir", found)
