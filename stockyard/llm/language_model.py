@@ -238,7 +238,11 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
                                            .alias("mask")) for d in range(DEPTH + 1)]))
     grams = (counts.filter(F.col("kind") == _GRAM).select("key", "n", lengths.alias("_l"))
              .groupBy("_l.length", F.col("key").bitwiseAND(F.col("_l.mask")).alias("key"))
-             .agg(F.sum("n").alias("n")).filter(F.col("n") >= size * COMMON_CONTEXT)).toPandas()
+             .agg(F.sum("n").alias("n"))
+             # By the context's own count, so that a context keeps every byte seen after it.
+             .withColumn("_seen", F.sum("n").over(
+                 Window.partitionBy("length", F.shiftrightunsigned("key", 8))))
+             .filter(F.col("_seen") >= size * COMMON_CONTEXT).drop("_seen")).toPandas()
     grams = grams.sort_values("key")
     tree = ContextTree.build([(g["key"].to_numpy(np.uint64), g["n"].to_numpy(np.int64))
                               for d in range(DEPTH + 1) for g in [grams[grams["length"] == d]]])
