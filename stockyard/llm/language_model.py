@@ -30,6 +30,7 @@ END = b"\n"
 COMMON_CONTEXT = 2.0 ** -19
 COMMON_WORD = 2.0 ** -20
 _STEP = 1 << 20
+_SLICE = 1 << 17  # rows worked on together, to keep temporary arrays small
 _WORD, _GRAM = 0, 1
 
 
@@ -110,10 +111,14 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    pairs, at = np.unique(np.stack([zeros, ones]), axis=1, return_inverse=True)
-    logs = [math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi)
-            for a, b in pairs.T.tolist()]
-    return np.array(logs)[at.ravel()]
+    out = np.empty(len(zeros))
+    for i in range(0, len(out), _SLICE):
+        part = slice(i, i + _SLICE)
+        pairs, at = np.unique(zeros[part] + 1j * ones[part], return_inverse=True)
+        logs = [math.lgamma(p.real + .5) + math.lgamma(p.imag + .5)
+                - math.lgamma(p.real + p.imag + 1) - math.log(math.pi) for p in pairs.tolist()]
+        out[part] = np.array(logs)[at]
+    return out
 
 
 @dataclass
@@ -125,22 +130,23 @@ class ContextTree:
 
     @classmethod
     def build(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From (context with byte, times seen) for each context length, shortest first.
+        """From sorted (context with byte, times seen) for each context length, shortest first.
 
         A context that is there at all has every byte seen after it.
         """
         levels = []
         for gram, n in counts:
-            node, zeros, ones = [], [], []
+            nodes, byte = [], gram & np.uint64(255)
             for bit in range(8):
-                byte = gram & np.uint64(255)
-                node.append(gram - byte | np.uint64(1 << bit) | byte >> np.uint64(8 - bit))
-                one = byte >> np.uint64(7 - bit) & np.uint64(1)
-                ones.append(n * one)
-                zeros.append(n - ones[-1])
-            key, at = np.unique(np.concatenate(node), return_inverse=True)
-            levels.append([key, np.bincount(at, np.concatenate(zeros).astype(float)),
-                           np.bincount(at, np.concatenate(ones).astype(float))])
+                # In the order of the grams, so that each node's grams are neighbours.
+                key, first = np.unique(gram - byte | np.uint64(1 << bit) | byte >> np.uint64(8 - bit),
+                                       return_index=True)
+                one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+                nodes.append((key, np.add.reduceat(np.where(one, 0.0, n), first),
+                              np.add.reduceat(np.where(one, n, 0.0), first)))
+            order = np.argsort(np.concatenate([part[0] for part in nodes]))
+            levels.append([np.concatenate(column)[order] for column in zip(*nodes)])
+            del nodes, order
         # From the longest contexts up: weigh a context's own estimate against
         # those of its longer ones.  What none of those holds stands on its own.
         weight, below = [None] * len(levels), None
@@ -168,8 +174,11 @@ class ContextTree:
             ones.append(mixed + left * p)
             mixed, left = mixed + left * weight[d] * p, left * (1 - weight[d])
         tree = cls([level[0] for level in levels], ones, [gram for gram, _ in counts], [])
+        del levels, weight, below
         for d, gram in enumerate(tree.seen):
-            tree.logs.append(tree.walk(gram, range(d, d + 1)).astype(np.float32))
+            tree.logs.append(np.concatenate([
+                tree.walk(gram[i:i + _SLICE], range(d, d + 1)).astype(np.float32)
+                for i in range(0, max(len(gram), 1), _SLICE)]))
         return tree
 
     def walk(self, gram: np.ndarray, lengths: range) -> np.ndarray:
@@ -242,10 +251,14 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
              # By the context's own count, so that a context keeps every byte seen after it.
              .withColumn("_seen", F.sum("n").over(
                  Window.partitionBy("length", F.shiftrightunsigned("key", 8))))
-             .filter(F.col("_seen") >= size * COMMON_CONTEXT).drop("_seen")).toPandas()
-    grams = grams.sort_values("key")
-    tree = ContextTree.build([(g["key"].to_numpy(np.uint64), g["n"].to_numpy(np.int64))
-                              for d in range(DEPTH + 1) for g in [grams[grams["length"] == d]]])
+             .filter(F.col("_seen") >= size * COMMON_CONTEXT).drop("_seen"))
+    grams = freeze(grams)
+
+    def of_length(d: int) -> tuple[np.ndarray, np.ndarray]:
+        found = grams.filter(F.col("length") == d).select("key", "n").toPandas().sort_values("key")
+        return found["key"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)
+
+    tree = ContextTree.build([of_length(d) for d in range(DEPTH + 1)])
     model = docs.sparkSession.sparkContext.broadcast((common, tree))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
