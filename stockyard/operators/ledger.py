@@ -147,3 +147,51 @@ def with_ledger_ids(rows: DataFrame, movements: DataFrame, order: list[Column])
     from stockyard.operators.posting import next_ids
 
     return next_ids(rows, movements, order, name="id").select("id", *rows.columns)
+
+
+def ledger_corrections(inbound: DataFrame, outbound: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per document and product, the quantity the ledger lacks to add up to the document.
+
+    A document counts on its current product only; one that no longer exists
+    counts nowhere.  Ledger rows of no document are left alone.
+    """
+    def side(rows: DataFrame, ledger: Column, expected: Column) -> DataFrame:
+        return rows.select("source_type", "source_id", "product_id",
+                           ledger.cast("long").alias("ledger_qty"),
+                           expected.cast("long").alias("expected_qty"))
+
+    booked = movements.filter(F.col("source_type").isin("inbound", "outbound")
+                              & F.col("source_id").isNotNull())
+    documents = movements_from_documents(inbound, outbound)
+    return (side(booked, F.col("qty"), F.lit(0))
+            .unionByName(side(documents, F.lit(0), F.col("qty")))
+            .groupBy("source_type", "source_id", "product_id")
+            .agg(F.sum("ledger_qty").alias("ledger_qty"), F.sum("expected_qty").alias("expected_qty"))
+            .withColumn("correction", F.col("expected_qty") - F.col("ledger_qty"))
+            .filter(F.col("correction") != 0))
+
+
+def documents_as_of(inbound: DataFrame, outbound: DataFrame, changes: DataFrame,
+                    instant: Column) -> DataFrame:
+    """Receipts and shipments as they stood at ``instant``, with the number of changes undone.
+
+    The first change after the instant holds a document's earlier values; an
+    insert, or a later creation, means that it did not exist yet.
+    """
+    document = ["source_type", "source_id"]
+    undone = (changes.filter(F.col("changed_at") > instant).dropDuplicates(["change_id"])
+              .groupBy(*document)
+              .agg(F.min_by(F.struct("op", "old_product_id", "old_quantity"),
+                            F.struct("change_seq", "change_id")).alias("_first"),
+                   F.count(F.lit(1)).alias("undone")))
+    now = [df.select(F.lit(kind).alias("source_type"), F.col("id").alias("source_id"), "product_id",
+                     "quantity", "created_at")
+           for kind, df in (("inbound", inbound), ("outbound", outbound))]
+    changed = F.col("_first").isNotNull()
+    existed = F.when(changed, F.col("_first.op") != "insert").otherwise(
+        F.col("created_at").isNull() | (F.col("created_at") <= instant))
+    return now[0].unionByName(now[1]).join(undone, document, "full").filter(existed).select(
+        *document, F.when(changed, F.col("_first.old_product_id")).otherwise(F.col("product_id"))
+        .alias("product_id"),
+        F.when(changed, F.col("_first.old_quantity")).otherwise(F.col("quantity")).alias("quantity"),
+        F.coalesce("undone", F.lit(0).cast("long")).alias("undone"))

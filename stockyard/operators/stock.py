@@ -330,3 +330,26 @@ def slow_moving_stock(products: DataFrame, inventory: DataFrame, movements: Data
     return rows.filter(stale).select(
         "product_id", "sku", "name", "category", "current_stock", "last_shipped_at",
         F.datediff(F.to_date(as_of), utc_day("last_shipped_at")).alias("days_since_shipment"))
+
+
+def fifo_stock_value(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
+    """Per product with a receipt: units received, shipped and on hand, and what those cost.
+
+    Shipped units use up the oldest receipts first, so what remains of a
+    receipt is the running total of received units less all shipped ones, up
+    to its own quantity.  Only quantities above 0 count.
+    """
+    units = F.col("quantity").cast("long")
+    received = inbound.filter(F.col("quantity") > 0).select(
+        "id", "product_id", units.alias("quantity"), "unit_price", "created_at")
+    shipped = (outbound.filter(F.col("quantity") > 0).groupBy("product_id")
+               .agg(F.sum(units).alias("shipped")))
+    queued = running_balance(received, "product_id", ["created_at", "id"], "quantity").join(
+        shipped, "product_id", "left").withColumn("shipped", F.coalesce("shipped", F.lit(0).cast("long")))
+    rest = queued.withColumn("_rest", F.greatest(
+        F.lit(0).cast("long"), F.least("quantity", F.col("stock_after") - F.col("shipped"))))
+    return rest.groupBy("product_id").agg(
+        F.sum("quantity").alias("received"), F.max("shipped").alias("shipped"),
+        F.sum("_rest").alias("on_hand"),
+        F.coalesce(F.sum(F.col("_rest") * F.col("unit_price")), F.lit(0.0)).alias("stock_value"),
+        F.sum(F.when(F.col("unit_price").isNull(), F.col("_rest")).otherwise(0)).alias("unpriced_units"))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators import ledger, stock, tables
+from stockyard.operators.ordering import freeze
 from stockyard.plans.common import as_of_col, open_warehouse, run_folder
 from stockyard.sources import export, migrate, versions
 from stockyard.sources.requests import batch_requests
 from stockyard.sources.tables import SCHEMAS, TABLE_ORDER
 
+RESTORE_INSTANT = datetime(2024, 12, 1, tzinfo=timezone.utc)
+
 
 def movements_from_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 'auto' ledger rows the current receipts and shipments imply."""
@@ -44,11 +49,35 @@ def backfill_ledger(spark: SparkSession, root: str) -> DataFrame:
                                       [F.col("source_type"), F.col("source_id")])
     out = run_folder(spark, "backfill_ledger")
     versions.publish(spark, out, "v1", {
-        "inventory_movements": t.inventory_movements.unionByName(
-            appended.select(*SCHEMAS["inventory_movements"].fieldNames()))})
+        "inventory_movements": appended.select(*SCHEMAS["inventory_movements"].fieldNames())})
     return rows
 
 
+def repair_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose ledger rows do not add up to them; the corrections are
+    published as new ledger rows with fresh ids."""
+    t = open_warehouse(spark, root)
+    found = freeze(ledger.ledger_corrections(t.inbound_records, t.outbound_records,
+                                             t.inventory_movements))
+    rows = found.select("source_type", "source_id", "product_id",
+                        F.col("correction").cast("int").alias("qty"),
+                        as_of_col().alias("created_at"), F.lit("adjust").alias("note"),
+                        F.lit(0).cast("long").alias("change_seq"))
+    appended = ledger.with_ledger_ids(rows, t.inventory_movements, [
+        F.col("source_type"), F.col("source_id"), F.col("product_id")])
+    versions.publish(spark, run_folder(spark, "repair_ledger"), "v1", {
+        "inventory_movements": appended.select(*SCHEMAS["inventory_movements"].fieldNames())})
+    return found
+
+
+def restore_documents_as_of(spark: SparkSession, root: str,
+                            instant: datetime = RESTORE_INSTANT) -> DataFrame:
+    """All receipts and shipments as they stood at a past instant."""
+    t = open_warehouse(spark, root)
+    return ledger.documents_as_of(t.inbound_records, t.outbound_records, t.doc_changes,
+                                  as_of_col(instant))
+
+
 def apply_batch_status(spark: SparkSession, root: str) -> DataFrame:
     """Every document's status after the logged batch status changes; the new
     receipts and shipments tables are published together."""
@@ -73,7 +102,7 @@ def apply_batch_status(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_batch_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Documents removed by logged batch deletions, with their ledger correction;
-    surviving tables and delete movements are published together."""
+    surviving documents and the new ledger rows are published together."""
     t = open_warehouse(spark, root)
     docs = tables.documents(t.inbound_records, t.outbound_records, "product_id", "quantity")
     removed, _ = tables.batch_delete(docs, batch_requests(t.api_requests, "batch-delete"))
@@ -90,8 +119,7 @@ def apply_batch_deletes(spark: SparkSession, root: str) -> DataFrame:
             gone.filter(F.col("source_type") == "inbound").drop("source_type"), "id", "left_anti"),
         "outbound_records": t.outbound_records.join(
             gone.filter(F.col("source_type") == "outbound").drop("source_type"), "id", "left_anti"),
-        "inventory_movements": t.inventory_movements.unionByName(
-            appended.select(*SCHEMAS["inventory_movements"].fieldNames())),
+        "inventory_movements": appended.select(*SCHEMAS["inventory_movements"].fieldNames()),
     })
     return removed.select("source_type", "source_id", "number", "product_id", "quantity",
                           "movement_qty")
@@ -219,6 +247,32 @@ _BATCHES = """(SELECT request_id, ts, regexp_extract(path, '^/api/admin/(inbound
          WHERE method = 'POST' AND regexp_matches(path, '^/api/admin/(inbound|outbound)/{action}$'))
    WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT')"""
 
+REPAIR_LEDGER_SQL = f"""
+WITH rows AS (
+  SELECT source_type, source_id, product_id, qty AS l, 0 AS e FROM inventory_movements
+  WHERE source_type IN ('inbound', 'outbound') AND source_id IS NOT NULL
+  UNION ALL SELECT source_type, source_id, product_id, 0, qty FROM ({MOVEMENTS_FROM_DOCUMENTS_SQL}))
+SELECT source_type, source_id, product_id, CAST(sum(l) AS BIGINT) AS ledger_qty,
+  CAST(sum(e) AS BIGINT) AS expected_qty, CAST(sum(e) - sum(l) AS BIGINT) AS correction
+FROM rows GROUP BY 1, 2, 3 HAVING sum(e) <> sum(l)
+"""
+
+RESTORE_DOCUMENTS_AS_OF_SQL = """
+WITH later AS (SELECT DISTINCT ON (change_id) * FROM doc_changes
+               WHERE changed_at > TIMESTAMPTZ '2024-12-01 00:00:00+00'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source_type, source_id
+                                        ORDER BY change_seq, change_id) AS rn,
+             count(*) OVER (PARTITION BY source_type, source_id) AS undone FROM later),
+docs AS (SELECT 'inbound' AS source_type, id, product_id, quantity, created_at FROM inbound_records
+         UNION ALL SELECT 'outbound', id, product_id, quantity, created_at FROM outbound_records)
+SELECT source_type, source_id, old_product_id AS product_id, old_quantity AS quantity, undone
+FROM ranked WHERE rn = 1 AND op <> 'insert'
+UNION ALL
+SELECT source_type, id, product_id, quantity, 0 FROM docs d
+WHERE (created_at IS NULL OR created_at <= TIMESTAMPTZ '2024-12-01 00:00:00+00')
+  AND NOT EXISTS (SELECT 1 FROM later l WHERE l.source_type = d.source_type AND l.source_id = d.id)
+"""
+
 APPLY_BATCH_STATUS_SQL = f"""
 WITH b AS {_BATCHES.format(action='batch-status')},
 named AS (SELECT source_type, unnest(ids) AS number, ts, request_id, status FROM b

@@ -93,6 +93,12 @@ def dashboard_stats(spark: SparkSession, root: str) -> DataFrame:
                                  t.order_headers, as_of_col())
 
 
+def fifo_stock_value(spark: SparkSession, root: str) -> DataFrame:
+    """What the stock on hand cost per product, the oldest received units shipped first."""
+    t = open_warehouse(spark, root)
+    return stock.fifo_stock_value(t.inbound_records, t.outbound_records)
+
+
 # Expected results as DuckDB SQL over the same tables (registered as views
 # under their names); the tests compare the jobs with them.
 
@@ -275,3 +281,18 @@ LEFT JOIN last l ON l.product_id = e.product_id
 WHERE e.current_stock > 0 AND (l.last_shipped_at IS NULL
   OR l.last_shipped_at < TIMESTAMPTZ '2024-12-31 12:00:00+00' - INTERVAL 90 DAY)
 """
+
+FIFO_STOCK_VALUE_SQL = """
+WITH received AS (
+  SELECT *, sum(quantity) OVER (PARTITION BY product_id ORDER BY created_at NULLS FIRST, id
+                                ROWS UNBOUNDED PRECEDING) AS total
+  FROM inbound_records WHERE quantity > 0),
+shipped AS (SELECT product_id, sum(quantity) AS q FROM outbound_records WHERE quantity > 0 GROUP BY 1),
+rest AS (SELECT r.*, coalesce(s.q, 0) AS shipped,
+           greatest(0, least(r.quantity, r.total - coalesce(s.q, 0))) AS rest
+         FROM received r LEFT JOIN shipped s ON s.product_id = r.product_id)
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS received, CAST(max(shipped) AS BIGINT) AS shipped,
+  CAST(sum(rest) AS BIGINT) AS on_hand, coalesce(sum(rest * unit_price), 0.0) AS stock_value,
+  CAST(coalesce(sum(rest) FILTER (unit_price IS NULL), 0) AS BIGINT) AS unpriced_units
+FROM rest GROUP BY product_id
+"""

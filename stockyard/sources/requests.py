@@ -139,11 +139,12 @@ BATCH_SCHEMA = T.StructType([T.StructField("ids", T.ArrayType(T.StringType())),
                              T.StructField("status", T.StringType())])
 
 
-def batch_requests(log: DataFrame, action: str) -> DataFrame:
-    """Logged batch actions ('batch-status' or 'batch-delete') on receipts and
-    shipments: request_id, ts, source_type, ids (array of numbers) and status.
+def batch_requests(log: DataFrame, action: str,
+                   screens: tuple[str, ...] = ("inbound", "outbound")) -> DataFrame:
+    """Logged batch actions ('batch-status' or 'batch-delete') on the documents of
+    ``screens``: request_id, ts, source_type, ids (array of numbers) and status.
     Bodies that are not JSON objects are dropped."""
-    pattern = rf"^/api/admin/(inbound|outbound)/{action}$"
+    pattern = rf"^/api/admin/({'|'.join(screens)})/{action}$"
     rows = one_per_request(log.filter((F.col("method") == "POST") & F.col("path").rlike(pattern)))
     parsed = (rows.withColumn("_j", _single_object(F.col("body"), BATCH_SCHEMA))
               .filter("_j IS NOT NULL"))

@@ -60,6 +60,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("path", S), ("body", S)),
 }
 
+# The admin screens keep a log of their own, with the same columns.
+SCHEMAS["admin_requests"] = SCHEMAS["api_requests"]
+
 # Parents before children, the order a bulk copy must follow.
 TABLE_ORDER = ["accounts", "products", "order_headers", "inventory", "order_items",
                "inbound_records", "outbound_records", "tracking", "tracking_updates",

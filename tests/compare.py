@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ["accounts", "products", "inventory", "order_headers", "order_items",
           "inbound_records", "outbound_records", "tracking", "tracking_updates",
-          "inventory_movements", "doc_changes", "api_requests"]
+          "inventory_movements", "doc_changes", "api_requests", "admin_requests"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
