@@ -187,8 +187,8 @@ def post_receipts(receipts: DataFrame, products: DataFrame, inbound: DataFrame,
     """Outcome per receipt request, and the new products it creates.
 
     Reasons, first wins: 'missing_field' (supplier, product name or quantity),
-    'duplicate_number' (a given number already stored, or taken by an earlier
-    accepted request of the run).  Accepted requests take the product with
+    'duplicate_number' (a given number already stored, or given to or generated
+    for an earlier accepted request of the run).  Accepted requests take the product with
     exactly that name (lowest id) or a new 'general' product, and a given or
     generated IN number.
     """
@@ -197,8 +197,12 @@ def post_receipts(receipts: DataFrame, products: DataFrame, inbound: DataFrame,
         missing = is_missing(f) if missing is None else (missing | is_missing(f))
     rows = receipts.withColumn("_missing", missing).withColumn("_num", blank_to_null("inbound_number"))
     stored = inbound.select(F.col("inbound_number").alias("_num")).distinct().withColumn("_stored", F.lit(True))
-    firsts = (rows.filter(~F.col("_missing") & F.col("_num").isNotNull())
-              .groupBy("_num").agg(F.min(F.struct("ts", "request_id")).alias("_first")))
+    existing = inbound.select(F.col("inbound_number").alias("number"))
+    numbered, _ = assign_doc_numbers(rows.select("request_id", "ts", "inbound_number", "_missing"),
+                                     "IN", existing, "inbound_number")
+    # Given and generated numbers alike: the first accepted request takes a number.
+    firsts = (numbered.filter(~F.col("_missing")).groupBy(F.col("doc_number").alias("_num"))
+              .agg(F.min(F.struct("ts", "request_id")).alias("_first")))
     rows = rows.join(stored, "_num", "left").join(firsts, "_num", "left")
     dup = F.col("_num").isNotNull() & (
         F.coalesce(F.col("_stored"), F.lit(False))
@@ -210,9 +214,6 @@ def post_receipts(receipts: DataFrame, products: DataFrame, inbound: DataFrame,
     new_products = unknown_names(valid.select("product_name", "ts", "request_id"), products)
     by_name = exact_name_products(products).withColumnRenamed("name", "product_name")
     new_ids = new_products.select(F.col("name").alias("product_name"), F.col("id").alias("_new_id"))
-    existing = inbound.select(F.col("inbound_number").alias("number"))
-    numbered, _ = assign_doc_numbers(rows.select("request_id", "ts", "inbound_number"), "IN",
-                                     existing, "inbound_number")
     numbered = numbered.select("request_id", F.col("doc_number").alias("_doc"))
     rows = (rows.join(by_name, "product_name", "left").join(new_ids, "product_name", "left")
             .join(numbered, "request_id", "left"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,39 +131,75 @@ def admit_shipments(spark: SparkSession, root: str) -> DataFrame:
     return posting.admit_shipment_requests(shipments, t.products, t.inventory)
 
 
-def _version_of(requests: DataFrame) -> str:
-    """A posting version named after the last request it covers, so a rerun of
-    the same log finds its version already published."""
-    last = requests.agg(F.max("request_id")).first()[0]
-    return f"upto-{last if last is not None else 0}"
+def _with_posted(spark: SparkSession, t: Warehouse, out: str, appended: list[str]
+                 ) -> tuple[Warehouse, DataFrame | None, str]:
+    """The tables as earlier runs into ``out`` left them, those runs' outcomes
+    (None before the first run) and the name of the next version.
+
+    Runs publish new rows of the ``appended`` tables and the snapshot rows that
+    they changed, of which the newest counts.
+    """
+    runs = versions.published(spark, out)
+    following = f"run-{len(runs) + 1:06d}"
+    if not runs:
+        return t, None, following
+
+    def rows(name: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            versions.read_version(spark, out, run, name).withColumn("_run", F.lit(run)) for run in runs])
+
+    tables = {name: t.table(name).unionByName(rows(name).drop("_run")) for name in appended}
+    columns = t.inventory.columns
+    changed = (rows("inventory").groupBy(F.col("product_id").alias("_product"))
+               .agg(F.max_by(F.struct(*columns), "_run").alias("_row")).select("_row.*"))
+    tables["inventory"] = t.inventory.join(changed, "product_id", "left_anti").unionByName(changed)
+    return t.with_tables(**tables), rows("outcome").drop("_run"), following
+
+
+def _not_posted(requests: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    return requests if earlier is None else requests.join(earlier, "request_id", "left_anti")
 
 
 def post_shipments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Outcome of posting every logged shipment request; the new shipments,
-    stock changes, ledger rows, parcels and rejects are published together."""
-    t = open_warehouse(spark, root)
-    shipments = freeze(req.requests_of(typed_requests(t), "shipment"))
+    stock changes, ledger rows, parcels and rejects are published together.
+
+    A later run into the same ``out`` posts only requests that no earlier run
+    has decided, late ones included, and goes on from what those published.
+    """
+    out = out or run_folder(spark, "post_shipments")
+    t, earlier, version = _with_posted(spark, open_warehouse(spark, root), out, [
+        "outbound_records", "inventory_movements", "tracking", "tracking_updates"])
+    shipments = freeze(_not_posted(req.requests_of(typed_requests(t), "shipment"), earlier))
+    if earlier is not None and shipments.isEmpty():
+        return earlier
     outcome = freeze(posting.post_shipments(shipments, t.products, t.inventory,
                                             t.outbound_records, as_of_col()))
     tables = posting.shipment_tables(outcome, shipments, t.inventory, t.outbound_records,
                                      t.inventory_movements, t.tracking, t.tracking_updates,
                                      as_of_col())
-    versions.publish(spark, out or run_folder(spark, "post_shipments"), _version_of(shipments),
-                     {**tables, "outcome": outcome})
-    return outcome
+    versions.publish(spark, out, version, {**tables, "outcome": outcome})
+    return outcome if earlier is None else earlier.unionByName(outcome)
 
 
 def post_receipts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Outcome of posting every logged receipt request; the new receipts,
-    products, stock changes, ledger rows and rejects are published together."""
-    t = open_warehouse(spark, root)
-    receipts = freeze(req.requests_of(typed_requests(t), "receipt"))
+    products, stock changes, ledger rows and rejects are published together.
+
+    A later run into the same ``out`` posts only requests that no earlier run
+    has decided, late ones included, and goes on from what those published.
+    """
+    out = out or run_folder(spark, "post_receipts")
+    t, earlier, version = _with_posted(spark, open_warehouse(spark, root), out, [
+        "inbound_records", "products", "inventory_movements"])
+    receipts = freeze(_not_posted(req.requests_of(typed_requests(t), "receipt"), earlier))
+    if earlier is not None and receipts.isEmpty():
+        return earlier
     outcome, new_products = posting.post_receipts(receipts, t.products, t.inbound_records,
                                                   as_of_col())
     outcome = freeze(outcome)
     tables = posting.receipt_tables(outcome, receipts, freeze(new_products), t.products,
                                     t.inventory, t.inbound_records, t.inventory_movements,
                                     as_of_col())
-    versions.publish(spark, out or run_folder(spark, "post_receipts"), _version_of(receipts),
-                     {**tables, "outcome": outcome})
-    return outcome
+    versions.publish(spark, out, version, {**tables, "outcome": outcome})
+    return outcome if earlier is None else earlier.unionByName(outcome)

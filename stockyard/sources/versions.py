@@ -33,6 +33,17 @@ def is_published(spark: SparkSession, root: str, version: str) -> bool:
         return False
 
 
+def published(spark: SparkSession, root: str) -> list[str]:
+    """Names of the published versions under ``root``, in order; one per run of a job."""
+    try:
+        markers = spark.read.schema("version string").json(version_path(root, "*", MARKER))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(row.version for row in markers.collect())
+
+
 def publish(spark: SparkSession, root: str, version: str, tables: dict[str, DataFrame],
             partition_by: dict[str, list[str]] | None = None) -> bool:
     """Write all tables of one version, then the marker.  Returns False when

@@ -1,13 +1,20 @@
 """Posting outcomes against plain-Python posting of the same requests."""
 
+import datetime as dt
 import os
 import re
 
 import pandas as pd
+import pytest
 
 import brute
 from conftest import data_root
+from stockyard.operators import posting
 from stockyard.plans import request_jobs as rj
+from stockyard.plans.common import as_of_col
+from stockyard.sources import versions
+from stockyard.sources.requests import ingest_requests
+from stockyard.sources.tables import SCHEMAS
 
 
 def _load(root, name):
@@ -90,8 +97,7 @@ def test_post_receipts(spark):
         if given is not None and given in taken:
             want[r["request_id"]] = (False, "duplicate_number")
             continue
-        if given is not None:
-            taken.add(given)
+        taken.add(numbers[r["request_id"]])
         pid = by_name.get(r["product_name"], new_ids.get(r["product_name"]))
         ts, _ = brute.clean_date(r["event_date"])
         want[r["request_id"]] = (True, None, pid, r["product_name"] not in by_name,
@@ -106,12 +112,10 @@ def test_post_receipts(spark):
 
 
 def test_posting_publishes_once_and_ledger_matches(spark, scratch):
-    from stockyard.sources import versions
-
     root = f"{data_root()}/sf0.01"
     out = f"{scratch}/posted"
     outcome = rj.post_shipments(spark, root, out=out)
-    version = [d for d in os.listdir(out) if d.startswith("upto-")][0]
+    version = [d for d in os.listdir(out) if d.startswith("run-")][0]
     new = versions.read_version(spark, out, version, "outbound_records")
     ledger_rows = versions.read_version(spark, out, version, "inventory_movements")
     accepted = outcome.filter("accepted")
@@ -125,3 +129,47 @@ def test_posting_publishes_once_and_ledger_matches(spark, scratch):
     assert versions.read_version(spark, out, version, "tracking_updates").count() == 2 * headers.count()
     rerun = versions.publish(spark, out, version, {"outbound_records": new})
     assert rerun is False
+
+
+@pytest.mark.parametrize("job,kind,number", [(rj.post_shipments, "outbound", "outbound_number"),
+                                             (rj.post_receipts, "inbound", "inbound_number")])
+def test_late_requests_are_posted_once(spark, scratch, job, kind, number):
+    root = f"{data_root()}/sf0.001"
+    out = f"{scratch}/posted"
+    folder = f"{scratch}/tables"
+    os.mkdir(folder)
+    for file in os.listdir(root):
+        if file != "api_requests.parquet":
+            os.symlink(f"{root}/{file}", f"{folder}/{file}")
+    log = _load(root, "api_requests").astype({"user_id": "Int64"})
+    log = log[(log.method == "POST") & (log.path == f"/api/admin/{kind}")].sort_values("request_id")
+    middle = log.iloc[len(log) // 3: 2 * len(log) // 3]
+    late = log.iloc[:2 * len(log) // 3]
+    for part in (middle, late, log, log):
+        log_file = f"{folder}/api_requests.parquet"
+        part.to_parquet(log_file, index=False, coerce_timestamps="us")
+        spark.catalog.refreshByPath(log_file)
+        outcome = job(spark, folder, out=out).collect()
+    assert len({r.request_id for r in outcome}) == len(outcome)
+    accepted = sorted(r[number] for r in outcome if r.accepted)
+    runs = versions.published(spark, out)
+    stored = [r for run in runs for r in
+              versions.read_version(spark, out, run, f"{kind}_records").collect()]
+    assert len(runs) == 3 and accepted
+    assert sorted(r[number] for r in stored) == accepted
+    assert len({r.id for r in stored}) == len(stored)
+
+
+def test_number_generated_earlier_is_a_duplicate(spark):
+    # Requests made up for the test: the second gives the number generated for the first.
+    columns = ("request_id long, ts timestamp, user_id long, client_ip string, method string, "
+               "path string, body string")
+    body = '{"supplier": "s", "productName": "p", "quantity": 1, "inboundNumber": "%s"}'
+    log = spark.createDataFrame(
+        [(i, dt.datetime(2024, 1, 5, i, tzinfo=dt.timezone.utc), None, "", "POST", "/api/admin/inbound",
+          body % number) for i, number in ((1, ""), (2, "IN20240105-0001"), (3, "other"))], columns)
+    tables = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("products", "inbound_records")}
+    outcome, _ = posting.post_receipts(ingest_requests(log), tables["products"],
+                                       tables["inbound_records"], as_of_col())
+    got = {r.request_id: (r.reject_reason, r.inbound_number) for r in outcome.collect()}
+    assert got == {1: (None, "IN20240105-0001"), 2: ("duplicate_number", None), 3: (None, "other")}
