@@ -28,7 +28,7 @@ def form_decode(text: Column) -> Column:
 
 def listing_requests(log: DataFrame, listings: list[str]) -> DataFrame:
     """Distinct listing requests: listing, search, sort field, direction, page, size."""
-    pattern = r"^/api/admin/(" + "|".join(listings) + r")\?"
+    pattern = r"^/api/admin/(" + "|".join(listings) + r")(?:\?|$)"
     rows = log.filter((F.col("method") == "GET") & F.col("path").rlike(pattern))
     path = F.col("path")
     sort_text = F.trim(F.coalesce(form_decode(query_param(path, "sort")), F.lit("")))

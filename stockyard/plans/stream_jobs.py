@@ -1,4 +1,8 @@
-"""Streaming jobs over the warehouse tables, drained to the end of their input."""
+"""Streaming jobs over the warehouse tables, drained to the end of their input.
+
+``out`` holds a job's results and its checkpoint: a later run into the same
+folder goes on where the last one stopped.  Without it each run starts anew.
+"""
 
 from __future__ import annotations
 
@@ -9,39 +13,40 @@ from stockyard.sources.tables import table_glob
 from stockyard.streaming import activity, stock, tracking
 
 
-def stream_stock_balance(spark: SparkSession, root: str) -> DataFrame:
+def stream_stock_balance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Balances per product from the change feed read as a stream."""
     open_warehouse(spark, root)
     return stock.stream_stock_balance(spark, table_glob(root, "doc_changes"),
-                                      run_folder(spark, "stream_stock_balance"))
+                                      out or run_folder(spark, "stream_stock_balance"))
 
 
-def stream_ledger_from_changes(spark: SparkSession, root: str) -> DataFrame:
+def stream_ledger_from_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ledger rows appended from the change feed read as a stream."""
     open_warehouse(spark, root)
     return stock.stream_ledger_from_changes(spark, table_glob(root, "doc_changes"),
-                                            run_folder(spark, "stream_ledger_from_changes"))
+                                            out or run_folder(spark, "stream_ledger_from_changes"))
 
 
-def stream_admit_shipments(spark: SparkSession, root: str) -> DataFrame:
+def stream_admit_shipments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Shipment admission decisions from the request log read as a stream."""
     t = open_warehouse(spark, root)
     return stock.stream_admit_shipments(spark, table_glob(root, "api_requests"), t.products,
-                                        t.inventory, run_folder(spark, "stream_admit_shipments"))
+                                        t.inventory,
+                                        out or run_folder(spark, "stream_admit_shipments"))
 
 
-def stream_tracking_status(spark: SparkSession, root: str) -> DataFrame:
+def stream_tracking_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Newest event per parcel from the update stream."""
     open_warehouse(spark, root)
     return tracking.stream_tracking_status(spark, table_glob(root, "tracking_updates"),
-                                           run_folder(spark, "stream_tracking_status"))
+                                           out or run_folder(spark, "stream_tracking_status"))
 
 
-def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_request_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed requests from the request log read as a stream."""
     open_warehouse(spark, root)
     return activity.stream_request_ingest(spark, table_glob(root, "api_requests"),
-                                          run_folder(spark, "stream_request_ingest"))
+                                          out or run_folder(spark, "stream_request_ingest"))
 
 
 # Expected results as DuckDB SQL over the same tables; the tests compare the jobs with them.

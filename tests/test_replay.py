@@ -11,7 +11,7 @@ from stockyard.plans import replay_jobs
 
 
 def _params(path):
-    return dict(up.parse_qsl(path.split("?", 1)[1], keep_blank_values=True))
+    return dict(up.parse_qsl(path.partition("?")[2], keep_blank_values=True))
 
 
 def _page(v):
@@ -38,7 +38,7 @@ def test_receipt_and_order_pages(spark):
                                   "customer_address"], "order_number")}
     seen = 0
     for path in log[log.method == "GET"].path.drop_duplicates():
-        m = re.match(r"^/api/admin/(inbound|orders)\?", path)
+        m = re.match(r"^/api/admin/(inbound|orders)(?:\?|$)", path)
         if not m:
             continue
         p = _params(path)

@@ -174,3 +174,12 @@ def test_admission_stream_restart_neither_redecides_nor_skips(spark, scratch):
                                         f"{scratch}/two").collect()
     assert len(rows) == len({r.request_id for r in rows})
     assert {r.request_id: tuple(r) for r in rows} == once
+
+
+def test_ledger_job_resumes_in_its_folder(spark, scratch):
+    from stockyard.plans import stream_jobs
+
+    root = f"{data_root()}/sf0.001"
+    first = stream_jobs.stream_ledger_from_changes(spark, root, out=f"{scratch}/ledger").count()
+    again = stream_jobs.stream_ledger_from_changes(spark, root, out=f"{scratch}/ledger").count()
+    assert first == again > 0
