@@ -74,14 +74,12 @@ def effective_stock(products: DataFrame, inventory: DataFrame,
     )
 
 
-def inventory_listing(products: DataFrame, inventory: DataFrame, movements: DataFrame | None,
-                      as_of: Column, search: str | None = None, category: str | None = None,
-                      order: list[Column] | None = None) -> DataFrame:
-    """Every product with its effective stock and class, ranked in ``position``.
+def inventory_rows(products: DataFrame, inventory: DataFrame, movements: DataFrame | None,
+                   as_of: Column, search: str | None = None, category: str | None = None) -> DataFrame:
+    """Every product with its effective stock and class, in no order.
 
     Searches name, SKU and description; filters on category.  ``last_updated``
-    is ``as_of`` when a ledger is supplied, else the snapshot's.  The default
-    order is the product's ``created_at`` descending (NULLs last), ties by id.
+    is ``as_of`` when a ledger is supplied, else the snapshot's.
     """
     from stockyard.functions.columns import any_contains_ci
 
@@ -98,12 +96,22 @@ def inventory_listing(products: DataFrame, inventory: DataFrame, movements: Data
         last = snapshot_rows(inventory).select("product_id", F.col("last_updated").alias("_lu"))
         rows = rows.join(last, "product_id", "left")
         last = F.col("_lu")
-    listing = rows.select(
+    return rows.select(
         "id", "created_at", "sku", "name", "category", "safety_stock", "current_stock",
         "available_stock", "reserved_stock", last.cast("timestamp").alias("last_updated"),
         classify_stock("current_stock", "safety_stock").alias("stock_status"))
+
+
+def inventory_listing(products: DataFrame, inventory: DataFrame, movements: DataFrame | None,
+                      as_of: Column, search: str | None = None, category: str | None = None,
+                      order: list[Column] | None = None) -> DataFrame:
+    """The rows of ``inventory_rows``, ranked in ``position``.
+
+    The default order is the product's ``created_at`` descending (NULLs last), ties by id.
+    """
     order = order or [F.col("created_at").desc_nulls_last(), F.col("id").desc_nulls_last()]
-    ranked = with_position(listing, order)
+    ranked = with_position(
+        inventory_rows(products, inventory, movements, as_of, search, category), order)
     return ranked.select("sku", "name", "category", "safety_stock", "current_stock",
                          "available_stock", "reserved_stock", "last_updated", "stock_status",
                          "position")

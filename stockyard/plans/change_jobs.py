@@ -85,8 +85,8 @@ def apply_batch_status(spark: SparkSession, root: str) -> DataFrame:
     docs = tables.documents(t.inbound_records, t.outbound_records, "status")
     result = tables.batch_set_status(docs, batch_requests(t.api_requests, "batch-status"))
     out = run_folder(spark, "apply_batch_status")
-    new_status = result.select("source_type", F.col("source_id").alias("id"),
-                               F.col("status").alias("_status"))
+    new_status = result.filter("changed").select(
+        "source_type", F.col("source_id").alias("id"), F.col("status").alias("_status"))
 
     def next_version(df: DataFrame, kind: str) -> DataFrame:
         s = new_status.filter(F.col("source_type") == kind).drop("source_type")

@@ -32,8 +32,8 @@ def classify_stock(spark: SparkSession, root: str) -> DataFrame:
 def low_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Products that are low or out of stock, with their shortfall."""
     t = open_warehouse(spark, root)
-    listing = stock.inventory_listing(t.products, t.inventory, t.inventory_movements, as_of_col())
-    return stock.low_stock_alerts(listing)
+    return stock.low_stock_alerts(
+        stock.inventory_rows(t.products, t.inventory, t.inventory_movements, as_of_col()))
 
 
 def ledger_balance(spark: SparkSession, root: str) -> DataFrame:
