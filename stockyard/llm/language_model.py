@@ -12,12 +12,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.llm.common import fold, text_bytes, text_key
@@ -25,13 +24,14 @@ from stockyard.operators.ordering import freeze
 
 DEPTH = 5
 END = b"\n"
-# Contexts and words seen less often than this share of the training bytes or
-# tokens are not sent to every worker, which bounds what is sent at any size.
-COMMON_CONTEXT = 2.0 ** -19
+# Bytes with their contexts and words that are rarer than this share of all
+# bytes or training tokens are not sent to every worker, which bounds what is
+# sent at any size.  Texts that have them are joined to their scores instead.
+COMMON_BYTE = 2.0 ** -23
 COMMON_WORD = 2.0 ** -20
 _STEP = 1 << 20
-_SLICE = 1 << 17  # rows worked on together, to keep temporary arrays small
-_WORD, _GRAM = 0, 1
+_WORD, _GRAM, _HELD_OUT_GRAM = 0, 1, 2
+_HELD_OUT = np.uint64(1 << 63)
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +68,10 @@ def _hash(word: bytes) -> int:
 
 
 def count_corpus(texts: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each word and each byte with its context occur in ``text``."""
+    """(kind, key, n): how often each word and each byte with its context occur in ``text``.
+
+    Texts that are ``held_out`` have their bytes counted apart and their words not at all.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: Counter = Counter()
         keys, counts, held = [], [], 0
@@ -77,12 +80,13 @@ def count_corpus(texts: DataFrame) -> DataFrame:
             key, at = np.unique(np.concatenate(keys), return_inverse=True)
             return key, np.bincount(at, np.concatenate(counts)).astype(np.int64)
 
-        for frame in frames:
-            for _, part in _batches(frame["text"]):
-                for w in part:
+        for texts, held_out in ((frame["text"][frame["held_out"] == h], h)
+                                for frame in frames for h in (False, True)):
+            for _, part in _batches(texts):
+                for w in () if held_out else part:
                     words.update(w)
                 key, n = np.unique(_grams([b" ".join(w) for w in part])[0], return_counts=True)
-                keys.append(key)
+                keys.append(key | _HELD_OUT if held_out else key)
                 counts.append(n)
                 held += len(key)
                 if held > 4_000_000 or len(words) > 2_000_000:  # pass on what is counted so far
@@ -93,131 +97,90 @@ def count_corpus(texts: DataFrame) -> DataFrame:
 
     def rows(words, key, n):
         hashed = np.fromiter(map(_hash, words), np.int64, len(words))
-        return pd.DataFrame({"kind": np.r_[np.full(len(words), _WORD), np.full(len(key), _GRAM)],
-                             "key": np.r_[hashed, key.astype(np.int64)],
+        kind = np.where(key & _HELD_OUT, _HELD_OUT_GRAM, _GRAM)
+        return pd.DataFrame({"kind": np.r_[np.full(len(words), _WORD), kind],
+                             "key": np.r_[hashed, (key & ~_HELD_OUT).astype(np.int64)],
                              "n": np.r_[np.fromiter(words.values(), np.int64, len(words)), n]})
 
-    return (texts.select("text").mapInPandas(run, "kind int, key long, n long")
+    return (texts.select("text", "held_out").mapInPandas(run, "kind int, key long, n long")
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Index of each wanted value in sorted ``keys``, -1 where missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    out = np.empty(len(zeros))
-    for i in range(0, len(out), _SLICE):
-        part = slice(i, i + _SLICE)
-        pairs, at = np.unique(zeros[part] + 1j * ones[part], return_inverse=True)
-        logs = [math.lgamma(p.real + .5) + math.lgamma(p.imag + .5)
-                - math.lgamma(p.real + p.imag + 1) - math.log(math.pi) for p in pairs.tolist()]
-        out[part] = np.array(logs)[at]
-    return out
-
-
-@dataclass
-class ContextTree:
-    nodes: list[np.ndarray]  # by context length: context and decision, sorted
-    ones: list[np.ndarray]  # by context length: mixed probability of a one
-    seen: list[np.ndarray]  # by context length: context and a byte seen after it, sorted
-    logs: list[np.ndarray]  # log10 probability of that byte
-
-    @classmethod
-    def build(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From sorted (context with byte, times seen) for each context length, shortest first.
-
-        A context that is there at all has every byte seen after it.
-        """
-        levels = []
-        for gram, n in counts:
-            nodes, byte = [], gram & np.uint64(255)
-            for bit in range(8):
-                # In the order of the grams, so that each node's grams are neighbours.
-                key, first = np.unique(gram - byte | np.uint64(1 << bit) | byte >> np.uint64(8 - bit),
-                                       return_index=True)
-                one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-                nodes.append((key, np.add.reduceat(np.where(one, 0.0, n), first),
-                              np.add.reduceat(np.where(one, n, 0.0), first)))
-            order = np.argsort(np.concatenate([part[0] for part in nodes]))
-            levels.append([np.concatenate(column)[order] for column in zip(*nodes)])
-            del nodes, order
-        # From the longest contexts up: weigh a context's own estimate against
-        # those of its longer ones.  What none of those holds stands on its own.
-        weight, below = [None] * len(levels), None
-        for d in range(len(levels) - 1, -1, -1):
-            key, a, b = levels[d]
-            own = _kt(a, b)
-            if below is None:
-                weight[d], total = np.ones(len(key)), own
-            else:
-                longer, child = levels[d + 1], below
-                shorter = np.uint64((1 << 8 * (d + 1)) - 1)
-                at = _find(key, longer[0] & shorter)
-                sums = [np.bincount(at, v, len(key)) for v in (longer[1], longer[2], child)]
-                rest = _kt(np.maximum(a - sums[0], 0), np.maximum(b - sums[1], 0))
-                total = np.logaddexp(own, sums[2] + rest) - math.log(2)
-                weight[d] = np.exp(own - math.log(2) - total)
-            below = total
-        # Back down: each node's prediction if no longer context is known.
-        ones, mixed, left = [], np.zeros(1), np.ones(1)
-        for d, (key, a, b) in enumerate(levels):
-            p = (b + .5) / (a + b + 1)
-            if d:
-                up = _find(levels[d - 1][0], key & np.uint64((1 << 8 * d) - 1))
-                mixed, left = mixed[up], left[up]
-            ones.append(mixed + left * p)
-            mixed, left = mixed + left * weight[d] * p, left * (1 - weight[d])
-        tree = cls([level[0] for level in levels], ones, [gram for gram, _ in counts], [])
-        del levels, weight, below
-        for d, gram in enumerate(tree.seen):
-            tree.logs.append(np.concatenate([
-                tree.walk(gram[i:i + _SLICE], range(d, d + 1)).astype(np.float32)
-                for i in range(0, max(len(gram), 1), _SLICE)]))
-        return tree
-
-    def walk(self, gram: np.ndarray, lengths: range) -> np.ndarray:
-        """log10 probability of bytes after their contexts, decision by decision.
-
-        Each decision takes the longest known context among ``lengths``.
-        """
-        total, byte = np.zeros(len(gram)), gram & np.uint64(255)
-        for bit in range(8):
-            node = gram - byte | np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
-            p = np.full(len(gram), 0.5)
-            open_ = np.arange(len(gram))
-            for d in reversed(lengths):
-                at = _find(self.nodes[d], node[open_] & np.uint64((1 << 8 * (d + 1)) - 1))
-                p[open_[at >= 0]] = self.ones[d][at[at >= 0]]
-                open_ = open_[at < 0]
-            one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-            total += np.log10(np.where(one, p, 1 - p))
-        return total
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        gram, owner = _grams(texts)
-        gram, back = np.unique(gram, return_inverse=True)
-        logs, open_ = np.zeros(len(gram)), np.arange(len(gram))
-        for d in range(len(self.seen) - 1, -1, -1):
-            wanted = gram[open_] & np.uint64((1 << 8 * (d + 1)) - 1)
-            at = _find(self.seen[d], wanted)
-            logs[open_[at >= 0]] = self.logs[d][at[at >= 0]]
-            open_, wanted = open_[at < 0], wanted[at < 0]
-            # A known context that never had this byte still decides its first bits.
-            first = np.searchsorted(self.seen[d], wanted & ~np.uint64(255))
-            known = np.append(self.seen[d], np.uint64(0))[first] >> np.uint64(8) == wanted >> np.uint64(8)
-            known &= first < len(self.seen[d])
-            new = open_[known]
-            logs[new] = self.walk(gram[new], range(d + 1))
-            open_ = open_[~known]
-        logs[open_] = 8 * math.log10(0.5)  # nothing was learned
-        return np.bincount(owner, logs[back], len(texts))
+def _log_gamma(x: Column) -> Column:
+    """Log of the gamma function from 0.5 up, by Stirling's series from 7.5 up."""
+    product = x
+    for i in range(1, 7):
+        product = product * (x + i)
+    y = x + 7
+    series = 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - 1 / (1680 * y ** 7)
+    return (y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2 + series - F.log(product)
+
+
+def _own() -> Column:
+    """Log of the Krichevsky-Trofimov probability of a node's zeros and ones."""
+    zeros, ones = F.col("zeros"), F.col("ones")
+    return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
+            - math.log(math.pi))
+
+
+def _weighed(level: DataFrame, longest: bool) -> DataFrame:
+    """Add ``own`` and ``total``: log of the mean of that and of the longer contexts' probability."""
+    level = level.withColumn("own", _own())
+    if longest:
+        return level.withColumn("total", F.col("own"))
+    apart = F.abs(F.col("own") - F.col("longer"))
+    return level.withColumn("total", F.greatest("own", "longer") + F.log1p(F.exp(-apart)) - math.log(2))
+
+
+def byte_scores(grams: DataFrame) -> DataFrame:
+    """``grams`` with ``log`` in place of ``n``: the log10 probability of each byte after its context.
+
+    ``grams`` holds each byte with its ``DEPTH`` earlier bytes once (``key``)
+    and how often it was seen in training (``n``, which may be 0).  A node is a
+    context with the bits of the next byte decided so far.  All nodes stay in
+    distributed tables, one for each context length.  A decision never seen
+    after a context is taken as after the longest context that has it.
+    """
+    bits = F.explode(F.array(*[F.struct(
+        F.expr(f"key & ~255L | {1 << bit}L | (key & 255L) >> {8 - bit}").alias("node"),
+        F.expr(f"key >> {7 - bit} & 1L").alias("one")) for bit in range(8)]))
+    decisions = grams.select("*", bits.alias("_d")).select(*grams.columns, "_d.node", "_d.one")
+    level = (decisions.groupBy("node")
+             .agg(F.sum(F.col("n") * (1 - F.col("one"))).cast("double").alias("zeros"),
+                  F.sum(F.col("n") * F.col("one")).cast("double").alias("ones")))
+    levels = [freeze(level)]
+    # From the longest contexts up: weigh a context's own estimate against those of its longer ones.
+    for length in range(DEPTH - 1, -1, -1):
+        shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * length + 8) - 1))
+        level = (_weighed(levels[0], length == DEPTH - 1).groupBy(shorter.alias("node"))
+                 .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
+                      F.sum("total").alias("longer")))
+        levels.insert(0, freeze(level))
+    # Back down: ``p`` is the prediction if no longer context is known, ``mixed``
+    # what this and shorter contexts add to longer ones, ``left`` the weight of those.
+    above = None
+    for length, level in enumerate(levels):
+        seen = F.col("zeros") + F.col("ones")
+        # Computed before the join, which then moves fewer columns.
+        level = _weighed(level, length == DEPTH).select(
+            "node", F.when(seen > 0, (F.col("ones") + 0.5) / (seen + 1)).alias("here"),
+            F.exp(F.col("own") - math.log(2) - F.col("total")).alias("weight"))
+        if above is None:
+            level = level.select("*", F.lit(0.5).alias("p"), F.lit(0.0).alias("mixed"),
+                                 F.lit(1.0).alias("left"))
+        else:
+            shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * length) - 1))
+            level = level.join(above, shorter == F.col("above")).drop("above")
+        above = level.select(
+            F.col("node").alias("above"),
+            F.coalesce(F.col("mixed") + F.col("left") * F.col("here"), "p").alias("p"),
+            (F.col("mixed") + F.col("left") * F.col("weight") * F.col("here")).alias("mixed"),
+            (F.col("left") * (1 - F.col("weight"))).alias("left"))
+    kept = [c for c in grams.columns if c != "n"]
+    return (decisions.select(*kept, "node", "one")
+            .join(above.select("above", "p"), F.col("node") == F.col("above"))
+            .groupBy(*kept).agg(F.sum(F.log10(
+                F.when(F.col("one") == 1, F.col("p")).otherwise(1 - F.col("p")))).alias("log")))
 
 
 def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFrame:
@@ -232,37 +195,27 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
                        (fold("doc_id", folds) == held_out).alias("held_out"),
                        text_bytes("text").alias("text"))
-    train = rows.filter(~F.col("held_out"))
-    counts = freeze(count_corpus(train))
-    ends = train.count()
+    counts = freeze(count_corpus(rows))
+    ends = rows.filter(~F.col("held_out")).count()
     words, tokens, size = counts.agg(
         F.count(F.when(F.col("kind") == _WORD, 1)), F.sum(F.when(F.col("kind") == _WORD, F.col("n"))),
-        F.sum(F.when(F.col("kind") == _GRAM, F.col("n")))).first()
+        F.sum(F.when(F.col("kind") != _WORD, F.col("n")))).first()
     tokens, size, kinds = (tokens or 0) + ends, size or 0, words + (ends > 0)
 
     # Both tables are bounded by the reciprocal of their share.
     often = counts.filter((F.col("kind") == _WORD) & (F.col("n") >= tokens * COMMON_WORD)).toPandas()
     common = dict(zip(often["key"], np.log10(often["n"] + 0.1)))
-    lengths = F.explode(F.array(*[F.struct(F.lit(d).alias("length"), F.lit((1 << 8 * d + 8) - 1)
-                                           .alias("mask")) for d in range(DEPTH + 1)]))
-    grams = (counts.filter(F.col("kind") == _GRAM).select("key", "n", lengths.alias("_l"))
-             .groupBy("_l.length", F.col("key").bitwiseAND(F.col("_l.mask")).alias("key"))
-             .agg(F.sum("n").alias("n"))
-             # By the context's own count, so that a context keeps every byte seen after it.
-             .withColumn("_seen", F.sum("n").over(
-                 Window.partitionBy("length", F.shiftrightunsigned("key", 8))))
-             .filter(F.col("_seen") >= size * COMMON_CONTEXT).drop("_seen"))
-    grams = freeze(grams)
-
-    def of_length(d: int) -> tuple[np.ndarray, np.ndarray]:
-        found = grams.filter(F.col("length") == d).select("key", "n").toPandas().sort_values("key")
-        return found["key"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)
-
-    tree = ContextTree.build([of_length(d) for d in range(DEPTH + 1)])
-    model = docs.sparkSession.sparkContext.broadcast((common, tree))
+    grams = (counts.filter(F.col("kind") != _WORD).groupBy("key")
+             .agg(F.sum(F.when(F.col("kind") == _GRAM, F.col("n")).otherwise(0)).alias("n"),
+                  (F.sum("n") >= size * COMMON_BYTE).alias("common")))
+    scores = freeze(byte_scores(grams))
+    sent = (scores.filter("common").select("key", "log").toPandas()
+            .sort_values("key"))
+    model = docs.sparkSession.sparkContext.broadcast(
+        (common, sent["key"].to_numpy(np.uint64), sent["log"].to_numpy(np.float64)))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, tree = model.value
+        common, keys, logs = model.value
         known: dict[bytes, tuple[float | None, int]] = {}
 
         def look_up(word):
@@ -281,21 +234,35 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
                 out["common_score"] = [sum(log for log, _ in f if log is not None) for f in found]
                 out["n_rare"] = [len(r) for r in rare]
                 out["rare"] = rare
-                out["score"] = tree.score([b" ".join(w) for w in part])
+                gram, owner = _grams([b" ".join(w) for w in part])
+                gram, back = np.unique(gram, return_inverse=True)
+                at = np.searchsorted(keys, gram)
+                sent = np.append(keys, ~np.uint64(0))[at] == gram
+                log = np.where(sent, np.append(logs, 0.0)[at], 0.0)
+                out["common_bytes"] = np.bincount(owner, log[back], len(part))
+                left = np.flatnonzero(~sent[back])
+                cuts = np.cumsum(np.bincount(owner[left], minlength=len(part)))[:-1]
+                out["rare_bytes"] = np.split(gram[back[left]].astype(np.int64), cuts)
                 yield out
 
     scored = freeze(rows.mapInPandas(
         run, "doc_id long, text_key long, held_out boolean, n_words long, common_score double, "
-             "n_rare long, rare array<long>, score double")
+             "n_rare long, rare array<long>, common_bytes double, rare_bytes array<long>")
         .withColumn("_row", F.monotonically_increasing_id()))
     # A word's training count is the number of its training rows here, as all
     # its occurrences are: common words, which would make large groups, are not.
     same_word = Window.partitionBy("_word")
     rare = (scored.select("_row", F.explode("rare").alias("_word"), "held_out")
             .withColumn("_n", F.count(F.when(~F.col("held_out"), 1)).over(same_word))
-            .groupBy(F.col("_row").alias("_r"))
-            .agg(F.sum(F.log10(F.col("_n") + 0.1)).alias("_rare_score"),
-                 F.count(F.when(F.col("_n") > 0, 1)).alias("_rare_known")))
+            .select("_row", F.log10(F.col("_n") + 0.1).alias("_word_log"),
+                    F.when(F.col("_n") > 0, 1).alias("_known"), F.lit(None).cast("double").alias("log")))
+    rare_bytes = (scored.select("_row", F.explode("rare_bytes").alias("_gram"))
+                  .join(scores, F.col("_gram") == F.col("key"))
+                  .select("_row", F.lit(None).cast("double").alias("_word_log"),
+                          F.lit(None).cast("int").alias("_known"), "log"))
+    rare = (rare.unionAll(rare_bytes).groupBy(F.col("_row").alias("_r"))
+            .agg(F.sum("_word_log").alias("_rare_score"), F.count("_known").alias("_rare_known"),
+                 F.sum("log").alias("_rare_bytes")))
     all_tokens = F.col("n_words") + 1
     level = math.log10(tokens + 0.1 * (kinds + 1))
     return (scored.join(rare, F.col("_row") == F.col("_r"), "left").select(
@@ -304,4 +271,5 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
          + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("_rare_score", F.lit(0.0))
-         + math.log10(ends + 0.1) - all_tokens * level).alias("base_score"), "score"))
+         + math.log10(ends + 0.1) - all_tokens * level).alias("base_score"),
+        (F.col("common_bytes") + F.coalesce("_rare_bytes", F.lit(0.0))).alias("score")))

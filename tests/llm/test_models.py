@@ -122,18 +122,36 @@ def test_language_model(corpus, monkeypatch, share):
     assert np.mean(better) > 0.8
 
 
-def test_byte_probabilities_sum_to_one():
+def test_byte_probabilities_sum_to_one(spark):
     text = b"the cat sat on the mat and the rat sat too " * 30
-    gram, _ = language_model._grams([text])
-    key, n = np.unique(gram, return_counts=True)
-    counts = []
-    for d in range(language_model.DEPTH + 1):
-        short, at = np.unique(key & np.uint64((1 << 8 * d + 8) - 1), return_inverse=True)
-        counts.append((short, np.bincount(at, n).astype(np.int64)))
-    tree = language_model.ContextTree.build(counts)
-    for context in (b"the c", b"zzzzz", b"n the"):
-        every = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert (10 ** tree.walk(every, range(language_model.DEPTH + 1))).sum() == pytest.approx(1)
+    key, n = np.unique(language_model._grams([text])[0], return_counts=True)
+    count = dict(zip(key.tolist(), n.tolist()))
+    contexts = (b"the c", b"zzzzz", b"n the")
+    every = {c: [int.from_bytes(c + bytes([b]), "big") for b in range(256)] for c in contexts}
+    rows = {k: 0 for keys in every.values() for k in keys} | count
+    found = language_model.byte_scores(spark.createDataFrame(list(rows.items()), "key long, n long"))
+    log = {r["key"]: r["log"] for r in found.collect()}
+    assert len(log) == len(rows)
+    for keys in every.values():
+        assert sum(10 ** log[k] for k in keys) == pytest.approx(1)
+
+
+def test_contexts_seen_once_are_learned(spark):
+    # Made-up passages beside a long text: the first is in one training text, the second in none.
+    texts = {8001: "kalo miru tano " * 200_000, 8000: "qzjvw~kqxjz", 8007: "qzjvw~kqxjz",
+             8025: "qxvzj~jkzwq"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in score_texts(docs).collect()}
+    assert [found[i]["held_out"] for i in texts] == [False, False, True, True]
+    assert found[8007]["score"] > found[8025]["score"] + 10
+
+
+@pytest.mark.parametrize("share", [0.001, 2.0])  # with the second, every byte is joined
+def test_scores_do_not_depend_on_what_is_sent(corpus, monkeypatch, share):
+    docs = corpus[0].filter("doc_id < 200 OR doc_id IN (1000, 1001, 1003, 1005)")
+    want = {r["doc_id"]: r["score"] for r in score_texts(docs).collect()}
+    monkeypatch.setattr(language_model, "COMMON_BYTE", share)
+    assert {r["doc_id"]: r["score"] for r in score_texts(docs).collect()} == pytest.approx(want)
 
 
 def test_top_inner_products(spark):
