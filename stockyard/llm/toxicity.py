@@ -1,9 +1,10 @@
 """Toxicity with a subsequence string kernel and a support vector machine.
 
-Two words are alike if they share subsequences of three characters, where one
-other character may sit in between at a lower weight; insults written with an
-inserted character, with dots or letter by letter therefore stay close to the
-plain ones, and so do inflected forms.  The support vector machine works on
+Two words are alike if they share subsequences of three characters, where up to
+two other characters may sit in between, each at a lower weight; insults written
+with inserted characters, with dots or letter by letter therefore stay close to
+the plain ones, and so do inflected forms.  Training adds copies of the insults
+with inserted characters.  The support vector machine works on
 similarities to landmark words (Nyström's method).  As those are sums over
 subsequences, the trained machine folds into one table of subsequence weights,
 and a document is as toxic as its worst word.
@@ -23,8 +24,12 @@ from stockyard.llm.common import labelled_texts, text_bytes
 
 SLOTS = 1 << 20
 GAP_WEIGHT = 0.8
+LONGEST_GAP = 2
 # Places of a subsequence's three characters, and the weight of that spacing.
-SPACINGS = [((0, 1, 2), 1.0), ((0, 2, 3), GAP_WEIGHT), ((0, 1, 3), GAP_WEIGHT)]
+SPACINGS = [((0, middle, last), GAP_WEIGHT ** (last - 2))
+            for last in range(2, LONGEST_GAP + 3) for middle in range(1, last)]
+# Copies with inserted characters for each insult in training.
+COPIES = 8
 # ASCII characters that are neither letters nor digits nor white space are left out.
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _SPACES = bytes.maketrans(bytes(range(33)), b" " * 33)
@@ -121,13 +126,23 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-2)
     return w
 
 
+def insert_letters(word: bytes, rng: np.random.Generator, most: int = 2) -> bytes:
+    """``word`` with one letter inserted between its characters, in longer words up to ``most``."""
+    for _ in range(rng.integers(1, most + 1) if len(word) > 5 else 1):
+        places = [i for i in range(1, len(word)) if word[i] & 0xC0 != 0x80]
+        if places:
+            at = rng.choice(places)
+            word = word[:at] + bytes([rng.integers(97, 123)]) + word[at:]
+    return word
+
+
 def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int = 4,
         seed: int = 3) -> ToxicityModel:
     """Train on labelled texts when only some words of a toxic text are toxic.
 
     Each round takes the worst-scoring words of every toxic text as examples of
-    toxicity and words of other texts, the worst-scoring included, as
-    counterexamples.  The first round scores words by how much more often
+    toxicity, also with letters inserted, and words of other texts, the
+    worst-scoring included, as counterexamples.  The first round scores words by how much more often
     their subsequences occur in toxic texts.
     """
     rng = np.random.default_rng(seed)
@@ -189,7 +204,10 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int
         dense /= np.sqrt(size)
         value, vector = np.linalg.eigh(dense.T @ dense)
         whiten = vector / np.sqrt(np.maximum(value, 1e-3)) @ vector.T
-        examples = [vocabulary[i] for i in np.r_[worst, other]]
+        # A word of a single toxic text may be harmless; its altered copies would blur the border.
+        sure = seen_toxic[worst] > 1
+        copies = [insert_letters(vocabulary[i], rng) for i in np.repeat(worst[sure], COPIES)]
+        examples = [vocabulary[i] for i in worst] + copies + [vocabulary[i] for i in other]
         likeness = np.zeros((len(examples), len(marks)))
         own = np.full(len(examples), 1e-9)
         for word, slot, weight in subsequences(buffer_of(examples)):
@@ -199,22 +217,30 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 256, rounds: int
                 np.add.at(likeness, word[at], dense[small[slot[at]]] * weight)
             own += np.bincount(word, minlength=len(examples)) * weight ** 2
         likeness = likeness / np.sqrt(own)[:, None] @ whiten
-        y = np.r_[np.ones(len(worst)), -np.ones(len(other))]
+        y = np.r_[np.ones(len(worst) + len(copies)), -np.ones(len(other))]
         often = np.sqrt(count) * len(other) / np.sqrt(count).sum() / 4
-        weights = np.r_[often, np.ones(len(other))]
+        weights = np.r_[often, np.repeat(often[sure], COPIES) / COPIES, np.ones(len(other))]
         w = _svm(likeness, y, weights)
         table = np.zeros((SLOTS, 1), np.float32)
         table[used, 0] = dense[1:] @ (whiten @ w[:-1])
         scores = score_all(table)
 
-    worst = np.array([scores[b].max() if len(b) else -1.0 for b in bags])
+    # Scoring finds an empty word, which counts 0, in every text.
+    worst = np.array([scores[b].max(initial=0.0) for b in bags])
+    insults = [b[np.argmax(scores[b])] for b, t in zip(bags, toxic) if t and len(b)]
+    copies = [insert_letters(vocabulary[i], rng, 1) for i in insults
+              if seen_toxic[i] > 1 and seen_clean[i] * 20 <= seen_toxic[i]]
+    if copies:
+        worst = np.r_[worst, word_scores(buffer_of(copies), table)[1:-1, 0]]
+        toxic = np.r_[toxic, np.ones(len(copies), bool)]
     # Cut where toxic and other texts are told apart best, nearer to the others in the gap there.
+    # Other texts count more: new ones hold words that training has not seen as harmless.
     order = np.argsort(worst)
-    errors = np.r_[0, np.cumsum(toxic[order] / toxic.sum() - ~toxic[order] / (~toxic).sum())]
+    errors = np.r_[0, np.cumsum(toxic[order] / toxic.sum() - 4 * ~toxic[order] / (~toxic).sum())]
     best = np.flatnonzero(errors == errors.min())
     edges = np.r_[worst[order][:1], worst[order], worst[order][-1:]]
     cut = 0.6 * edges[best[0]] + 0.4 * edges[best[-1] + 1]
-    return ToxicityModel(table, 8.0, float(cut) + np.log(0.3 / 0.7) / -8.0)
+    return ToxicityModel(table, 8.0, max(float(cut), 0.1) + np.log(0.3 / 0.7) / -8.0)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,

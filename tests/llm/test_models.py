@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockyard.llm import language_model
+from stockyard.llm import language_model, toxicity
 from stockyard.llm.language_model import score_texts
 from stockyard.llm.languages import identify_languages
 from stockyard.llm.quality import score_quality
@@ -92,6 +92,22 @@ def test_spaced_and_dotted_insults_are_toxic(spark, corpus):
     assert [r["doc_id"] for r in left.filter("doc_id >= 7000").collect()] == [7002]
 
 
+@pytest.mark.parametrize("alike", [[], "gn rf bl mt sk uz".split()])
+def test_insults_with_an_inserted_letter_are_toxic(alike):
+    # Made-up insults among made-up words, some of which share letters with them.
+    pick, syllables, insults = random.Random(6), SYLLABLES["aa"] + alike, ["gnorf", "blimt", "skaduz"]
+    texts = [["".join(pick.choices(syllables, k=pick.randint(1, 3))) for _ in range(60)]
+             for _ in range(800)]
+    for words in texts[:600:7]:
+        words[pick.randrange(60)] = pick.choice(insults)
+    texts = [" ".join(words).encode() for words in texts]
+    model = toxicity.fit(texts[:600], np.arange(600) % 7 == 0)
+    assert (model.score(texts[600:]) >= 0.3).mean() <= 0.02
+    for word in insults:
+        altered = [f"{word[:at]}{c}{word[at:]}".encode() for at in range(1, len(word)) for c in "bjqwxz"]
+        assert (model.score(altered) >= 0.3).mean() >= 0.9
+
+
 def test_models_without_labels_or_rows(spark, corpus):
     docs, labels = corpus
     for d, known in ((docs, labels.limit(0)), (docs.limit(0), labels)):
