@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.operators.ordering import freeze
+from stockyard.session import checkpoint_dir
 
 # Characters that separate words: space and the ASCII controls tab to carriage
 # return.  ``bytes.split()`` in Python separates on exactly the same set.
@@ -100,3 +106,48 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, h
     # The sample is bounded by ``most``, whatever the size of the corpus.
     return docs.select("doc_id", text_bytes("text").alias("text")).join(
         F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as Parquet in the shared checkpoint folder and read them back.
+
+    Like a checkpoint, but compressed, and later steps read only the columns they use.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class PerWorker:
+    """Something that each Python worker builds on first use and then keeps.
+
+    Inside a broadcast variable it outlives the task that built it, so that the
+    next task of the same worker finds a tokenizer loaded and its memory full.
+    """
+
+    def __init__(self, build: Callable, *args):
+        self.build, self.args, self.built = build, args, None
+
+    def get(self):
+        if self.built is None:
+            self.built = self.build(*self.args)
+        return self.built
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of each key in turn, from batches sorted by ``keys`` that may cut a key in two."""
+    held = []
+    for b in batches:
+        if not len(b):
+            continue
+        k = b[keys].to_numpy()
+        starts = np.flatnonzero((k[1:] != k[:-1]).any(axis=1)) + 1
+        if held and (held[-1][keys].to_numpy()[-1] != k[0]).any():
+            yield pd.concat(held, ignore_index=True)
+            held = []
+        for lo, hi in zip([0, *starts], starts):
+            yield pd.concat([*held, b.iloc[lo:hi]], ignore_index=True)
+            held = []
+        held.append(b.iloc[starts[-1] if len(starts) else 0:])
+    if held:
+        yield pd.concat(held, ignore_index=True)

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard.llm.conversation_trie import graft_openings, ordered_turns, prefix_trie
 from stockyard.llm.exact_dedup import mark_copies
+from stockyard.llm.jaccard_join import link_similar
 from stockyard.llm.language_model import score_texts
 from stockyard.llm.languages import identify_languages
 from stockyard.llm.mixing import mix_plan
@@ -16,6 +18,7 @@ from stockyard.llm.common import fold
 from stockyard.llm.quality import score_quality
 from stockyard.llm.sharding import assign_shards
 from stockyard.llm.simhash import mark_near_copies
+from stockyard.llm.token_alignment import align_tokens
 from stockyard.llm.toxicity import score_toxicity
 from stockyard.llm.vector_search import top_inner_products
 
@@ -95,3 +98,25 @@ def grade_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return score_toxicity(docs, labels, folds=4, held_out=2).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common its links are."""
+    return align_tokens(_read(spark, root, "documents"), tokenizer_path(),
+                        tokenizer_path("piece_bpe_32k.model"))
+
+
+def fold_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """The prefix trie of all conversations, each given the opening of its hundred's first.
+
+    How many turns it takes over, from none to five, depends on a hash of its id.
+    """
+    turns = graft_openings(ordered_turns(_read(spark, root, "conversations")),
+                           opening_of=F.col("conv_id") - F.col("conv_id") % 100,
+                           turns_taken=F.crc32(F.col("conv_id").cast("string")) % 6)
+    return prefix_trie(turns)
+
+
+def link_similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of texts that share nine tenths of their word shingles."""
+    return link_similar(_read(spark, root, "documents"), shingle=3, percent=90)
