@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import running_total, text_key
+from stockyard.llm.common import PerWorker, running_total, text_key
 from stockyard.operators.ordering import freeze
 
 END_OF_DOCUMENT = 2
@@ -84,9 +84,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 1024,
     """
     schema = "doc_id long, text_key long, piece int, start long, length long, ids_crc32 long"
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    kept = docs.sparkSession.sparkContext.broadcast(PerWorker(WordTokenizer, tokenizer))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = kept.value.get()
         for b in batches:
             for at in range(0, len(b), 500):
                 yield pieces(encoder, b.iloc[at:at + 500])

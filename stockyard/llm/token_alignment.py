@@ -12,9 +12,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import accumulate, product
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from stockyard.llm.common import PerWorker, stored
 from stockyard.operators.ordering import freeze
 
 # What a worker remembers, and how many id pairs of texts are looked up together.
-_REMEMBERED = 200_000
+_REMEMBERED = 600_000
 _REMEMBERED_CHARS = 64
 CHUNK_PAIRS = 2_000_000
 # Neither vocabulary joins a letter to a following single space or line end, so
@@ -55,7 +56,7 @@ def align(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int, int, int
     """
     groups, i, j = [], 0, 0
     while i < len(ends_a):
-        run = in_step(ends_a, ends_b, i, j)
+        run = in_step(ends_a, ends_b, i, j) if ends_a[i] == ends_b[j] else 0
         groups += [(i + k, i + k + 1, j + k, j + k + 1) for k in range(run)]
         i, j = i + run, j + run
         if i == len(ends_a):
@@ -78,17 +79,10 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Aligned(NamedTuple):
-    """The aligned tokens of a part of a text."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    n_links: int
-    groups: str
-    # Distinct linked ids (a * 2^32 + b) and how often each is linked, as 64-bit numbers.
-    pairs: bytes
-    times: bytes
+# What is known of a part: its numbers of A tokens, B tokens, groups and links, the groups
+# as text, and its distinct linked ids (a * 2^32 + b) and how often each is linked, as
+# 64-bit numbers.  The garbage collector skips plain tuples of these, and there are many.
+Aligned = tuple[int, int, int, int, str, bytes, bytes]
 
 
 class PartAligner:
@@ -117,26 +111,26 @@ class PartAligner:
         return piece.replace("▁", " ").encode()
 
     def _align(self, part: str, a: list[int], b: list[int]) -> Aligned | None:
-        tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        whole = part.encode()
-        if b"".join(tokens_a) != whole or b"".join(tokens_b) != whole:
+        tokens_a = list(map(self.bytes_a.__getitem__, a))
+        tokens_b = list(map(self.bytes_b.__getitem__, b))
+        if not b"".join(tokens_a) == b"".join(tokens_b) == part.encode():
             return None
-        groups = align(np.cumsum([len(t) for t in tokens_a]).tolist(),
-                       np.cumsum([len(t) for t in tokens_b]).tolist())
-        links = Counter()
+        groups = align(list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b))))
+        said, links = [], {}
         for a0, a1, b0, b1 in groups:
-            if a1 - a0 == b1 - b0 == 1:
-                links[a[a0] << 32 | b[b0]] += 1
+            in_a, in_b = a[a0:a1], b[b0:b1]
+            said.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
+            if len(in_a) * len(in_b) < 100:
+                for x, y in product(in_a, in_b):
+                    links[x << 32 | y] = links.get(x << 32 | y, 0) + 1
                 continue
-            in_b = Counter(b[b0:b1])
-            for x, n in Counter(a[a0:a1]).items():
-                for y, m in in_b.items():
-                    links[x << 32 | y] += n * m
-        text = ";".join(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}"
-                        for a0, a1, b0, b1 in groups)
-        return Aligned(len(a), len(b), len(groups), sum(links.values()), text,
-                       np.array(list(links), np.int64).tobytes(),
-                       np.array(list(links.values()), np.int64).tobytes())
+            # In long groups, such as endless repeats, few ids are distinct.
+            times_b = Counter(in_b).items()
+            for x, n in Counter(in_a).items():
+                for y, m in times_b:
+                    links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
+        return (len(a), len(b), len(groups), sum(links.values()), ";".join(said),
+                array("q", links).tobytes(), array("q", links.values()).tobytes())
 
     def _tokenize(self, parts: list[str]) -> Iterator[Aligned | None]:
         in_a = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
