@@ -71,6 +71,52 @@ def admit_batches(batches):
             "stock_before": before, "stock_after": after})
 
 
+def walk_stock(batches):
+    """Follow each product's stock through a log sorted by (product, arrival).
+
+    A row with an ``ask`` is a shipment: it is accepted, and only then lowers
+    the stock, if the stock covers it.  Other rows change the stock by
+    ``change``.  Stock never falls below zero.  It is carried across batches,
+    so memory stays at one batch however many rows a product has.
+    """
+    product, stock = None, 0
+    for pdf in batches:
+        accepted, before, after = [], [], []
+        asks = pdf["ask"].fillna(-1).astype("int64").tolist()
+        for p, ask, change, opening in zip(pdf["product_id"].tolist(), asks, pdf["change"].tolist(),
+                                           pdf["opening"].tolist()):
+            if p != product:
+                product, stock = p, opening
+            before.append(stock)
+            accepted.append(ask <= stock)
+            if ask < 0:
+                stock = max(0, stock + change)
+            elif ask <= stock:
+                stock -= ask
+            after.append(stock)
+        yield pd.DataFrame({"request_id": pdf["request_id"], "product_id": pdf["product_id"],
+                            "covered": accepted, "stock_before": before, "stock_after": after})
+
+
+def skip_taken(rows):
+    """Number one day's documents in arrival order, skipping numbers that clients gave before.
+
+    ``rows`` has ts, request_id, doc_number, generated and stem (the number up to its count).
+    """
+    rows = rows.sort_values(["ts", "request_id"], kind="stable")
+    counts = [int(n[len(s):]) for n, s, g in zip(rows["doc_number"], rows["stem"], rows["generated"]) if g]
+    count, taken, out = min(counts, default=1) - 1, set(), []
+    for number, stem, generated in zip(rows["doc_number"], rows["stem"], rows["generated"]):
+        if generated:
+            count += 1
+            while f"{stem}{count:04d}" in taken:
+                count += 1
+            number = f"{stem}{count:04d}"
+        taken.add(number)
+        out.append(number)
+    return rows.assign(doc_number=out)
+
+
 def admit_with_state(key, frames, state):
     """Stateful admission for one product within a micro-batch.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockyard.functions.batches import admit_batches
+from stockyard.functions.batches import admit_batches, skip_taken
 from stockyard.functions.columns import blank_to_null, is_missing, normalize_date
 from stockyard.operators.cleaning import (REQUIRED, exact_name_products, request_quantity,
                                           resolve_products, stored_notes)
@@ -83,6 +83,23 @@ def assign_doc_numbers(rows: DataFrame, prefix: str, existing_numbers: DataFrame
     return numbered, new_counters
 
 
+def number_receipts(receipts: DataFrame, inbound: DataFrame) -> DataFrame:
+    """(request_id, ts, doc_number, generated): the given number of each receipt, or the
+    day's next one that is neither stored nor given to an earlier receipt."""
+    existing = inbound.select(F.col("inbound_number").alias("number"))
+    numbered, _ = assign_doc_numbers(receipts.select("request_id", "ts", "inbound_number"), "IN",
+                                     existing, "inbound_number")
+    numbered = numbered.select("request_id", "ts", "doc_number", "generated").withColumn(
+        "stem", F.regexp_extract("doc_number", r"^(IN\d{8}-)\d+$", 1))
+    days = numbered.filter(~F.col("generated") & (F.col("stem") != "")).select("stem").distinct()
+    if days.isEmpty():
+        return numbered.drop("stem")
+    # Few clients give numbers that look generated; only their days are walked in order.
+    walked = numbered.join(days, "stem", "left_semi")
+    return numbered.join(days, "stem", "left_anti").unionByName(
+        walked.groupBy("stem").applyInPandas(skip_taken, numbered.schema)).drop("stem")
+
+
 def unknown_names(receipts: DataFrame, products: DataFrame, products_for_ids: DataFrame | None = None
                   ) -> DataFrame:
     """New 'general' products, one per distinct receipt product name that no
@@ -197,11 +214,9 @@ def post_receipts(receipts: DataFrame, products: DataFrame, inbound: DataFrame,
         missing = is_missing(f) if missing is None else (missing | is_missing(f))
     rows = receipts.withColumn("_missing", missing).withColumn("_num", blank_to_null("inbound_number"))
     stored = inbound.select(F.col("inbound_number").alias("_num")).distinct().withColumn("_stored", F.lit(True))
-    existing = inbound.select(F.col("inbound_number").alias("number"))
-    numbered, _ = assign_doc_numbers(rows.select("request_id", "ts", "inbound_number", "_missing"),
-                                     "IN", existing, "inbound_number")
+    numbered = freeze(number_receipts(rows.filter(~F.col("_missing")), inbound))
     # Given and generated numbers alike: the first accepted request takes a number.
-    firsts = (numbered.filter(~F.col("_missing")).groupBy(F.col("doc_number").alias("_num"))
+    firsts = (numbered.groupBy(F.col("doc_number").alias("_num"))
               .agg(F.min(F.struct("ts", "request_id")).alias("_first")))
     rows = rows.join(stored, "_num", "left").join(firsts, "_num", "left")
     dup = F.col("_num").isNotNull() & (
@@ -210,8 +225,8 @@ def post_receipts(receipts: DataFrame, products: DataFrame, inbound: DataFrame,
     reason = F.when(F.col("_missing"), "missing_field").when(dup, "duplicate_number")
     rows = rows.withColumn("reject_reason", reason)
 
-    valid = rows.filter(~F.col("_missing"))
-    new_products = unknown_names(valid.select("product_name", "ts", "request_id"), products)
+    taken = rows.filter(F.col("reject_reason").isNull())
+    new_products = unknown_names(taken.select("product_name", "ts", "request_id"), products)
     by_name = exact_name_products(products).withColumnRenamed("name", "product_name")
     new_ids = new_products.select(F.col("name").alias("product_name"), F.col("id").alias("_new_id"))
     numbered = numbered.select("request_id", F.col("doc_number").alias("_doc"))
@@ -237,7 +252,7 @@ def _max_id(df: DataFrame, name: str) -> DataFrame:
 
 def receipt_tables(outcome: DataFrame, receipts: DataFrame, new_products: DataFrame,
                    products: DataFrame, inventory: DataFrame, inbound: DataFrame,
-                   movements: DataFrame, as_of: Column) -> dict[str, DataFrame]:
+                   movements: DataFrame, as_of: Column, stock: bool = True) -> dict[str, DataFrame]:
     """The rows a receipt posting adds or changes, all from one outcome table.
 
     Appended: receipts (status 'completed'), new products, their zero-stock
@@ -248,6 +263,7 @@ def receipt_tables(outcome: DataFrame, receipts: DataFrame, new_products: DataFr
     The accepted receipts are ranked once in request order; receipt and
     ledger ids are the largest stored id plus that rank, and a new product's
     snapshot row id follows from its product id, so no other ranking is run.
+    Without ``stock``, the snapshot is left to the caller.
     """
     from stockyard.operators.stock import apply_stock_deltas, snapshot_version
     from stockyard.sources.tables import SCHEMAS
@@ -274,6 +290,15 @@ def receipt_tables(outcome: DataFrame, receipts: DataFrame, new_products: DataFr
         "id", "sku", "name", "category", F.lit(None).cast("string").alias("description"),
         F.lit("piece").alias("unit"), F.lit(0).alias("safety_stock"), as_of.alias("created_at"),
         as_of.alias("updated_at"))
+    tables = {
+        "posted_receipts": ranked.select("request_id", (F.col("_in") + F.col("_pos")).alias("id")),
+        "inbound_records": new_inbound,
+        "products": added_products.select(*SCHEMAS["products"].fieldNames()),
+        "inventory_movements": ledger_rows.select(*SCHEMAS["inventory_movements"].fieldNames()),
+        "rejects": outcome.filter(~F.col("accepted")).select("request_id", "reject_reason"),
+    }
+    if not stock:
+        return tables
     zero_rows = new_products.crossJoin(bases).select(
         (F.col("_inv") + F.col("id") - F.col("_prod")).alias("id"), F.col("id").alias("product_id"),
         F.lit(0).alias("current_stock"), F.lit(0).alias("reserved_stock"),
@@ -282,18 +307,12 @@ def receipt_tables(outcome: DataFrame, receipts: DataFrame, new_products: DataFr
     moves = new_inbound.select("id", "product_id", F.col("quantity").alias("qty"), "created_at")
     touched = moves.select("product_id").unionByName(zero_rows.select("product_id")).distinct()
     changed = apply_stock_deltas(snapshot, moves, as_of).join(touched, "product_id", "left_semi")
-    return {
-        "inbound_records": new_inbound,
-        "products": added_products.select(*SCHEMAS["products"].fieldNames()),
-        "inventory": snapshot_version(snapshot, changed),
-        "inventory_movements": ledger_rows.select(*SCHEMAS["inventory_movements"].fieldNames()),
-        "rejects": outcome.filter(~F.col("accepted")).select("request_id", "reject_reason"),
-    }
+    return tables | {"inventory": snapshot_version(snapshot, changed)}
 
 
 def shipment_tables(outcome: DataFrame, shipments: DataFrame, inventory: DataFrame,
                     outbound: DataFrame, movements: DataFrame, tracking: DataFrame,
-                    updates: DataFrame, as_of: Column) -> dict[str, DataFrame]:
+                    updates: DataFrame, as_of: Column, stock: bool = True) -> dict[str, DataFrame]:
     """The rows a shipment posting adds or changes, all from one outcome table.
 
     Appended: shipments (status 'completed', no order), one 'auto' ledger row
@@ -301,7 +320,8 @@ def shipment_tables(outcome: DataFrame, shipments: DataFrame, inventory: DataFra
     Changed: the snapshot rows of the products shipped.  Plus the rejects.
 
     The accepted shipments are ranked once in request order; shipment,
-    ledger, header and update ids all follow from that rank.
+    ledger, header and update ids all follow from that rank.  Without ``stock``,
+    the snapshot is left to the caller.
     """
     from stockyard.operators.stock import apply_stock_deltas, snapshot_version
     from stockyard.operators.tracking import open_tracking
@@ -327,9 +347,6 @@ def shipment_tables(outcome: DataFrame, shipments: DataFrame, inventory: DataFra
         (-F.col("quantity")).alias("qty"), F.lit("outbound").alias("source_type"),
         (F.col("_out") + F.col("_pos")).alias("source_id"), as_of.alias("created_at"),
         F.lit("auto").alias("note"), F.lit(0).cast("long").alias("change_seq"))
-    moves = new_outbound.select("id", "product_id", (-F.col("quantity")).alias("qty"), "created_at")
-    changed = apply_stock_deltas(inventory, moves, as_of).join(
-        moves.select("product_id").distinct(), "product_id", "left_semi")
     opened = open_tracking(new_outbound, tracking).select("tracking_number", "current_status",
                                             "current_location", "first_note", "second_note")
     parcels = (ranked.select("outbound_number", "_pos", "_trk", "_upd")
@@ -348,11 +365,17 @@ def shipment_tables(outcome: DataFrame, shipments: DataFrame, inventory: DataFra
         F.col("current_status").alias("status"), F.col("current_location").alias("location"),
         (as_of + F.expr("INTERVAL 1 SECOND")).alias("update_time"),
         F.col("second_note").alias("notes"))
-    return {
+    tables = {
+        "posted_shipments": ranked.select("request_id", (F.col("_out") + F.col("_pos")).alias("id")),
         "outbound_records": new_outbound,
-        "inventory": snapshot_version(inventory, changed),
         "inventory_movements": ledger_rows.select(*SCHEMAS["inventory_movements"].fieldNames()),
         "tracking": headers.select(*SCHEMAS["tracking"].fieldNames()),
         "tracking_updates": first.unionByName(second).select(*SCHEMAS["tracking_updates"].fieldNames()),
         "rejects": outcome.filter(~F.col("accepted")).select("request_id", "reject_reason"),
     }
+    if not stock:
+        return tables
+    moves = new_outbound.select("id", "product_id", (-F.col("quantity")).alias("qty"), "created_at")
+    changed = apply_stock_deltas(inventory, moves, as_of).join(
+        moves.select("product_id").distinct(), "product_id", "left_semi")
+    return tables | {"inventory": snapshot_version(inventory, changed)}

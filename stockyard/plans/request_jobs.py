@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import cleaning, posting
+from stockyard.operators import cleaning, posting, request_log, stock
+from stockyard.operators.ledger import with_ledger_ids
 from stockyard.operators.ordering import freeze
 from stockyard.plans.common import as_of_col, open_warehouse, run_folder
 from stockyard.sources import requests as req
 from stockyard.sources import versions
-from stockyard.sources.tables import Warehouse
+from stockyard.sources.tables import SCHEMAS, Warehouse
 
 
 def typed_requests(t: Warehouse) -> DataFrame:
@@ -203,3 +204,94 @@ def post_receipts(spark: SparkSession, root: str, out: str | None = None) -> Dat
                                     as_of_col())
     versions.publish(spark, out, version, {**tables, "outcome": outcome})
     return outcome if earlier is None else earlier.unionByName(outcome)
+
+
+# Tables of which a run of ``post_request_log`` publishes the whole next version, and those
+# of which it publishes the new rows.
+_WHOLE = ["products", "inbound_records", "outbound_records", "inventory"]
+_ADDED = ["inventory_movements", "tracking", "tracking_updates"]
+
+
+def post_request_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Post all logged receipts, shipments, deletions and status changes in log order.
+
+    Each request sees the effects of those before it.  The next versions of all
+    tables are published together.  A later run into the same ``out`` posts only
+    requests that no earlier run has posted, and goes on from its tables.
+    """
+    out = out or run_folder(spark, "post_request_log")
+    t = open_warehouse(spark, root)
+    log = req.one_per_request(t.api_requests.filter("method = 'POST'"))
+    runs, earlier = versions.published(spark, out), None
+    if runs:
+        def read(run: str, name: str) -> DataFrame:
+            return versions.read_version(spark, out, run, name)
+
+        def added(name: str) -> DataFrame:
+            return reduce(DataFrame.unionByName, [read(run, name) for run in runs])
+
+        log = log.join(added("posted_requests"), "request_id", "left_anti")
+        earlier = added("outcome")
+        t = t.with_tables(**{name: read(runs[-1], name) for name in _WHOLE},
+                          **{name: t.table(name).unionByName(added(name)) for name in _ADDED})
+    log = freeze(log)
+    if earlier is not None and log.isEmpty():
+        return earlier
+    requests = freeze(req.ingest_requests(log, dedupe=False))
+    done = request_log.post_log(requests, req.batch_requests(log, "batch-delete"), t.products,
+                                t.inventory, t.inbound_records, t.outbound_records, as_of_col())
+    columns = ["request_id", "accepted", "reject_reason", "stock_before", "stock_after"]
+    outcome = freeze(reduce(DataFrame.unionByName, [
+        rows.select(*columns).withColumn("kind", F.lit(kind))
+        for kind, rows in (("receipt", done.receipts), ("shipment", done.shipments))])
+        .select("request_id", "kind", *columns[1:]))
+    versions.publish(spark, out, f"run-{len(runs) + 1:06d}", {
+        **_tables_after(t, requests, req.batch_requests(log, "batch-status"), done),
+        "posted_requests": log.select("request_id"), "outcome": outcome})
+    return outcome if earlier is None else earlier.unionByName(outcome)
+
+
+def _tables_after(t: Warehouse, requests: DataFrame, statuses: DataFrame,
+                  done: request_log.PostedLog) -> dict[str, DataFrame]:
+    """The warehouse tables after a posted log, as ``post_request_log`` publishes them."""
+    now = as_of_col()
+    received = posting.receipt_tables(done.receipts, requests, done.new_products, t.products,
+                                      t.inventory, t.inbound_records, t.inventory_movements, now,
+                                      stock=False)
+    ledger = t.inventory_movements.unionByName(received["inventory_movements"])
+    shipped = posting.shipment_tables(done.shipments, requests, t.inventory, t.outbound_records,
+                                      ledger, t.tracking, t.tracking_updates, now, stock=False)
+    ledger = ledger.unionByName(shipped["inventory_movements"])
+    posted = freeze(received["posted_receipts"].unionByName(shipped["posted_shipments"]))
+    removed = freeze(done.removed.join(posted.select(F.col("request_id").alias("posted_by"),
+                                                     F.col("id").alias("_new")), "posted_by", "left")
+                     .withColumn("source_id", F.coalesce("doc_id", "_new")))
+    corrections = with_ledger_ids(removed.select(
+        "source_type", "source_id", "product_id", F.col("movement_qty").cast("int").alias("qty"),
+        now.alias("created_at"), F.lit("delete").alias("note"),
+        F.lit(1).cast("long").alias("change_seq")), ledger, [F.col("source_type"), F.col("source_id")])
+
+    def documents(name: str, kind: str, number: str, new: DataFrame, ids: DataFrame) -> DataFrame:
+        gone = removed.filter(F.col("source_type") == kind).select(F.col("source_id").alias("id"))
+        rows = t.table(name).unionByName(new.select(*t.table(name).columns))
+        since = ids.join(requests.select("request_id", "ts"), "request_id")
+        return request_log.current_status(rows.join(gone, "id", "left_anti"), number, kind, statuses,
+                                          since)
+
+    moves = done.stock_changes.select(F.col("request_id").alias("id"), "product_id", "qty",
+                                      F.col("ts").alias("created_at"))
+    changed = stock.snapshot_version(t.inventory, stock.apply_stock_deltas(t.inventory, moves, now).join(
+        moves.select("product_id").distinct(), "product_id", "left_semi"))
+    added = SCHEMAS["inventory_movements"].fieldNames()
+    return {
+        "products": t.products.unionByName(received["products"]),
+        "inbound_records": documents("inbound_records", "inbound", "inbound_number",
+                                     received["inbound_records"], received["posted_receipts"]),
+        "outbound_records": documents("outbound_records", "outbound", "outbound_number",
+                                      shipped["outbound_records"], shipped["posted_shipments"]),
+        "inventory": t.inventory.join(changed, "product_id", "left_anti").unionByName(changed),
+        "inventory_movements": received["inventory_movements"].unionByName(
+            shipped["inventory_movements"]).unionByName(corrections.select(*added)),
+        "tracking": shipped["tracking"], "tracking_updates": shipped["tracking_updates"],
+        "rejects": received["rejects"].unionByName(shipped["rejects"]),
+    }
