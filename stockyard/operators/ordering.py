@@ -159,3 +159,27 @@ def running_balance(df: DataFrame, key: str, order: list[str | Column], qty: str
     return (joined.withColumn("stock_after", after)
             .withColumn("floored_after", after - F.least(F.lit(0).cast("long"), run_min))
             .drop("_part", "_lp", "_lmin", "_start", "_prev_min"))
+
+
+def carry_forward(df: DataFrame, key: str, order: list[Column], columns: list[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Replace each of ``columns`` by its last value that is not null, per ``key`` in ``order``.
+
+    Like ``running_balance``, this works on range-partitioned chunks: each chunk
+    fills its own rows, and a small table hands it the values that the chunks
+    before it end with.  So even one very hot key is spread over many tasks.
+    """
+    ranged = freeze(df.repartitionByRange(_partitions(df, partitions), F.col(key), *order)).withColumn(
+        "_part", F.spark_partition_id())
+    so_far = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", F.row_number().over(Window.partitionBy("_part", key).orderBy(*order))
+                          .alias("_row"),
+                          *[F.last(c, ignorenulls=True).over(so_far).alias(f"_{c}") for c in columns])
+    ends = local.groupBy("_part", key).agg(*[F.max_by(f"_{c}", "_row").alias(c) for c in columns])
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select(F.col("_part").alias("_p"), F.col(key).alias("_k"), *[
+        F.last(c, ignorenulls=True).over(earlier).alias(f"_from_{c}") for c in columns])
+    joined = local.join(handed, (F.col("_part") == F.col("_p")) & F.col(key).eqNullSafe(F.col("_k")))
+    return joined.select(*[F.coalesce(f"_{c}", f"_from_{c}").alias(c) if c in columns else F.col(c)
+                           for c in df.columns])

@@ -1,40 +1,26 @@
 """Matching many search terms against many rows without a cross join.
 
 A replay of logged searches must find, for each distinct term, the rows whose
-searchable columns contain it.  When the number of distinct terms is small
-(checked with a count first) the terms travel with the plan as one array
-literal and each row tests them in generated code; no shuffle is needed.
-Beyond that bound, each term is keyed by its first (up to three) characters,
-each row emits its distinct 1-, 2- and 3-character substrings, and an
-equi-join on that key proposes candidates that are then verified.
+searchable columns contain it.  An index maps every run of one to three
+characters to the rows that have it.  Each term is looked up by the rarest run
+it contains, by an equi-join, and the rows found are then verified.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LITERAL_TERMS = 2000
 SEPARATOR = "\u0001"
 
 
-def _searchable(columns: list[str]) -> Column:
-    return F.lower(F.concat_ws(SEPARATOR, *[F.coalesce(F.col(c), F.lit("")) for c in columns]))
-
-
-def _any_contains(columns: list[str], term: Column) -> Column:
-    cond = None
-    for c in columns:
-        test = F.coalesce(F.lower(F.col(c)).contains(term), F.lit(False))
-        cond = test if cond is None else (cond | test)
-    return cond
-
-
-def _grams(text: Column, k: int) -> Column:
-    starts = F.sequence(F.lit(1), F.length(text) - k + 1)
-    return F.when(F.length(text) >= k,
-                  F.transform(starts, lambda i: text.substr(i, F.lit(k)))).otherwise(
-        F.array().cast("array<string>"))
+def _runs(text: Column, length: Column | int) -> Column:
+    """Distinct runs of ``length`` characters in ``text``."""
+    length = F.lit(length) if isinstance(length, int) else length
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length(text) - length + 1))
+    return F.array_distinct(F.transform(starts, lambda i: text.substr(i, length)))
 
 
 def match_terms(rows: DataFrame, key: str, columns: list[str], terms: DataFrame) -> DataFrame:
@@ -43,23 +29,19 @@ def match_terms(rows: DataFrame, key: str, columns: list[str], terms: DataFrame)
 
     ``terms`` has a ``term`` column; the match compares lower-cased text.
     """
-    distinct = (terms.select(F.lower(F.col("term")).alias("term"))
-                .filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct())
-    n = distinct.count()
-    if n == 0:
-        return rows.sparkSession.createDataFrame([], f"{key} {dict(rows.dtypes)[key]}, term string")
-    if n <= MAX_LITERAL_TERMS:
-        # Bounded by the count just taken.
-        values = [r.term for r in distinct.collect()]
-        text = _searchable(columns)
-        lit = F.array(*[F.lit(v) for v in values])
-        hits = rows.select(key, *columns, F.explode(
-            F.filter(lit, lambda t: text.contains(t))).alias("term"))
-    else:
-        text = _searchable(columns)
-        row_grams = rows.select(key, F.explode(F.array_distinct(F.concat(
-            _grams(text, 1), _grams(text, 2), _grams(text, 3)))).alias("_g"))
-        keyed = distinct.select("term", F.substring("term", 1, 3).alias("_g"))
-        cands = row_grams.join(keyed, "_g").select(key, "term")
-        hits = cands.join(rows.select(key, *columns), key)
-    return hits.filter(_any_contains(columns, F.col("term"))).select(key, "term")
+    wanted = (terms.select(F.lower("term").alias("term"))
+              .filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+              .select("term", F.explode(_runs(F.col("term"), F.least(F.lit(3), F.char_length("term"))))
+                      .alias("run")))
+    text = F.lower(F.concat_ws(SEPARATOR, *[F.coalesce(F.col(c), F.lit("")) for c in columns]))
+    index = rows.select(key, F.explode(F.array_distinct(F.concat(*[_runs(text, n) for n in (1, 2, 3)])))
+                        .alias("run"))
+    # Only the runs of terms matter.
+    index = index.join(wanted.select("run").distinct(), "run", "left_semi")
+    rarest = (wanted.join(index.groupBy("run").agg(F.count(F.lit(1)).alias("_rows")), "run", "left")
+              .groupBy("term").agg(F.min(F.struct(F.coalesce("_rows", F.lit(0)), "run")).alias("_r"))
+              .select("term", F.col("_r.run").alias("run")))
+    found = index.join(rarest, "run").select(key, "term").join(rows.select(key, *columns), key)
+    holds = reduce(Column.__or__, [F.coalesce(F.lower(F.col(c)).contains(F.col("term")), F.lit(False))
+                                   for c in columns])
+    return found.filter(holds).select(key, "term")

@@ -90,24 +90,20 @@ def insert_missing(target: DataFrame | None, rows: DataFrame, key: str,
 
 def upsert_by_key(target: DataFrame, rows: DataFrame, key: str, columns: list[str],
                   order: Column) -> DataFrame:
-    """Next version of ``target``: new keys are inserted; for existing keys only
-    ``columns`` are overwritten, by the last row of ``rows`` in ``order``."""
-    latest = (rows.withColumn("_ord", order).groupBy(key)
-              .agg(F.max_by(F.struct(*rows.columns), F.col("_ord")).alias("_r"))
-              .select(F.col(key).alias("_key"), "_r"))
-    joined = target.join(latest, target[key] == latest["_key"], "full_outer")
-    matched = F.col("_key").isNotNull()
-    in_target = F.col(key).isNotNull()
-    out = []
-    for c in target.columns:
-        new = F.col(f"_r.{c}")
-        if c == key:
-            out.append(F.coalesce(F.col(key), F.col("_key")).alias(c))
-        elif c in columns:
-            out.append(F.when(matched, new).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.when(in_target, F.col(c)).otherwise(new).alias(c))
-    return joined.select(*out)
+    """Next version of ``target`` after merging ``rows`` one by one in ``order``.
+
+    A row with a new key is inserted whole; a row whose key exists, also if an
+    earlier one inserted it, overwrites only ``columns``, with NULL too.
+    """
+    whole = F.struct(*[F.col(c) for c in target.columns])
+    merged = (rows.withColumn("_ord", order).groupBy(F.col(key).alias("_key"))
+              .agg(F.min_by(whole, "_ord").alias("_first"), F.max_by(whole, "_ord").alias("_last")))
+    joined = target.join(merged, target[key] == merged["_key"], "full_outer")
+    known = F.col(key).isNotNull()
+    return joined.select(*[
+        (F.when(F.col("_key").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)) if c in columns
+         else F.when(known, F.col(c)).otherwise(F.col(f"_first.{c}"))).alias(c)
+        for c in target.columns])
 
 
 # Columns that may not be NULL, per table.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import ledger, stock, tables
 from stockyard.operators.ordering import freeze
+from stockyard.operators.posting import next_ids
 from stockyard.plans.common import as_of_col, open_warehouse, run_folder
 from stockyard.sources import export, migrate, versions
 from stockyard.sources.requests import batch_requests
@@ -138,18 +139,21 @@ def integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Merge account exports by username: the first row of each username (case
-    and outer spaces ignored) is the account; later rows overwrite its email,
-    names, phone and update time."""
+    """Merge another system's account rows into the accounts by exact username.
+
+    New usernames become accounts; of known ones only email and role change.
+    The next accounts table, new accounts with fresh ids, is published.
+    """
     t = open_warehouse(spark, root)
-    acc = t.accounts.withColumn("_user", F.lower(F.trim("username")))
-    firsts = (acc.groupBy("_user").agg(F.min("id").alias("id")))
-    base = acc.join(firsts, ["_user", "id"], "left_semi")
-    later = acc.join(firsts, ["_user", "id"], "left_anti")
-    merged = tables.upsert_by_key(base, later.drop("id").withColumn("id", F.lit(None).cast("long")),
-                                  "_user", ["email", "company_name", "contact_name", "phone",
-                                            "updated_at"], F.col("updated_at"))
-    return merged.drop("_user").select(*SCHEMAS["accounts"].fieldNames())
+    rows = t.account_updates.withColumnRenamed("id", "_row").withColumns({
+        "id": F.lit(None).cast("long"), "created_at": as_of_col(), "updated_at": as_of_col()})
+    merged = freeze(tables.upsert_by_key(t.accounts, rows, "username", ["email", "role"],
+                                         F.col("_row")))
+    added = next_ids(merged.filter("id IS NULL").drop("id"), t.accounts, [F.col("username")], "id")
+    versions.publish(spark, run_folder(spark, "upsert_accounts"), "v1", {
+        "accounts": merged.filter("id IS NOT NULL").unionByName(added)})
+    return merged.select(F.col("id").alias("account_id"), "username", "email", "role",
+                         "company_name", "contact_name", "phone")
 
 
 def migrate_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -340,3 +344,14 @@ def _copy_report_sql() -> str:
 
 
 MIGRATE_TABLES_SQL = _copy_report_sql()
+
+UPSERT_ACCOUNTS_SQL = """
+WITH u AS (SELECT username, arg_min(struct_pack(c := company_name, n := contact_name, p := phone), id) AS f,
+                  arg_max(struct_pack(e := email, r := role), id) AS l
+           FROM account_updates GROUP BY username)
+SELECT a.id AS account_id, a.username, CASE WHEN u.l IS NULL THEN a.email ELSE u.l.e END AS email,
+       CASE WHEN u.l IS NULL THEN a.role ELSE u.l.r END AS role, a.company_name, a.contact_name, a.phone
+FROM accounts a LEFT JOIN u USING (username)
+UNION ALL
+SELECT NULL, username, l.e, l.r, f.c, f.n, f.p FROM u WHERE username NOT IN (SELECT username FROM accounts)
+"""

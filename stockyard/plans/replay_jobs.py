@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import classify_stock
@@ -11,7 +11,7 @@ from stockyard.operators.ordering import freeze
 from stockyard.operators.search import match_terms
 from stockyard.operators.stock import effective_stock
 from stockyard.plans.common import as_of_col, open_warehouse
-from stockyard.sources.requests import query_param
+from stockyard.sources.requests import one_per_request, query_param
 
 
 def _listing_sources(t) -> dict:
@@ -61,25 +61,40 @@ def replay_listing_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_product_suggestions(spark: SparkSession, root: str) -> DataFrame:
-    """Every logged product suggestion request (search term and in-stock flag)
-    answered with up to 100 products by name, as the shipment form lists them."""
+    """Every logged product suggestion request answered with up to 100 products.
+
+    Products match the request's search term and are ranked by how many shipments
+    of its customer used them.  Requests with equal parameters are answered once.
+    """
     t = open_warehouse(spark, root)
-    log = t.api_requests.filter((F.col("method") == "GET")
-                                & F.col("path").rlike(r"^/api/admin/products(\?|$)"))
-    flag = F.coalesce(query_param(F.col("path"), "inStock"), query_param(F.col("path"), "inStockOnly"))
-    requests = log.select(
-        F.coalesce(replay.form_decode(query_param(F.col("path"), "search")), F.lit("")).alias("search"),
-        (F.coalesce(flag, F.lit("")).isin("1", "true")).alias("in_stock_only")).distinct()
-    prods = t.products
-    eff = effective_stock(prods, t.inventory, t.inventory_movements).select(
+    log = one_per_request(t.api_requests.filter(
+        (F.col("method") == "GET") & F.col("path").rlike(r"^/api/admin/products(\?|$)")))
+
+    def term(name: str) -> Column:
+        return F.lower(F.coalesce(replay.form_decode(query_param(F.col("path"), name)), F.lit("")))
+
+    requests = freeze(log.select(
+        "request_id", term("search").alias("search"), term("customer").alias("customer"),
+        (term("inStock") == "1").alias("in_stock_only")))
+    asked = requests.select("search", "customer", "in_stock_only").distinct()
+    stock = effective_stock(t.products, t.inventory, t.inventory_movements).select(
         F.col("product_id").alias("id"), "current_stock")
-    rows = prods.select("id", "sku", "name", "category").join(eff, "id", "left")
-    pairs = match_terms(rows, "id", ["name", "sku"], requests.select(F.col("search").alias("term")))
-    pairs = pairs.unionByName(rows.select("id", F.lit("").alias("term")))
-    cands = requests.join(pairs, F.lower(requests["search"]) == pairs["term"]).drop("term")
-    cands = cands.join(rows, "id").filter(~F.col("in_stock_only") | (F.col("current_stock") > 0))
-    w = F.row_number().over(Window.partitionBy("search", "in_stock_only")
-                            .orderBy(F.col("name").asc_nulls_last(), F.col("id")))
-    ranked = cands.withColumn("position", w.cast("long")).filter(F.col("position") <= 100)
-    return ranked.select("search", "in_stock_only", "position", "id", "sku", "name", "category",
-                         "current_stock", F.lit(0).cast("long").alias("used_cnt"))
+    rows = freeze(t.products.select("id", "sku", "name", "category").join(stock, "id", "left"))
+    found = match_terms(rows, "id", ["name", "sku"], asked.select(F.col("search").alias("term")))
+    found = found.unionByName(rows.select("id", F.lit("").alias("term"))).withColumnRenamed(
+        "term", "search")
+    shipped = t.outbound_records.groupBy("customer", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+    names = shipped.select("customer").distinct()
+    used = (match_terms(names, "customer", ["customer"], asked.select(F.col("customer").alias("term")))
+            .join(shipped, "customer").groupBy(F.col("term").alias("customer"),
+                                               F.col("product_id").alias("id"))
+            .agg(F.sum("_n").alias("used_cnt")))
+    cands = (asked.join(found, "search").join(rows, "id")
+             .filter(~F.col("in_stock_only") | (F.col("current_stock") > 0))
+             .join(used, ["customer", "id"], "left").fillna(0, ["used_cnt"]))
+    keys = ["search", "customer", "in_stock_only"]
+    w = Window.partitionBy(*keys).orderBy(F.col("used_cnt").desc(), F.col("name").asc_nulls_last(), "id")
+    ranked = cands.withColumn("position", F.row_number().over(w).cast("long")).filter("position <= 100")
+    return requests.join(ranked, keys).select(
+        "request_id", "position", F.col("id").alias("product_id"), "sku", "name", "category",
+        "current_stock", "used_cnt")

@@ -35,6 +35,13 @@ def stream_admit_shipments(spark: SparkSession, root: str, out: str | None = Non
                                         out or run_folder(spark, "stream_admit_shipments"))
 
 
+def stream_stock_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Alerts whenever a product runs low, runs out or recovers, from the ledger read as a stream."""
+    t = open_warehouse(spark, root)
+    return stock.stream_stock_alerts(spark, table_glob(root, "inventory_movements"), t.products,
+                                     out or run_folder(spark, "stream_stock_alerts"))
+
+
 def stream_tracking_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Newest event per parcel from the update stream."""
     open_warehouse(spark, root)
@@ -78,3 +85,16 @@ SELECT tracking_id, id AS update_id, status, location, update_time, notes FROM (
                                ORDER BY update_time DESC NULLS LAST, id DESC) AS rn
   FROM tracking_updates) WHERE rn = 1
 """
+
+STREAM_STOCK_ALERTS_SQL = """
+WITH m AS (SELECT m.id, m.product_id, p.safety_stock AS safe, coalesce(m.qty, 0) AS q,
+                  sum(coalesce(m.qty, 0)) OVER (PARTITION BY m.product_id ORDER BY m.id) AS after
+           FROM inventory_movements m LEFT JOIN products p ON p.id = m.product_id),
+c AS (SELECT id AS movement_id, product_id, CAST(after - q AS BIGINT) AS stock_before,
+             CAST(after AS BIGINT) AS stock_after,
+             CASE WHEN after - q > safe THEN 'in-stock' WHEN after - q > 0 THEN 'low-stock'
+                  ELSE 'out-of-stock' END AS old_status,
+             CASE WHEN after > safe THEN 'in-stock' WHEN after > 0 THEN 'low-stock'
+                  ELSE 'out-of-stock' END AS new_status FROM m)
+SELECT * FROM c WHERE old_status <> new_status
+"""

@@ -61,6 +61,21 @@ def one_per_request(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["request_id"])
 
 
+def is_object(body: Column) -> Column:
+    """Whether ``body`` is one JSON object and nothing else.
+
+    A parser of plain objects ignores what follows the first one.  Read as an
+    array of texts together with a mark, a proper body leaves exactly two
+    elements, of which the second is the mark.
+    """
+    mark = F.xxhash64(body).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                         "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark)
+                      & body.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
 def _single_object(text: Column, schema: T.StructType) -> Column:
     """``text`` as one strict JSON object, or NULL.  Read as the only element of
     an array, since a parser of plain objects ignores what follows the first."""
@@ -72,7 +87,8 @@ def _single_object(text: Column, schema: T.StructType) -> Column:
 def parse_object(body: Column, schema: T.StructType) -> Column:
     """Parse a JSON object body into ``schema`` (all text fields), keeping numbers
     as written; NULL for a body that is not a JSON object."""
-    return _single_object(F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'), schema)
+    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+    return F.when(is_object(body), _single_object(quoted, schema))
 
 
 def parsed_requests(log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -146,7 +162,8 @@ def batch_requests(log: DataFrame, action: str,
     Bodies that are not JSON objects are dropped."""
     pattern = rf"^/api/admin/({'|'.join(screens)})/{action}$"
     rows = one_per_request(log.filter((F.col("method") == "POST") & F.col("path").rlike(pattern)))
-    parsed = (rows.withColumn("_j", _single_object(F.col("body"), BATCH_SCHEMA))
+    parsed = (rows.filter(is_object(F.col("body")))
+              .withColumn("_j", _single_object(F.col("body"), BATCH_SCHEMA))
               .filter("_j IS NOT NULL"))
     return parsed.select("request_id", "ts",
                          F.regexp_extract("path", pattern, 1).alias("source_type"),

@@ -60,6 +60,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("path", S), ("body", S)),
 }
 
+# Files that other systems hand over.
+SCHEMAS["account_updates"] = _schema(
+    ("id", L), ("username", S), ("email", S), ("role", S), ("company_name", S), ("contact_name", S),
+    ("phone", S))
+SCHEMAS["packing_slips"] = _schema(
+    ("slip_id", L), ("customer", S), ("product_text", S), ("quantity", I), ("written_at", TS))
+SCHEMAS["carrier_scans"] = _schema(
+    ("scan_id", L), ("tracking_number", S), ("status", S), ("location", S), ("scanned_at", TS))
+
 # The admin screens keep a log of their own, with the same columns.
 SCHEMAS["admin_requests"] = SCHEMAS["api_requests"]
 

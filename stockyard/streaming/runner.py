@@ -10,7 +10,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockyard.sources.tables import SCHEMAS
 
@@ -58,7 +60,8 @@ def write_batch(batch: DataFrame, table_path: str, batch_id: int,
     """Write one micro-batch under ``batch_id=<n>/attempt=<id>``.
 
     A batch replayed after a restart is written as a new attempt beside the
-    old one; readers keep one attempt per batch, so nothing is counted twice
+    old one.  An attempt is noted under ``_complete`` once it is written, and
+    readers keep one complete attempt per batch, so nothing is counted twice
     and nothing earlier is removed.
     """
     attempt = uuid.uuid4().hex[:12]
@@ -66,22 +69,33 @@ def write_batch(batch: DataFrame, table_path: str, batch_id: int,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
+    note = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id int, attempt string")
+    note.coalesce(1).write.parquet(f"{table_path}/_complete/{batch_id}-{attempt}")
 
 
-def batch_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """Rows of a table written by ``write_batch``, from one attempt per batch."""
-    from pyspark.sql import functions as F
+def batch_rows(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of a table written by ``write_batch``, from one complete attempt per batch.
 
+    With ``before``, only of earlier batches.  None if no batch is complete.
+    """
+    try:
+        done = spark.read.schema("batch_id int, attempt string").parquet(f"{table_path}/_complete/*")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    done = done if before is None else done.filter(F.col("batch_id") < before)
+    chosen = done.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     rows = spark.read.parquet(table_path).withColumn("attempt", F.col("attempt").cast("string"))
-    chosen = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
-def latest_per_key(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, table_path: str, keys: list[str],
+                   before: int | None = None) -> DataFrame | None:
     """The newest row per key of a table written by ``write_batch`` (update-mode sinks)."""
-    from pyspark.sql import functions as F
-
-    rows = batch_rows(spark, table_path)
+    rows = batch_rows(spark, table_path, before)
+    if rows is None:
+        return None
     cols = [c for c in rows.columns if c not in keys and c not in ("batch_id", "attempt")]
     latest = F.max_by(F.struct(*cols), F.col("batch_id"))
     return rows.groupBy(*keys).agg(latest.alias("_r")).select(*keys, "_r.*")

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockyard.functions.batches import admit_with_state
-from stockyard.functions.columns import is_missing
+from stockyard.functions.columns import classify_stock, is_missing
 from stockyard.operators.cleaning import (REQUIRED, exact_name_products, request_quantity,
                                           resolve_products)
 from stockyard.operators.ledger import balance_entries, change_movements
+from stockyard.operators.ordering import freeze, running_balance
 from stockyard.operators.posting import snapshot_opening
 from stockyard.sources.requests import ingest_requests, requests_of
-from stockyard.streaming.runner import (latest_per_key, read_stream, run_append, run_batches,
-                                        write_batch)
+from stockyard.streaming.runner import (batch_rows, latest_per_key, read_stream, run_append,
+                                        run_batches, write_batch)
 
 CHANGE_DELAY = "3 days"
 REQUEST_DELAY = "6 hours"
@@ -63,6 +64,40 @@ def stream_ledger_from_changes(spark: SparkSession, source: str, out_dir: str,
     return spark.read.parquet(table)
 
 
+def stream_stock_alerts(spark: SparkSession, source: str, products: DataFrame, out_dir: str,
+                        available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raise an alert for every ledger row that makes a product run low, run out or recover.
+
+    Files arrive in order of their rows' ids.  Each micro-batch goes on from the
+    stock that the batches before it left, and writes its alerts and the stock
+    of the products it moved under its batch id, so a batch repeated after a
+    stop repeats nothing.  A batch's running stock is computed in chunks: a
+    product with most of the rows is spread over many tasks.
+    """
+    alerts, levels = f"{out_dir}/alerts", f"{out_dir}/stock"
+    safety = products.select(F.col("id").alias("product_id"), "safety_stock")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = latest_per_key(batch.sparkSession, levels, ["product_id"], before=batch_id)
+        opening = None if known is None else known.withColumnRenamed("stock", "opening")
+        moved = running_balance(batch.select("id", "product_id", "qty"), "product_id", ["id"], "qty",
+                                opening)
+        moved = freeze(moved.withColumn("stock_before", F.col("stock_after")
+                                        - F.coalesce("qty", F.lit(0))).join(safety, "product_id", "left"))
+        changed = moved.select(
+            F.col("id").alias("movement_id"), "product_id", "stock_before", "stock_after",
+            classify_stock("stock_before", "safety_stock").alias("old_status"),
+            classify_stock("stock_after", "safety_stock").alias("new_status"))
+        write_batch(changed.filter("old_status != new_status"), alerts, batch_id)
+        write_batch(moved.groupBy("product_id").agg(F.max_by("stock_after", "id").alias("stock")),
+                    levels, batch_id)
+
+    query = run_batches(read_stream(spark, source, "inventory_movements", max_files_per_trigger), handle,
+                        f"{out_dir}/_checkpoint", "append", available_now)
+    return batch_rows(spark, alerts).drop("batch_id", "attempt") if available_now else query
+
+
 ADMISSION_SCHEMA = ("request_id long, product_id long, accepted boolean, stock_before long, "
                     "stock_after long")
 

@@ -12,7 +12,8 @@ import pandas as pd
 
 TABLES = ["accounts", "products", "inventory", "order_headers", "order_items",
           "inbound_records", "outbound_records", "tracking", "tracking_updates",
-          "inventory_movements", "doc_changes", "api_requests", "admin_requests"]
+          "inventory_movements", "doc_changes", "api_requests", "admin_requests",
+          "account_updates", "packing_slips", "carrier_scans"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

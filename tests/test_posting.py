@@ -75,33 +75,28 @@ def test_post_receipts(spark):
     taken = set(inbound.inbound_number.dropna())
     counters = _counters(inbound.inbound_number, "IN")
     next_id = int(products.id.max())
-    new_ids = {}
-    numbers = {}
+    new_ids, want = {}, {}
     for r in recs:
-        if brute.missing(r["inbound_number"]):
-            day = pd.Timestamp(r["ts"]).strftime("%Y%m%d")
-            counters[day] = counters.get(day, 0) + 1
-            numbers[r["request_id"]] = f"IN{day}-{counters[day]:04d}"
-        else:
-            numbers[r["request_id"]] = r["inbound_number"]
-    want = {}
-    for r in recs:
-        missing = any(brute.missing(r[f]) for f in brute.REQUIRED["receipt"])
-        if not missing and r["product_name"] not in by_name and r["product_name"] not in new_ids:
-            next_id += 1
-            new_ids[r["product_name"]] = next_id
-        if missing:
+        if any(brute.missing(r[f]) for f in brute.REQUIRED["receipt"]):
             want[r["request_id"]] = (False, "missing_field")
             continue
-        given = None if brute.missing(r["inbound_number"]) else r["inbound_number"]
-        if given is not None and given in taken:
+        number = r["inbound_number"]
+        if brute.missing(number):
+            day = pd.Timestamp(r["ts"]).strftime("%Y%m%d")
+            while brute.missing(number) or number in taken:
+                counters[day] = counters.get(day, 0) + 1
+                number = f"IN{day}-{counters[day]:04d}"
+        elif number in taken:
             want[r["request_id"]] = (False, "duplicate_number")
             continue
-        taken.add(numbers[r["request_id"]])
+        taken.add(number)
+        if r["product_name"] not in by_name and r["product_name"] not in new_ids:
+            next_id += 1
+            new_ids[r["product_name"]] = next_id
         pid = by_name.get(r["product_name"], new_ids.get(r["product_name"]))
         ts, _ = brute.clean_date(r["event_date"])
         want[r["request_id"]] = (True, None, pid, r["product_name"] not in by_name,
-                                 brute.quantity(r), ts, brute.notes(r), numbers[r["request_id"]])
+                                 brute.quantity(r), ts, brute.notes(r), number)
     for x in rj.post_receipts(spark, root).collect():
         w = want[x.request_id]
         if not w[0]:

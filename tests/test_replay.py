@@ -1,13 +1,14 @@
 """Replayed listing pages and suggestions against plain-Python listings."""
 
-import json
+import random
 import re
 import urllib.parse as up
 
 import pandas as pd
 
 from conftest import data_root
-from stockyard.plans import replay_jobs
+from stockyard.operators.search import match_terms
+from stockyard.plans import replay_jobs, stock_jobs
 
 
 def _params(path):
@@ -63,17 +64,38 @@ def test_receipt_and_order_pages(spark):
 
 def test_suggestions(spark):
     root = f"{data_root()}/sf0.01"
-    got = replay_jobs.replay_product_suggestions(spark, root).collect()
-    row = got[0]
-    json.dumps(row.asDict(), default=str)
+    got = {}
+    for r in replay_jobs.replay_product_suggestions(spark, root).collect():
+        got.setdefault(r.request_id, {})[r.position] = (r.product_id, r.used_cnt)
     products = pd.read_parquet(f"{root}/products.parquet")
-    by_search = {}
-    for r in got:
-        by_search.setdefault((r.search, r.in_stock_only), []).append((r.position, r.id))
-    for (search, in_stock), rows in by_search.items():
-        if in_stock:
-            continue
-        m = products[products.name.str.lower().str.contains(search.lower(), regex=False)
-                     | products.sku.str.lower().str.contains(search.lower(), regex=False)]
-        m = m.sort_values(["name", "id"]).head(100)
-        assert [i for _, i in sorted(rows)] == list(m.id), search
+    shipped = pd.read_parquet(f"{root}/outbound_records.parquet")
+    stock = {r.product_id: r.current_stock for r in stock_jobs.effective_stock(spark, root).collect()}
+    log = pd.read_parquet(f"{root}/api_requests.parquet").drop_duplicates("request_id")
+    log = log[(log.method == "GET") & log.path.str.fullmatch(r"/api/admin/products(\?.*)?")]
+    assert len(log)
+    for r in log.itertuples(index=False):
+        p = _params(r.path)
+        term, customer = p.get("search", "").lower(), p.get("customer", "").lower()
+        m = products[products.name.str.lower().str.contains(term, regex=False)
+                     | products.sku.str.lower().str.contains(term, regex=False)]
+        if p.get("inStock") == "1":
+            m = m[[(stock.get(i) or 0) > 0 for i in m.id]]
+        uses = shipped[shipped.customer.str.lower().str.contains(customer, regex=False)
+                       ].product_id.value_counts() if customer else {}
+        m = m.assign(used=[int(uses.get(i, 0)) for i in m.id]).sort_values(
+            ["used", "name", "id"], ascending=[False, True, True]).head(100)
+        assert got.get(r.request_id, {}) == dict(enumerate(zip(m.id, m.used), 1)), r.path
+
+
+def test_many_terms_are_matched(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("abcDeF é") for _ in range(rng.randrange(12))) for _ in range(150)]
+    terms = {"".join(rng.choice("abcdefé ") for _ in range(rng.randrange(1, 7))) for _ in range(3500)}
+    assert len(terms) > 2000
+    rows = spark.createDataFrame([(i, t, None if i % 3 else texts[-i]) for i, t in enumerate(texts)],
+                                 "id long, one string, two string")
+    found = match_terms(rows, "id", ["one", "two"], spark.createDataFrame(
+        [(t,) for t in [*terms, "", None]], "term string"))
+    expected = {(r.id, t) for r in rows.collect() for t in terms
+                if t in r.one.lower() or t in (r.two or "").lower()}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)

@@ -5,10 +5,13 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from conftest import data_root
 from stockyard.plans import request_jobs as rj
+from stockyard.sources.requests import batch_requests, ingest_requests, quarantined_requests
+from stockyard.sources.tables import SCHEMAS
 
 
 def folders():
@@ -190,3 +193,18 @@ def test_rows_without_a_key_keep_their_balance(spark):
     rows = spark.createDataFrame([(None, 1, 5), (None, 2, -2), (7, 1, 4)], "k int, o int, q int")
     out = running_balance(rows, "k", ["o"], "q").select("k", "o", "stock_after").collect()
     assert {tuple(r) for r in out} == {(None, 1, 5), (None, 2, 3), (7, 1, 4)}
+
+
+def test_only_whole_objects_are_bodies(spark):
+    # Made-up bodies: the first three are proper, the others broken in ways a lenient parser forgives.
+    bodies = ['{"supplier":"x","quantity":12.50}', ' {"supplier":"a]b","quantity":"1"}\n', "{}",
+              '{"supplier":"x"}] junk', '{"quantity":007}', '{12:"x"}', '{"quantity":NaN}',
+              '{"supplier":"x"},{"supplier":"y"}', "[1]", "3", '"x"', "", None, '{"supplier":']
+    log = spark.createDataFrame(
+        [(i, None, None, "ip", "POST", "/api/admin/inbound", b) for i, b in enumerate(bodies)],
+        SCHEMAS["api_requests"])
+    assert {r.request_id: r.quantity for r in ingest_requests(log).collect()} == {
+        0: "12.50", 1: "1", 2: None}
+    assert quarantined_requests(log).count() == len(bodies) - 3
+    batches = log.withColumn("path", F.lit("/api/admin/inbound/batch-delete"))
+    assert {r.request_id for r in batch_requests(batches, "batch-delete").collect()} == {0, 1, 2}

@@ -183,3 +183,16 @@ def test_ledger_job_resumes_in_its_folder(spark, scratch):
     first = stream_jobs.stream_ledger_from_changes(spark, root, out=f"{scratch}/ledger").count()
     again = stream_jobs.stream_ledger_from_changes(spark, root, out=f"{scratch}/ledger").count()
     assert first == again > 0
+
+
+def test_stock_alerts_do_not_depend_on_batches(spark, scratch):
+    products = read_table(spark, root(), "products")
+    whole = stock.stream_stock_alerts(spark, f"{root()}/inventory_movements.parque[t]", products,
+                                      f"{scratch}/whole")
+    inbox, out = os.path.join(scratch, "inbox"), f"{scratch}/parts"
+    for i, part in enumerate(split_input(spark, "inventory_movements", scratch, parts=3)):
+        # Each part arrives after the stream has stopped.
+        spark.read.parquet(part).coalesce(1).write.parquet(os.path.join(inbox, f"arrived={i}"))
+        got = stock.stream_stock_alerts(spark, os.path.join(inbox, "arrived=*"), products, out)
+    same(got, whole)
+    assert whole.count() > 0

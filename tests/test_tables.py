@@ -83,24 +83,17 @@ def test_backfill_appends_nothing_the_second_time(spark):
     assert grown.select("id").distinct().count() == grown.count()
 
 
-def test_account_upserts_merge_spellings(spark):
-    from stockyard.plans import change_jobs
-
-    root = f"{data_root()}/odd"
-    acc = pd.read_parquet(f"{root}/accounts.parquet")
-    acc["key"] = acc.username.str.strip(" ").str.lower()
-    got = {r.username.strip(" ").lower(): r for r in change_jobs.upsert_accounts(spark, root).collect()}
-    assert set(got) == set(acc.key.dropna())
-    for key, group in acc.dropna(subset=["key"]).groupby("key"):
-        first = group.sort_values("id").iloc[0]
-        row = got[key]
-        assert row.id == first.id
-        later = group[group.id != first.id]
-        if len(later):
-            last = later.sort_values("updated_at", na_position="first").iloc[-1]
-            assert row.email == last.email
-        else:
-            assert row.email == first.email
+def test_upserts_apply_one_by_one(spark):
+    target = spark.createDataFrame([("ann", "a@x", "A"), ("ann", "a2@x", "B"), ("Bob", None, "C")],
+                                   "username string, email string, company_name string")
+    rows = spark.createDataFrame(
+        [(1, "new", "1@x", "first"), (2, "new", "2@x", "second"), (3, "ann", "3@x", "third"),
+         (4, "ann", None, "fourth"), (5, "bob", "5@x", "fifth")],
+        "o long, username string, email string, company_name string")
+    out = tables.upsert_by_key(target, rows, "username", ["email"], F.col("o"))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([
+        ("ann", None, "A"), ("ann", None, "B"), ("Bob", None, "C"), ("new", "2@x", "first"),
+        ("bob", "5@x", "fifth")], key=str)
 
 
 def test_inventory_export_is_one_ordered_file(spark, scratch):
