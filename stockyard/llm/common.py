@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.operators.ordering import freeze
@@ -118,20 +120,22 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class PerWorker:
-    """Something that each Python worker builds on first use and then keeps.
+def per_worker(spark: SparkSession, build: Callable) -> Callable:
+    """A function that gives tasks what ``build`` returns, built once in each Python worker.
 
-    Inside a broadcast variable it outlives the task that built it, so that the
-    next task of the same worker finds a tokenizer loaded and its memory full.
+    It is kept inside a broadcast variable, which outlives the task, so the next
+    task of the same worker finds a tokenizer loaded and its memory full.
+    ``build`` travels whole: workers need no copy of this package.
     """
+    held = spark.sparkContext.broadcast((cloudpickle.dumps(build), {}))
 
-    def __init__(self, build: Callable, *args):
-        self.build, self.args, self.built = build, args, None
+    def get():
+        pickled, memory = held.value
+        if not memory:
+            memory["built"] = pickle.loads(pickled)()
+        return memory["built"]
 
-    def get(self):
-        if self.built is None:
-            self.built = self.build(*self.args)
-        return self.built
+    return get
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:

@@ -18,13 +18,14 @@ from stockyard.llm.common import SPACE_CLASS, apply_decisions, text_key
 
 
 def _preference() -> Column:
-    """Longest text first, then the smallest id (null ids last), as one number.
+    """Longest text first, then the smallest id (null ids last), then the text's key, as one number.
 
     A decimal has a fixed width, so the combining before the shuffle updates it
     in place in a hash table; a struct of both values would need a sort.
     """
-    return (F.col("_length").cast("decimal(11,0)") * F.lit(Decimal(10 ** 20))
-            - F.coalesce(F.col("_id"), F.lit(2 ** 63 - 1)).cast("decimal(20,0)"))
+    return (F.col("_length").cast("decimal(10,0)") * F.lit(Decimal(10 ** 27))
+            - F.coalesce(F.col("_id"), F.lit(2 ** 63 - 1)).cast("decimal(19,0)") * F.lit(Decimal(10 ** 8))
+            - F.pmod(F.col("_key"), F.lit(10 ** 8)).cast("decimal(8,0)"))
 
 
 def mark_copies(docs: DataFrame, salts: int = 16, digest_bits: int = 256) -> DataFrame:
@@ -43,7 +44,7 @@ def mark_copies(docs: DataFrame, salts: int = 16, digest_bits: int = 256) -> Dat
                         .alias("_content"))
             .withColumn("_sha", F.unhex(F.sha2("_content", 256))))
     digest = F.substring(F.col("_sha"), 1, digest_bits // 8).alias("_digest")
-    salted = (rows.select(digest, "_content", "_sha", "_id", "_length")
+    salted = (rows.select(digest, "_content", "_sha", "_id", "_length", "_key")
               .withColumn("_salt", F.spark_partition_id() % salts)
               .withColumn("_rank", _preference())
               .groupBy("_digest", "_content", "_salt")

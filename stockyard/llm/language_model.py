@@ -19,8 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import fold, text_bytes, text_key
-from stockyard.operators.ordering import freeze
+from stockyard.llm.common import fold, stored, text_bytes, text_key
 
 DEPTH = 5
 END = b"\n"
@@ -148,14 +147,14 @@ def byte_scores(grams: DataFrame) -> DataFrame:
     level = (decisions.groupBy("node")
              .agg(F.sum(F.col("n") * (1 - F.col("one"))).cast("double").alias("zeros"),
                   F.sum(F.col("n") * F.col("one")).cast("double").alias("ones")))
-    levels = [freeze(level)]
+    levels = [stored(level, "contexts")]
     # From the longest contexts up: weigh a context's own estimate against those of its longer ones.
     for length in range(DEPTH - 1, -1, -1):
         shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * length + 8) - 1))
         level = (_weighed(levels[0], length == DEPTH - 1).groupBy(shorter.alias("node"))
                  .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
                       F.sum("total").alias("longer")))
-        levels.insert(0, freeze(level))
+        levels.insert(0, stored(level, "contexts"))
     # Back down: ``p`` is the prediction if no longer context is known, ``mixed``
     # what this and shorter contexts add to longer ones, ``left`` the weight of those.
     above = None
@@ -195,7 +194,7 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
                        (fold("doc_id", folds) == held_out).alias("held_out"),
                        text_bytes("text").alias("text"))
-    counts = freeze(count_corpus(rows))
+    counts = stored(count_corpus(rows), "counts")
     ends = rows.filter(~F.col("held_out")).count()
     words, tokens, size = counts.agg(
         F.count(F.when(F.col("kind") == _WORD, 1)), F.sum(F.when(F.col("kind") == _WORD, F.col("n"))),
@@ -208,7 +207,7 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     grams = (counts.filter(F.col("kind") != _WORD).groupBy("key")
              .agg(F.sum(F.when(F.col("kind") == _GRAM, F.col("n")).otherwise(0)).alias("n"),
                   (F.sum("n") >= size * COMMON_BYTE).alias("common")))
-    scores = freeze(byte_scores(grams))
+    scores = stored(byte_scores(grams), "byte-scores")
     sent = (scores.filter("common").select("key", "log").toPandas()
             .sort_values("key"))
     model = docs.sparkSession.sparkContext.broadcast(
@@ -245,10 +244,10 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
                 out["rare_bytes"] = np.split(gram[back[left]].astype(np.int64), cuts)
                 yield out
 
-    scored = freeze(rows.mapInPandas(
+    scored = stored(rows.mapInPandas(
         run, "doc_id long, text_key long, held_out boolean, n_words long, common_score double, "
              "n_rare long, rare array<long>, common_bytes double, rare_bytes array<long>")
-        .withColumn("_row", F.monotonically_increasing_id()))
+        .withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
     # A word's training count is the number of its training rows here, as all
     # its occurrences are: common words, which would make large groups, are not.
     same_word = Window.partitionBy("_word")

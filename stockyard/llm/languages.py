@@ -8,6 +8,7 @@ text's language is the one that covers most of its letters.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import fold
+from stockyard.llm.common import fold, per_worker
 
 SLOTS = 1 << 16
 # First UTF-8 byte from which each script's range of letters begins: Latin, Greek, Cyrillic,
@@ -24,6 +25,8 @@ SLOTS = 1 << 16
 SCRIPT_STARTS = [0x00, 0xCD, 0xD0, 0xD5, 0xD8, 0xE0, 0xE3, 0xEA, 0xEE]
 _SCRIPT = np.searchsorted(SCRIPT_STARTS, np.arange(256), side="right") - 1
 _TO_SPACE = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
+# Punctuation and symbols outside ASCII: U+0080-00BF, U+2000-2BFF, U+3000-303F, U+FF01-FF0F.
+_MARKS = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80-\xaf][\x80-\xbf]|\xe3\x80[\x80-\xbf]|\xef\xbc[\x81-\x8f]")
 # Letters of text handled at a time.
 _STEP = 4_000_000
 
@@ -34,7 +37,8 @@ def _triples(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     Returns each triple's word and slot, then each word's text and first byte
     (a space for stretches without letters).  A word's edges count as letters.
     """
-    parts = [b" " + t.lower().encode(errors="replace").translate(_TO_SPACE) + b" " for t in texts]
+    parts = [b" " + _MARKS.sub(b" ", t.lower().encode(errors="replace")).translate(_TO_SPACE) + b" "
+             for t in texts]
     x = np.frombuffer(b"".join(parts), np.uint8)
     space = x == 32
     word = np.cumsum(space, dtype=np.int32) - 1
@@ -166,12 +170,12 @@ def identify_languages(docs: DataFrame, folds: int = 3, held_out: int = 1) -> Da
     text if no language is known.
     """
     known = learn_languages(docs.filter(fold("doc_id", folds) != held_out))
-    model = docs.sparkSession.sparkContext.broadcast(known)
+    model = per_worker(docs.sparkSession, lambda: known)
     spans = "array<struct<first_word:int,words:int,lang:string>>"
 
     @F.pandas_udf(f"lang string, score double, spans {spans}")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(model.value.label(list(texts)), columns=["lang", "score", "spans"])
+        return pd.DataFrame(model().label(list(texts)), columns=["lang", "score", "spans"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not known.languages:

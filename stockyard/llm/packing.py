@@ -14,13 +14,14 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import PerWorker, running_total, text_key
+from stockyard.llm.common import per_worker, running_total, stored, text_key
 from stockyard.operators.ordering import freeze
 
 END_OF_DOCUMENT = 2
@@ -84,10 +85,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, limit: int = 1024,
     """
     schema = "doc_id long, text_key long, piece int, start long, length long, ids_crc32 long"
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    kept = docs.sparkSession.sparkContext.broadcast(PerWorker(WordTokenizer, tokenizer))
+    kept = per_worker(docs.sparkSession, partial(WordTokenizer, tokenizer))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = kept.value.get()
+        encoder = kept()
         for b in batches:
             for at in range(0, len(b), 500):
                 yield pieces(encoder, b.iloc[at:at + 500])
@@ -182,6 +183,16 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             .drop("_number", "_size", "_first", "_last", "_each", "_sequence", "_offset"))
 
 
+def pack_with_ids(docs: DataFrame, tokenizer: str, capacity: int = 1024) -> DataFrame:
+    """Tokenize, cut and pack ``docs``; each placed piece carries its token ids.
+
+    Only the pieces' lengths are sorted and counted; the ids join them at the end.
+    """
+    pieces = stored(token_pieces(docs, tokenizer, capacity, with_ids=True)
+                    .withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")
+
+
 def join_sequences(packed: DataFrame) -> DataFrame:
     """(sequence_id, ids): the token ids of each sequence, from pieces packed with their ids."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import bounded_sample, fold, labelled_texts, text_bytes
+from stockyard.llm.common import fold, labelled_texts, per_worker, text_bytes
 
 _UPPER = bytes(range(65, 91))
 _LETTERS = _UPPER + bytes(range(97, 123)) + bytes(range(128, 256))
@@ -93,23 +93,26 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
                   most: int = 6000) -> DataFrame:
     """``docs`` with ``quality`` from 0 to 1, learned from texts whose ``labels.quality`` is 1.
 
-    Trains on about ``most`` good and ``most`` unlabelled texts outside the
-    held-out fold.  The share of good texts is estimated by that of the label
-    among the labelled rows outside that fold.  Null texts count as empty.
+    Trains on about ``most`` texts known to be good and ``most`` from all rows of
+    ``labels`` whose label is not looked at, outside the held-out fold.  The
+    share of good texts among the latter is estimated by that of rows known to
+    be good.  Null texts count as empty.
     Without any good text all score 0.5.
     """
     good = labelled_texts(docs, labels, "quality", folds, held_out, most, only=1).toPandas()
-    open_docs = docs.filter(fold("doc_id", folds) != held_out)
-    web = bounded_sample(open_docs.select("doc_id", text_bytes("text").alias("text")), most).toPandas()
-    prior = (labels.filter(fold("doc_id", folds) != held_out)
-             .agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0])
+    # Labelled rows again, but without a look at their label.
+    web = labelled_texts(docs, labels.select("doc_id", F.lit(0).alias("unseen")), "unseen", folds,
+                         held_out, most).toPandas()
+    is_good = F.coalesce(F.col("quality") == 1, F.lit(False)).cast("double")
+    prior = labels.filter(fold("doc_id", folds) != held_out).agg(F.avg(is_good)).first()[0]
     if not len(good) or not len(web):
         return docs.withColumn("quality", F.lit(0.5))
     rows = [np.array([features(bytes(t)) for t in part["text"]]) for part in (good, web)]
-    model = docs.sparkSession.sparkContext.broadcast(fit(*rows, min(prior, 0.99)))
+    fitted = fit(*rows, min(prior, 0.99))
+    model = per_worker(docs.sparkSession, lambda: fitted)
 
     @F.pandas_udf("double")
     def quality(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.value.score([bytes(t) for t in texts]))
+        return pd.Series(model().score([bytes(t) for t in texts]))
 
     return docs.withColumn("quality", quality(text_bytes("text")))

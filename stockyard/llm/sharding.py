@@ -7,11 +7,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import running_total, text_key
+from stockyard.llm.common import running_total, stored, text_key
 from stockyard.operators.ordering import freeze
 
 
-def assign_shards(docs: DataFrame, limit_bytes: int, spare_bits: int = 6) -> DataFrame:
+def assign_shards(docs: DataFrame, limit_bytes: int, spare_bits: int = 6,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Deal documents into shards of at most ``limit_bytes`` of text.
 
     A bucket starts with every row; one whose text is above the limit splits on
@@ -23,11 +24,11 @@ def assign_shards(docs: DataFrame, limit_bytes: int, spare_bits: int = 6) -> Dat
     Columns: doc_id, text_key, text_bytes (null: 0), shard (the prefix bits,
     with a page number after a dot where they overflow; '' if one shard holds all), depth,
     shard_rows, shard_bytes.  A shard is above the limit only if it holds a
-    single document that is.
+    single document that is.  ``keep`` names further columns of ``docs`` to return.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-                       .alias("text_bytes"))
+                       .alias("text_bytes"), *keep)
     rows = freeze(rows.withColumn("_hash", F.xxhash64("doc_id")))
     total = rows.agg(F.sum("text_bytes")).first()[0] or 0
     bits = min(60, math.ceil(math.log2(max(1, total / limit_bytes))) + spare_bits)
@@ -47,7 +48,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int, spare_bits: int = 6) -> Dat
         .withColumn("_bits", F.lpad(F.bin("_cell"), bits, "0")).drop("_c"))
     in_bucket = placed.filter("_depth IS NOT NULL").select(
         "doc_id", "text_key", "text_bytes",
-        F.expr("substring(_bits, 1, _depth)").alias("shard"), F.col("_depth").alias("depth"))
+        F.expr("substring(_bits, 1, _depth)").alias("shard"), F.col("_depth").alias("depth"), *keep)
 
     # Overflow: small documents fill pages of half the limit, so the last one
     # that starts on a page still fits; every larger document gets a page.
@@ -59,7 +60,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int, spare_bits: int = 6) -> Dat
     paged = running_total(["_cell", "_large"], order, over, amount, "_before").select(
         "doc_id", "text_key", "text_bytes",
         F.concat("_bits", F.when(F.col("_large"), F.lit(".large.")).otherwise(F.lit(".")),
-                 page.cast("string")).alias("shard"), F.lit(bits).alias("depth"))
+                 page.cast("string")).alias("shard"), F.lit(bits).alias("depth"), *keep)
 
     shards = in_bucket.unionByName(paged)
     sizes = shards.groupBy(F.col("shard").alias("_s")).agg(
@@ -69,7 +70,8 @@ def assign_shards(docs: DataFrame, limit_bytes: int, spare_bits: int = 6) -> Dat
 
 def write_shards(docs: DataFrame, path: str, limit_bytes: int) -> None:
     """Write ``docs`` as Parquet under ``path``, one folder for each shard of ``assign_shards``."""
-    shards = assign_shards(docs, limit_bytes).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "shard").distinct()
-    (docs.join(shards, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
-     .drop("_id", "_key").repartition("shard").write.partitionBy("shard").parquet(path))
+    # Each row gets a number, since rows that are repeated whole can lie in different shards.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    shards = assign_shards(rows, limit_bytes, keep=("_row",)).select("_row", "shard")
+    (rows.join(shards, "_row").drop("_row").repartition("shard")
+     .write.partitionBy("shard").parquet(path))

@@ -15,6 +15,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, product
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import PerWorker, stored
+from stockyard.llm.common import per_worker, stored
 from stockyard.operators.ordering import freeze
 
 # What a worker remembers, and how many id pairs of texts are looked up together.
@@ -180,10 +181,10 @@ def aligned_texts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     ``pairs`` holds each linked id pair once, ``times`` how often it is linked.
     ``chunk`` numbers stretches of documents with about CHUNK_PAIRS pairs.
     """
-    kept = docs.sparkSession.sparkContext.broadcast(PerWorker(PartAligner, byte_level, pieces))
+    kept = per_worker(docs.sparkSession, partial(PartAligner, byte_level, pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, chunk, held = kept.value.get(), TaskContext.get().partitionId() << 32, 0
+        aligner, chunk, held = kept(), TaskContext.get().partitionId() << 32, 0
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)

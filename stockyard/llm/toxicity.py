@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import labelled_texts, text_bytes
+from stockyard.llm.common import labelled_texts, per_worker, text_bytes
 
 SLOTS = 1 << 20
 GAP_WEIGHT = 0.8
@@ -254,12 +254,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     parts = [labelled_texts(docs, labels, "toxic", folds, held_out, most, only=k).toPandas()
              for k in (1, 0)]
     known = pd.concat(parts, ignore_index=True).sort_values(["label", "text"])
-    model = docs.sparkSession.sparkContext.broadcast(
-        fit([bytes(t) for t in known["text"]], known["label"].to_numpy() == 1))
+    fitted = fit([bytes(t) for t in known["text"]], known["label"].to_numpy() == 1)
+    model = per_worker(docs.sparkSession, lambda: fitted)
 
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.value.score([bytes(t) for t in texts]))
+        return pd.Series(model().score([bytes(t) for t in texts]))
 
     return docs.withColumn(name, toxicity(text_bytes("text")))
 

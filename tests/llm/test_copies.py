@@ -118,3 +118,9 @@ def test_no_documents(spark):
     assert mark_copies(none).count() == mark_near_copies(none).count() == 0
     assert drop_copies(none).count() == drop_near_copies(none).count() == 0
     assert fingerprint(b"") == 0
+
+
+def test_ties_leave_one_row(spark):
+    rows = [(3, "c d"), (3, "cd "), (3, " cd"), (None, "e f"), (None, "ef ")]
+    left = drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r["doc_id"]) for r in left) == ["3", "None"]

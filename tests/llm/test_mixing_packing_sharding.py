@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from stockyard.llm.mixing import mix_documents, mix_plan
-from stockyard.llm.packing import (WordTokenizer, join_sequences, pack, plan_sequences,
-                                   token_pieces)
+from stockyard.llm.packing import (WordTokenizer, join_sequences, pack, pack_with_ids,
+                                   plan_sequences, token_pieces)
 from stockyard.llm.sharding import assign_shards, write_shards
 
 SCHEMA = "doc_id long, text string, source string, length int, size string"
@@ -143,3 +143,18 @@ def test_shards_fit_their_limit(docs, spark, scratch):
     assert not any(a != b and b.startswith(a) for a in names for b in names)
     write_shards(docs, f"{scratch}/shards", limit)
     assert spark.read.parquet(f"{scratch}/shards").count() == len(rows())
+
+
+def test_repeated_rows_are_written_once(spark, scratch):
+    docs = spark.createDataFrame([(1, "one and the same text")] * 300, "doc_id long, text string")
+    write_shards(docs, f"{scratch}/shards", 400)
+    assert spark.read.parquet(f"{scratch}/shards").count() == 300
+
+
+def test_placed_pieces_carry_their_ids(spark):
+    docs = spark.createDataFrame([(i, "some words " * i) for i in (3, 3, 40, 700)], "doc_id long, text string")
+    placed = pack_with_ids(docs, TOKENIZER, 256).collect()
+    assert all(len(r["ids"]) == r["length"] for r in placed)
+    alone = token_pieces(docs, TOKENIZER, 256, with_ids=True).collect()
+    key = lambda r: (r["doc_id"], r["piece"], r["ids"])
+    assert sorted(map(key, placed)) == sorted(map(key, alone))

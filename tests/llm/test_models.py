@@ -185,3 +185,15 @@ def test_top_inner_products(spark):
         scores = sorted((-int(v[q] @ v[i]), i) for i in range(900) if i != q)[:10]
         want |= {(q, r + 1, i, -s) for r, (s, i) in enumerate(scores)}
     assert {tuple(r) for r in got} == want
+
+
+def test_quotation_marks_are_no_script(spark):
+    # Made-up sentences; curly quotes begin with the same byte as letters of other scripts.
+    said = [("en", "the cat and the dog went to the house with the others"),
+            ("fr", "le chat et le chien sont dans la maison avec les autres"),
+            ("hi", "बिल्ली और कुत्ता घर में थे और वे सो रहे थे")]
+    known = [(i, text, lang) for i, (lang, text) in enumerate(said * 40)]
+    asked = [(1000, "“the” “cat” “went” “to” “the” “house”", None), (1001, "the cat «went» to “the” house…", None)]
+    docs = spark.createDataFrame(known + asked, "doc_id long, text string, lang string")
+    for r in identify_languages(docs).filter("doc_id >= 1000").collect():
+        assert (r["lang_pred"], len(r["lang_spans"])) == ("en", 1)
