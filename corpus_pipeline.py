@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockyard.llm.exact_dedup import drop_copies
 from stockyard.llm.jobs import SEQUENCE_TOKENS, tokenizer_path
 from stockyard.llm.mixing import mix_documents
-from stockyard.llm.packing import pack, token_pieces
+from stockyard.llm.packing import pack_with_ids
 from stockyard.llm.simhash import drop_near_copies
 from stockyard.llm.toxicity import drop_toxic
 from stockyard.session import checkpoint_dir
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 1024 tokens."""
-    return pack(token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS), SEQUENCE_TOKENS).drop("text_key")
+    """Token pieces, ids included, with their places in sequences of 1024 tokens."""
+    return pack_with_ids(docs, tokenizer_path(), SEQUENCE_TOKENS)
 
 
 STAGES = [
