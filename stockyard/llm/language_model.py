@@ -12,14 +12,15 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import fold, stored, text_bytes, text_key
+from stockyard.llm.common import fold, per_worker, stored, text_bytes, text_key
 
 DEPTH = 5
 END = b"\n"
@@ -28,25 +29,27 @@ END = b"\n"
 # sent at any size.  Texts that have them are joined to their scores instead.
 COMMON_BYTE = 2.0 ** -23
 COMMON_WORD = 2.0 ** -20
+# Context bytes that all bytes weighed together have in common.
+SHARED = 3
+_SUBTREE_ROWS = 200_000
 _STEP = 1 << 20
 _WORD, _GRAM, _HELD_OUT_GRAM = 0, 1, 2
 _HELD_OUT = np.uint64(1 << 63)
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the ``DEPTH`` bytes before it (oldest highest), and its text's number.
+    """Each byte with the ``DEPTH`` bytes before it (oldest highest), and where each text starts.
 
     Before a text stand end bytes.
     """
     pad = END * DEPTH
-    x = np.frombuffer(b"".join(pad + t + END for t in texts), np.uint8)
+    joined = b"".join([pad + t + END for t in texts]) + bytes(8)
+    # Eight bytes from every place on, read as one number.
+    windows = np.ndarray(len(joined) - 8, ">u8", joined, strides=(1,))
     sizes = np.array([len(t) + 1 for t in texts])
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(owner)) + (owner + 1) * DEPTH
-    gram = np.zeros(len(at), np.uint64)
-    for back in range(DEPTH, -1, -1):
-        gram = gram << np.uint64(8) | x[at - back]
-    return gram, owner
+    ends = np.cumsum(sizes + DEPTH)
+    gram = np.concatenate([windows[end - DEPTH - n:end - DEPTH] for end, n in zip(ends, sizes)])
+    return gram.astype(np.uint64) >> np.uint64(8 * (7 - DEPTH)), np.cumsum(sizes) - sizes
 
 
 def _batches(texts) -> Iterator[tuple[int, list[list[bytes]]]]:
@@ -105,28 +108,88 @@ def count_corpus(texts: DataFrame) -> DataFrame:
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-def _log_gamma(x: Column) -> Column:
-    """Log of the gamma function from 0.5 up, by Stirling's series from 7.5 up."""
+def _log_gamma(x, log):
+    """Log of the gamma function from 0.5 up, by Stirling's series from 7.5 up.
+
+    Takes a column with Spark's logarithm or an array with numpy's.
+    """
     product = x
     for i in range(1, 7):
         product = product * (x + i)
     y = x + 7
     series = 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - 1 / (1680 * y ** 7)
-    return (y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2 + series - F.log(product)
+    return (y - 0.5) * log(y) - y + math.log(2 * math.pi) / 2 + series - log(product)
 
 
-def _own() -> Column:
+def _own(zeros, ones, log=F.log):
     """Log of the Krichevsky-Trofimov probability of a node's zeros and ones."""
-    zeros, ones = F.col("zeros"), F.col("ones")
-    return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
-            - math.log(math.pi))
+    return (_log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log)
+            - _log_gamma(zeros + ones + 1, log) - math.log(math.pi))
+
 
+def _weigh_subtrees(grams: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Weigh all contexts of ``SHARED`` and more bytes of whole subtrees.
 
-def _weighed(level: DataFrame, longest: bool) -> DataFrame:
+    Yields each byte with eight ``v`` values, what these contexts predict for
+    its bits (-1 if they were never seen), and then the subtrees' top nodes
+    with their zeros, ones and log probability.
+    """
+    key, n = grams["key"].to_numpy(np.int64), grams["n"].to_numpy(np.float64)
+    byte, context = key & 255, np.zeros(len(key), np.int64)
+    for back in range(1, DEPTH + 1):  # the last byte highest, so that longer contexts follow shorter ones
+        context = context << 8 | key >> 8 * back & 255
+    predicted, tops = np.empty((8, len(key))), []
+    for bit in range(8):
+        prefix, one = 1 << bit | byte >> 8 - bit, byte >> 7 - bit & 1
+        node = prefix << 8 * DEPTH | context
+        order = np.argsort(node)
+        node, ones, zeros = node[order], (n * one)[order], (n * (1 - one))[order]
+        first, total, levels = order, None, []
+        for length in range(DEPTH, SHARED - 1, -1):
+            name = node >> 8 * (DEPTH - length)
+            starts = np.flatnonzero(np.r_[True, name[1:] != name[:-1]])
+            members = np.diff(np.r_[starts, len(name)])
+            node, first = node[starts], first[starts]
+            zeros, ones = np.add.reduceat(zeros, starts), np.add.reduceat(ones, starts)
+            own = _own(zeros, ones, np.log)
+            total = own if total is None else (
+                np.logaddexp(own, np.add.reduceat(total, starts)) - math.log(2))
+            levels.append((members, zeros + ones, (ones + 0.5) / (zeros + ones + 1),
+                           np.exp(own - math.log(2) - total)))
+        tops.append(pd.DataFrame({"key": key[first] & (1 << 8 * SHARED + 8) - 256 | prefix[first],
+                                  "v0": zeros, "v1": ones, "v2": total}))
+        p, mixed, left = np.full(len(node), -1.0), np.zeros(len(node)), np.ones(len(node))
+        for members, seen, here, weight in reversed(levels):
+            p = np.where(seen > 0, mixed + left * here, p)
+            mixed, left = mixed + left * weight * here, left * (1 - weight)
+            p, mixed, left = (np.repeat(x, members) for x in (p, mixed, left))
+        predicted[bit, order] = p
+    values = {f"v{bit}": predicted[bit] for bit in range(8)}
+    yield grams.drop(columns=["n", "_shared"]).assign(top=False, **values)
+    yield pd.concat(tops).assign(top=True).reindex(
+        columns=[*grams.columns.drop(["n", "_shared"]), "top", *values])
+
+
+def _whole_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Weigh rows sorted by their last context bytes, never cutting a subtree in two."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= _SUBTREE_ROWS:
+            rows = pd.concat(held, ignore_index=True)
+            shared = rows["_shared"].to_numpy()
+            cut = int(np.searchsorted(shared, shared[-1]))  # the last subtree may go on
+            if cut:
+                yield from _weigh_subtrees(rows.iloc[:cut])
+            held, size = [rows.iloc[cut:]], 0
+    if held and sum(map(len, held)):
+        yield from _weigh_subtrees(pd.concat(held, ignore_index=True))
+
+
+def _weighed(level: DataFrame) -> DataFrame:
     """Add ``own`` and ``total``: log of the mean of that and of the longer contexts' probability."""
-    level = level.withColumn("own", _own())
-    if longest:
-        return level.withColumn("total", F.col("own"))
+    level = level.withColumn("own", _own(F.col("zeros"), F.col("ones")))
     apart = F.abs(F.col("own") - F.col("longer"))
     return level.withColumn("total", F.greatest("own", "longer") + F.log1p(F.exp(-apart)) - math.log(2))
 
@@ -136,32 +199,38 @@ def byte_scores(grams: DataFrame) -> DataFrame:
 
     ``grams`` holds each byte with its ``DEPTH`` earlier bytes once (``key``)
     and how often it was seen in training (``n``, which may be 0).  A node is a
-    context with the bits of the next byte decided so far.  All nodes stay in
-    distributed tables, one for each context length.  A decision never seen
-    after a context is taken as after the longest context that has it.
+    context with the bits of the next byte decided so far.  A decision never
+    seen after a context is taken as after the longest context that has it.
+
+    Bytes whose last ``SHARED`` context bytes are equal form a subtree of at
+    most 2^24 rows, which one task weighs in one pass.  The shorter contexts
+    are combined in distributed tables, one for each length.
     """
-    bits = F.explode(F.array(*[F.struct(
-        F.expr(f"key & ~255L | {1 << bit}L | (key & 255L) >> {8 - bit}").alias("node"),
-        F.expr(f"key >> {7 - bit} & 1L").alias("one")) for bit in range(8)]))
-    decisions = grams.select("*", bits.alias("_d")).select(*grams.columns, "_d.node", "_d.one")
-    level = (decisions.groupBy("node")
-             .agg(F.sum(F.col("n") * (1 - F.col("one"))).cast("double").alias("zeros"),
-                  F.sum(F.col("n") * F.col("one")).cast("double").alias("ones")))
-    levels = [stored(level, "contexts")]
-    # From the longest contexts up: weigh a context's own estimate against those of its longer ones.
-    for length in range(DEPTH - 1, -1, -1):
+    kept = [c for c in grams.columns if c != "n"]
+    types = dict(grams.dtypes)
+    schema = ", ".join([f"`{c}` {types[c]}" for c in kept] + ["top boolean"]
+                       + [f"v{bit} double" for bit in range(8)])
+    shared = F.expr(f"key >> 8 & {(1 << 8 * SHARED) - 1}L")
+    trees = stored(grams.withColumn("_shared", shared).repartition("_shared")
+                   .sortWithinPartitions("_shared").mapInPandas(_whole_subtrees, schema), "subtrees")
+
+    # From longer contexts up: weigh a context's own estimate against those of its longer ones.
+    level = trees.filter("top").select(F.col("key").alias("node"), F.col("v0").alias("zeros"),
+                                       F.col("v1").alias("ones"), F.col("v2").alias("total"))
+    levels = []
+    for length in range(SHARED - 1, -1, -1):
         shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * length + 8) - 1))
-        level = (_weighed(levels[0], length == DEPTH - 1).groupBy(shorter.alias("node"))
-                 .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
-                      F.sum("total").alias("longer")))
-        levels.insert(0, stored(level, "contexts"))
+        level = _weighed(level.groupBy(shorter.alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("longer")))
+        level = stored(level, "contexts")
+        levels.insert(0, level)
     # Back down: ``p`` is the prediction if no longer context is known, ``mixed``
     # what this and shorter contexts add to longer ones, ``left`` the weight of those.
     above = None
     for length, level in enumerate(levels):
         seen = F.col("zeros") + F.col("ones")
         # Computed before the join, which then moves fewer columns.
-        level = _weighed(level, length == DEPTH).select(
+        level = level.select(
             "node", F.when(seen > 0, (F.col("ones") + 0.5) / (seen + 1)).alias("here"),
             F.exp(F.col("own") - math.log(2) - F.col("total")).alias("weight"))
         if above is None:
@@ -175,11 +244,38 @@ def byte_scores(grams: DataFrame) -> DataFrame:
             F.coalesce(F.col("mixed") + F.col("left") * F.col("here"), "p").alias("p"),
             (F.col("mixed") + F.col("left") * F.col("weight") * F.col("here")).alias("mixed"),
             (F.col("left") * (1 - F.col("weight"))).alias("left"))
-    kept = [c for c in grams.columns if c != "n"]
-    return (decisions.select(*kept, "node", "one")
-            .join(above.select("above", "p"), F.col("node") == F.col("above"))
-            .groupBy(*kept).agg(F.sum(F.log10(
-                F.when(F.col("one") == 1, F.col("p")).otherwise(1 - F.col("p")))).alias("log")))
+
+    # Each byte after its last bytes of context, with the eight nodes that it passes.
+    ending = F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    grams = trees.filter(~F.col("top"))
+    node = F.explode(F.array(*[F.struct(F.lit(bit).alias("bit"), F.expr(
+        f"ending & ~255L | {1 << bit}L | (ending & 255L) >> {8 - bit}").alias("node")) for bit in range(8)]))
+    passed = (grams.select(ending.alias("ending")).distinct().select("ending", node.alias("_n"))
+              .join(above, F.col("_n.node") == F.col("above")).groupBy("ending")
+              .agg(F.array_sort(F.collect_list(F.struct("_n.bit", "p", "mixed", "left"))).alias("_above")))
+    log = F.lit(0.0)
+    for bit in range(8):
+        short, value = F.col("_above")[bit], F.col(f"v{bit}")
+        p = F.when(value < 0, short["p"]).otherwise(short["mixed"] + short["left"] * value)
+        log += F.log10(F.when(F.expr(f"key >> {7 - bit} & 1L") == 1, p).otherwise(1 - p))
+    return grams.join(passed, ending == F.col("ending")).select(*kept, log.alias("log"))
+
+
+class _Words(dict):
+    """What each word adds to a text's score; for rare words, -1 - their place in ``rare``."""
+
+    def __init__(self, common: dict[int, float]):
+        super().__init__()
+        self.common, self.rare = common, []
+
+    def __missing__(self, word: bytes) -> float:
+        key = _hash(word)
+        found = self.common.get(key)
+        if found is None:
+            found = -1.0 - len(self.rare)
+            self.rare.append(key)
+        self[word] = found
+        return found
 
 
 def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFrame:
@@ -211,37 +307,39 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0) -> DataFram
     sent = (scores.filter("common").select("key", "log").toPandas()
             .sort_values("key"))
     model = docs.sparkSession.sparkContext.broadcast(
-        (common, sent["key"].to_numpy(np.uint64), sent["log"].to_numpy(np.float64)))
+        (common, sent["key"].to_numpy(np.int64), sent["log"].to_numpy(np.float64)))
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up():
         common, keys, logs = model.value
-        known: dict[bytes, tuple[float | None, int]] = {}
+        return common, pd.Index(keys), np.append(logs, 0.0)  # the last one is for bytes not sent
 
-        def look_up(word):
-            key = _hash(word)
-            found = known[word] = (common.get(key), key)
-            return found
+    worker = per_worker(docs.sparkSession, look_up)
 
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        common, keys, logs = worker()
+        known = _Words(common)
         for frame in frames:
             for first, part in _batches(frame.pop("text")):
                 if len(known) > 500_000:
-                    known.clear()
+                    known = _Words(common)
                 out = frame.iloc[first:first + len(part)].copy()
-                found = [[known.get(w) or look_up(w) for w in words] for words in part]
-                rare = [[key for log, key in f if log is None] for f in found]
-                out["n_words"] = [len(f) for f in found]
-                out["common_score"] = [sum(log for log, _ in f if log is not None) for f in found]
-                out["n_rare"] = [len(r) for r in rare]
-                out["rare"] = rare
-                gram, owner = _grams([b" ".join(w) for w in part])
-                gram, back = np.unique(gram, return_inverse=True)
-                at = np.searchsorted(keys, gram)
-                sent = np.append(keys, ~np.uint64(0))[at] == gram
-                log = np.where(sent, np.append(logs, 0.0)[at], 0.0)
-                out["common_bytes"] = np.bincount(owner, log[back], len(part))
-                left = np.flatnonzero(~sent[back])
-                cuts = np.cumsum(np.bincount(owner[left], minlength=len(part)))[:-1]
-                out["rare_bytes"] = np.split(gram[back[left]].astype(np.int64), cuts)
+                n_words = np.array([len(words) for words in part])
+                value = np.fromiter(map(known.__getitem__, chain.from_iterable(part)), np.float64,
+                                    n_words.sum())
+                owner = np.repeat(np.arange(len(part)), n_words)
+                rare = np.flatnonzero(value < 0)
+                n_rare = np.bincount(owner[rare], minlength=len(part))
+                hashes = np.array([known.rare[i] for i in (-1 - value[rare]).astype(np.int64)], np.int64)
+                out["n_words"] = n_words
+                out["common_score"] = np.bincount(owner, np.maximum(value, 0), len(part))
+                out["n_rare"] = n_rare
+                out["rare"] = np.split(hashes, np.cumsum(n_rare)[:-1])
+                gram, starts = _grams([b" ".join(words) for words in part])
+                gram = gram.astype(np.int64)
+                at = keys.get_indexer(gram)
+                out["common_bytes"] = np.add.reduceat(logs[at], starts)
+                left = np.flatnonzero(at < 0)
+                out["rare_bytes"] = np.split(gram[left], np.searchsorted(left, starts[1:]))
                 yield out
 
     scored = stored(rows.mapInPandas(

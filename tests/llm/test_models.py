@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,70 @@ def test_byte_probabilities_sum_to_one(spark):
         assert sum(10 ** log[k] for k in keys) == pytest.approx(1)
 
 
+def plain_byte_score(grams, key):
+    """log10 probability of one byte after its context, by the definition of the weighted tree."""
+    depth = language_model.DEPTH
+
+    def seen(length, bit):
+        """Bits that follow the context's last bytes and the bits before, by older bytes."""
+        same = (1 << 8 * length) - 1
+        return [(k, n) for k, n in grams.items() if (k >> 8) & same == (key >> 8) & same
+                and (k & 255) >> 8 - bit == (key & 255) >> 8 - bit]
+
+    def own(rows, bit):
+        ones = sum(n for k, n in rows if k >> 7 - bit & 1)
+        zeros = sum(n for k, n in rows) - ones
+        log = math.lgamma(zeros + .5) + math.lgamma(ones + .5) - math.lgamma(zeros + ones + 1)
+        return log - math.log(math.pi), zeros, ones
+
+    def total(rows, length, bit):
+        if length == depth:
+            return own(rows, bit)[0]
+        longer = {}
+        for k, n in rows:
+            longer.setdefault(k >> 8 * (length + 1) & 255, []).append((k, n))
+        rest = sum(total(r, length + 1, bit) for r in longer.values())
+        return math.log((math.exp(own(rows, bit)[0]) + math.exp(rest)) / 2)
+
+    log = 0
+    for bit in range(8):
+        p, mixed, left = .5, 0, 1
+        for length in range(depth + 1):
+            rows = seen(length, bit)
+            estimate, zeros, ones = own(rows, bit)
+            if zeros + ones:
+                here, weight = (ones + .5) / (zeros + ones + 1), math.exp(
+                    estimate - total(rows, length, bit)) / 2
+                p = mixed + left * here
+                mixed, left = mixed + left * weight * here, left * (1 - weight)
+        log += math.log10(p if key >> 7 - bit & 1 else 1 - p)
+    return log
+
+
+def test_byte_scores_match_the_plain_tree(spark):
+    keys, n = np.unique(language_model._grams([b"abracadabra", b"a cab", b""])[0], return_counts=True)
+    grams = {int(k): int(c) for k, c in zip(keys, n)}
+    grams |= {int(k): 0 for k in language_model._grams([b"cadabrx", b"\xff"])[0] if int(k) not in grams}
+    found = language_model.byte_scores(spark.createDataFrame(list(grams.items()), "key long, n long"))
+    assert {r["key"]: r["log"] for r in found.collect()} == pytest.approx(
+        {k: plain_byte_score(grams, k) for k in grams}, abs=1e-6)
+
+
+def test_subtrees_are_weighed_whole(monkeypatch):
+    keys, n = np.unique(language_model._grams([b"the cat sat on the mat, the bat too"])[0], return_counts=True)
+    keys = keys.astype(np.int64)
+    rows = pd.DataFrame({"key": keys, "n": n, "_shared": keys >> 8 & (1 << 24) - 1})
+    rows = rows.sort_values("_shared", ignore_index=True)
+
+    def weighed(batches):
+        out = pd.concat(language_model._whole_subtrees(iter(batches)))
+        return out.sort_values(["top", "key"], ignore_index=True)
+
+    whole = weighed([rows])
+    monkeypatch.setattr(language_model, "_SUBTREE_ROWS", 2)
+    pd.testing.assert_frame_equal(weighed([rows.iloc[i:i + 1] for i in range(len(rows))]), whole)
+
+
 def test_contexts_seen_once_are_learned(spark):
     # Made-up passages beside a long text: the first is in one training text, the second in none.
     texts = {8001: "kalo miru tano " * 200_000, 8000: "qzjvw~kqxjz", 8007: "qzjvw~kqxjz",
