@@ -7,7 +7,7 @@ so a very busy customer, client or user is reduced where its rows are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import utc_day
@@ -17,6 +17,10 @@ from stockyard.sources.requests import one_per_request
 SESSION_GAP = "30 minutes"
 RATE_WINDOW = "15 minutes"
 RATE_LIMIT = 300
+# A forecast covers this many days, and each earlier span of as many days
+# counts this much less than the one after it.
+FORECAST_DAYS = 31
+FORECAST_DECAY = 0.85
 
 
 def daily_document_counts(inbound: DataFrame, outbound: DataFrame) -> DataFrame:
@@ -128,3 +132,21 @@ def rate_windows(log: DataFrame, size: str = RATE_WINDOW, limit: int = RATE_LIMI
     return out.select("client_ip", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "requests",
                       F.greatest(F.lit(0).cast("long"), F.col("requests") - limit).alias("over_limit"))
+
+
+def forecast_demand(outbound: DataFrame, start: Column, days: int = FORECAST_DAYS,
+                    decay: float = FORECAST_DECAY) -> DataFrame:
+    """Units of each product expected to ship in the ``days`` from ``start``.
+
+    The history before ``start`` is cut into spans of ``days``, back to the
+    product's first shipment.  The forecast is their mean demand, spans without
+    a shipment included, recent ones weighing more.  Never below 0.
+    """
+    back = F.floor((F.unix_micros(start) - F.unix_micros("created_at") - 1) / (days * 86_400_000_000))
+    spans = (outbound.filter(F.col("created_at") < start)
+             .groupBy("product_id", back.alias("back"))
+             .agg(F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("units")))
+    weight = F.pow(F.lit(decay), F.col("back"))
+    all_weights = (1 - F.pow(F.lit(decay), F.max("back") + 1)) / (1 - decay)
+    return spans.groupBy("product_id").agg(
+        F.greatest(F.lit(0.0), F.sum(F.col("units") * weight) / all_weights).alias("forecast"))

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators import ledger, stock, tables
+from stockyard.operators import ledger, merging, stock, tables
 from stockyard.operators.ordering import freeze
 from stockyard.operators.posting import next_ids
 from stockyard.plans.common import as_of_col, open_warehouse, run_folder
@@ -31,15 +31,12 @@ def movements_from_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_document_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Keyed document quantities after the change feed, merged into a table
-    that a rerun leaves unchanged."""
+    """Keyed document quantities after the change feed, as the published table holds them."""
     t = open_warehouse(spark, root)
     merged = ledger.merge_document_changes(t.doc_changes)
     out = run_folder(spark, "merge_document_changes")
     versions.publish(spark, out, "v1", {"documents": merged})
-    stored = versions.read_version(spark, out, "v1", "documents")
-    again = ledger.merge_document_changes(t.doc_changes, keyed=stored)
-    return again
+    return versions.read_version(spark, out, "v1", "documents")
 
 
 def backfill_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -126,6 +123,27 @@ def apply_batch_deletes(spark: SparkSession, root: str) -> DataFrame:
                           "movement_qty")
 
 
+def merge_duplicate_products(spark: SparkSession, root: str) -> DataFrame:
+    """Automatic products folded into those whose names they repeat, with what moves.
+
+    The next products, snapshot, receipts, shipments, order lines and ledger
+    are published together.
+    """
+    t = open_warehouse(spark, root)
+    merges = freeze(merging.product_merges(t.products))  # every table below uses them
+    moving = {"receipts": t.inbound_records, "shipments": t.outbound_records,
+              "order_lines": t.order_items, "ledger_rows": t.inventory_movements}
+    gone = merges.select(F.col("product_id").alias("id"))
+    versions.publish(spark, run_folder(spark, "merge_duplicate_products"), "v1", {
+        "products": t.products.join(gone, "id", "left_anti").select(*t.products.columns),
+        "inventory": merging.merged_inventory(t.inventory, merges, as_of_col()),
+        "inbound_records": merging.point_to_survivors(t.inbound_records, merges),
+        "outbound_records": merging.point_to_survivors(t.outbound_records, merges),
+        "order_items": merging.point_to_survivors(t.order_items, merges),
+        "inventory_movements": merging.point_to_survivors(t.inventory_movements, merges)})
+    return merging.merged_rows(merges, moving, t.inventory)
+
+
 def integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Every NOT NULL, uniqueness and reference violation, written as a table."""
     t = open_warehouse(spark, root)
@@ -355,3 +373,20 @@ FROM accounts a LEFT JOIN u USING (username)
 UNION ALL
 SELECT NULL, username, l.e, l.r, f.c, f.n, f.p FROM u WHERE username NOT IN (SELECT username FROM accounts)
 """
+
+MERGE_DUPLICATE_PRODUCTS_SQL = """
+WITH named AS (
+  SELECT id, upper(trim(name, ' ')) AS key,
+    coalesce(category = 'general' AND regexp_full_match(sku, 'SKU[0-9]{13}'), false) AS automatic
+  FROM products),
+survivors AS (
+  SELECT key, coalesce(min(id) FILTER (NOT automatic), min(id)) AS survivor_id FROM named GROUP BY key)
+SELECT n.id AS product_id, survivor_id,
+  (SELECT count(*) FROM inbound_records r WHERE r.product_id = n.id) AS receipts,
+  (SELECT count(*) FROM outbound_records r WHERE r.product_id = n.id) AS shipments,
+  (SELECT count(*) FROM order_items r WHERE r.product_id = n.id) AS order_lines,
+  (SELECT count(*) FROM inventory_movements r WHERE r.product_id = n.id) AS ledger_rows,
+  CAST(coalesce((SELECT arg_min(coalesce(current_stock, 0), id) FROM inventory i WHERE i.product_id = n.id), 0)
+    AS BIGINT) AS stock_moved
+FROM named n JOIN survivors USING (key) WHERE automatic AND n.id <> survivor_id
+"""

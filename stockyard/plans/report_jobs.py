@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import reports
-from stockyard.plans.common import open_warehouse
+from stockyard.plans.common import as_of_col, open_warehouse
+
+FORECAST_START = datetime(2024, 12, 1, tzinfo=timezone.utc)
 
 
 def daily_document_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +48,12 @@ def request_rate_windows(spark: SparkSession, root: str) -> DataFrame:
     return reports.rate_windows(t.api_requests)
 
 
+def forecast_demand(spark: SparkSession, root: str, start: datetime = FORECAST_START) -> DataFrame:
+    """Units of each product expected to ship in the 31 days from ``start``, for purchasing."""
+    t = open_warehouse(spark, root)
+    return reports.forecast_demand(t.outbound_records, as_of_col(start))
+
+
 # Expected results as DuckDB SQL over the same tables; the tests compare the jobs with them.
 
 DAILY_DOCUMENT_COUNTS_SQL = """
