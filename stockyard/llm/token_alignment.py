@@ -16,7 +16,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, product
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -117,19 +117,37 @@ class PartAligner:
         if not b"".join(tokens_a) == b"".join(tokens_b) == part.encode():
             return None
         groups = align(list(accumulate(map(len, tokens_a))), list(accumulate(map(len, tokens_b))))
-        said, links = [], {}
+        said, links = [], []
+        for a0, a1, b0, b1 in groups:
+            if a1 - a0 == b1 - b0 == 1:
+                said.append(f"{a[a0]}|{b[b0]}")
+                links.append(a[a0] << 32 | b[b0])
+                continue
+            in_a, in_b = a[a0:a1], b[b0:b1]
+            said.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
+            if len(in_a) * len(in_b) >= 100:
+                break
+            links += [x << 32 | y for x in in_a for y in in_b]
+        else:
+            if len(set(links)) == len(links):
+                pairs, times = links, [1] * len(links)
+            else:
+                counted = Counter(links)
+                pairs, times = counted, counted.values()
+            return (len(a), len(b), len(groups), len(links), ";".join(said),
+                    array("q", pairs).tobytes(), array("q", times).tobytes())
+        return self._align_repeats(a, b, groups)
+
+    def _align_repeats(self, a: list[int], b: list[int], groups: list[tuple]) -> Aligned:
+        """Like ``_align``, for long groups: endless repeats, in which few ids are distinct."""
+        said, links = [], Counter()
         for a0, a1, b0, b1 in groups:
             in_a, in_b = a[a0:a1], b[b0:b1]
             said.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
-            if len(in_a) * len(in_b) < 100:
-                for x, y in product(in_a, in_b):
-                    links[x << 32 | y] = links.get(x << 32 | y, 0) + 1
-                continue
-            # In long groups, such as endless repeats, few ids are distinct.
             times_b = Counter(in_b).items()
             for x, n in Counter(in_a).items():
                 for y, m in times_b:
-                    links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
+                    links[x << 32 | y] += n * m
         return (len(a), len(b), len(groups), sum(links.values()), ";".join(said),
                 array("q", links).tobytes(), array("q", links.values()).tobytes())
 
