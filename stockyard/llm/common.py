@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pickle
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.operators.ordering import freeze
-from stockyard.session import checkpoint_dir
 
 # Characters that separate words: space and the ASCII controls tab to carriage
 # return.  ``bytes.split()`` in Python separates on exactly the same set.
@@ -110,16 +108,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, h
         F.broadcast(chosen), "doc_id").select("text", "label")
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` as Parquet in the shared checkpoint folder and read them back.
-
-    Like a checkpoint, but compressed, and later steps read only the columns they use.
-    """
-    path = f"{checkpoint_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def per_worker(spark: SparkSession, build: Callable) -> Callable:
     """A function that gives tasks what ``build`` returns, built once in each Python worker.
 

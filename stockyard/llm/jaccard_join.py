@@ -23,9 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import stored, text_bytes, text_key, whole_groups
+from stockyard.llm.common import text_bytes, text_key, whole_groups
 from stockyard.llm.components import connected_components
-from stockyard.operators.ordering import freeze
+from stockyard.operators.ordering import freeze, stored
 
 # Shingles of all sets compared in one group: bounds a task's memory to a few
 # times 16 MB, or to a few times the longest text.

@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import fold, per_worker, stored, text_bytes, text_key
+from stockyard.llm.common import fold, per_worker, text_bytes, text_key
+from stockyard.operators.ordering import stored
 
 DEPTH = 5
 END = b"\n"

@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import per_worker, running_total, stored, text_key
-from stockyard.operators.ordering import freeze
+from stockyard.llm.common import per_worker, running_total, text_key
+from stockyard.operators.ordering import freeze, stored
 
 END_OF_DOCUMENT = 2
 # Words whose ids a worker remembers; a full memory starts anew.

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import running_total, stored, text_key
-from stockyard.operators.ordering import freeze
+from stockyard.llm.common import running_total, text_key
+from stockyard.operators.ordering import freeze, stored
 
 
 def assign_shards(docs: DataFrame, limit_bytes: int, spare_bits: int = 6,

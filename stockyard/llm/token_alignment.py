@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.common import per_worker, stored
-from stockyard.operators.ordering import freeze
+from stockyard.llm.common import per_worker
+from stockyard.operators.ordering import freeze, stored
 
 # What a worker remembers, and how many id pairs of texts are looked up together.
 _REMEMBERED = 600_000

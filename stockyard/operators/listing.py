@@ -89,12 +89,16 @@ def outbound_rows(outbound: DataFrame, products: DataFrame) -> DataFrame:
     return outbound.join(p, outbound["product_id"] == p["_pid"], "left").drop("_pid")
 
 
+def measures() -> list[Column]:
+    """Pieces, total weight, total volume and the receipt reference, read from notes."""
+    return [extract_pieces("notes").alias("pieces"), extract_total_weight("notes").alias("total_weight"),
+            extract_total_volume("notes").alias("total_volume"),
+            extract_inbound_ref("notes").alias("inbound_ref")]
+
+
 def with_measures(df: DataFrame) -> DataFrame:
     """Adds pieces, total weight, total volume and the receipt reference read from notes."""
-    return df.select("*", extract_pieces("notes").alias("pieces"),
-                     extract_total_weight("notes").alias("total_weight"),
-                     extract_total_volume("notes").alias("total_volume"),
-                     extract_inbound_ref("notes").alias("inbound_ref"))
+    return df.select("*", *measures())
 
 
 def list_inbound(inbound: DataFrame, products: DataFrame, search: str | None = None,

@@ -11,6 +11,8 @@ same partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as Parquet in the shared checkpoint folder and read them back.
+
+    Like a checkpoint, but compressed; later steps read only the columns they use, and the
+    planner knows the size, so that a small table is broadcast.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.columns import parse_leading_int
-from stockyard.operators.ordering import sort_order
+from stockyard.operators.ordering import sort_order, stored
 from stockyard.operators.search import match_terms
 from stockyard.sources.requests import query_param
 
@@ -44,51 +44,52 @@ def listing_requests(log: DataFrame, listings: list[str]) -> DataFrame:
         size.cast("long").alias("page_size")).distinct()
 
 
-def rank_pairs(pairs: DataFrame, rows: DataFrame, order: list[Column], limit: int) -> DataFrame:
+def rank_pairs(pairs: DataFrame, order: list[Column], limit: int) -> DataFrame:
     """(term, id, position) for the first ``limit`` rows per term in ``order``.
     The window keeps at most ``limit`` rows per term and task before its shuffle."""
-    ranked = pairs.join(rows, "id")
     w = Window.partitionBy("term").orderBy(*order)
-    return (ranked.withColumn("position", F.row_number().over(w).cast("long"))
+    return (pairs.withColumn("position", F.row_number().over(w).cast("long"))
             .filter(F.col("position") <= limit).select("term", "id", "position"))
 
 
 def replay_pages(requests: DataFrame, rows: DataFrame, columns: list[str], allowed: list[str],
-                 default: list[Column], key: str, shown: list[str]) -> DataFrame | None:
+                 default: str, key: str, shown: list[str | Column]) -> DataFrame | None:
     """Answer the requests of one listing: one row per request and shown row.
 
-    ``rows`` has ``id``, the searchable ``columns``, the sort fields and the
-    ``shown`` columns.  Terms are matched once for the listing; each sort
-    variant present (allowed fields in two directions, or the default) is one
-    bounded ranking.  The request table is small and is read once for a
-    summary of the variants.
+    ``rows`` has ``id``, the searchable ``columns``, the sort fields and what
+    the ``shown`` columns are made of.  Terms are matched once for the listing;
+    each sort order present (allowed fields in two directions; any other request
+    is sorted by the field ``default``, descending) is one bounded ranking.
+    Only the rows on the pages asked for are shown.  The request table is small
+    and is read once for a summary of the orders.
     """
-    reqs = requests.withColumn(
-        "_field", F.when(F.col("sort_field").isin(*allowed), F.col("sort_field")))
-    # One row per sort variant present: bounded by the allowed fields.
-    variants = (reqs.groupBy("_field", "descending")
+    known = F.coalesce(F.col("sort_field").isin(*allowed), F.lit(False))
+    reqs = (requests.withColumn("_field", F.when(known, F.col("sort_field")).otherwise(default))
+            .withColumn("_down", F.col("descending") | ~known))
+    # One row per sort order present: bounded by the allowed fields.
+    variants = (reqs.groupBy("_field", "_down")
                 .agg(F.max(F.col("page") * F.col("page_size")).alias("limit"),
                      F.max(F.col("search") == "").alias("has_empty")).collect())
     if not variants:
         return None
-    pairs = match_terms(rows, "id", columns, reqs.select(F.col("search").alias("term")))
+    sorts = sorted({v["_field"] for v in variants})
+    pairs = match_terms(rows, "id", columns, reqs.select(F.col("search").alias("term")), keep=sorts)
     if any(v["has_empty"] for v in variants):
-        pairs = pairs.unionByName(rows.select("id", F.lit("").alias("term")))
-    out = None
+        pairs = pairs.unionByName(rows.select("id", *sorts, F.lit("").alias("term")))
+    if len(variants) > 1:
+        pairs = stored(pairs, "listing-matches")
+    hits = None
     for v in variants:
-        part = reqs.filter(F.col("_field").eqNullSafe(F.lit(v["_field"]))
-                           & (F.col("descending") == F.lit(bool(v["descending"]))))
-        order = sort_order(v["_field"], bool(v["descending"]), allowed, default)
-        ranked = rank_pairs(pairs, rows, order, int(v["limit"]))
+        part = reqs.filter((F.col("_field") == v["_field"]) & (F.col("_down") == F.lit(v["_down"])))
+        ranked = rank_pairs(pairs, sort_order(v["_field"], v["_down"], sorts, []), int(v["limit"]))
         wanted = part.select("*", F.explode(F.sequence(
             (F.col("page") - 1) * F.col("page_size") + 1,
             F.col("page") * F.col("page_size"))).alias("position"))
         hit = (wanted.join(ranked, (F.lower(wanted["search"]) == ranked["term"])
                            & (wanted["position"] == ranked["position"]))
                .drop(ranked["position"]).drop("term"))
-        out = hit if out is None else out.unionByName(hit)
-    shown_rows = rows.select("id", F.col(key).alias("key"),
-                             F.to_json(F.struct(*shown)).alias("row_json"))
-    return (out.join(shown_rows, "id")
-            .select("listing", "search", "sort_field", "descending", "page", "page_size",
-                    "position", "key", "row_json"))
+        hits = hit if hits is None else hits.unionByName(hit)
+    asked = ["listing", "search", "sort_field", "descending", "page", "page_size", "position"]
+    hits = stored(hits.select("id", *[F.col(c).alias(f"_asked_{c}") for c in asked]), "listing-hits")
+    return rows.join(hits, "id").select(*[F.col(f"_asked_{c}").alias(c) for c in asked],
+                                        F.col(key).alias("key"), F.to_json(F.struct(*shown)).alias("row_json"))

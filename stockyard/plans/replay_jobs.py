@@ -15,15 +15,15 @@ from stockyard.sources.requests import one_per_request, query_param
 
 
 def _listing_sources(t) -> dict:
-    """Per listing: rows, searched columns, sortable fields, default order,
-    key column and the columns the screen shows."""
+    """Per listing: rows, searched columns, sortable fields, key column and the
+    columns the screen shows."""
     prods = t.products
     eff = effective_stock(prods, t.inventory, t.inventory_movements).withColumnRenamed("product_id", "_p")
     inventory = (prods.join(eff, prods["id"] == eff["_p"], "left").drop("_p")
                  .withColumn("last_updated", as_of_col())
                  .withColumn("stock_status", classify_stock("current_stock", "safety_stock")))
     inbound = listing.inbound_rows(t.inbound_records, t.products)
-    outbound = listing.with_measures(listing.outbound_rows(t.outbound_records, t.products))
+    outbound = listing.outbound_rows(t.outbound_records, t.products)
     return {
         "inventory": (inventory, ["name", "sku", "description"], listing.INVENTORY_SORTS, "sku",
                       ["sku", "name", "category", "safety_stock", "current_stock",
@@ -35,8 +35,7 @@ def _listing_sources(t) -> dict:
         "outbound": (outbound, ["outbound_number", "customer", "product_name"],
                      listing.OUTBOUND_SORTS, "outbound_number",
                      ["outbound_number", "customer", "quantity", "created_at", "status",
-                      "product_name", "sku", "notes", "pieces", "total_weight", "total_volume",
-                      "inbound_ref"]),
+                      "product_name", "sku", "notes", *listing.measures()]),
         "orders": (t.order_headers, ["order_number", "customer_name", "customer_phone",
                                      "customer_address"], listing.ORDER_SORTS, "order_number",
                    listing.ORDER_COLUMNS),
@@ -54,7 +53,7 @@ def replay_listing_requests(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for name, (rows, columns, allowed, key, shown) in sources.items():
         pages = replay.replay_pages(requests.filter(F.col("listing") == name), rows, columns,
-                                    allowed, listing.newest_first(), key, shown)
+                                    allowed, "created_at", key, shown)
         if pages is not None:
             out = pages if out is None else out.unionByName(pages)
     return out

@@ -7,6 +7,7 @@ import urllib.parse as up
 import pandas as pd
 
 from conftest import data_root
+from stockyard.operators.replay import replay_pages
 from stockyard.operators.search import match_terms
 from stockyard.plans import replay_jobs, stock_jobs
 
@@ -62,6 +63,26 @@ def test_receipt_and_order_pages(spark):
     assert seen > 0
 
 
+def test_each_request_gets_its_own_order(spark):
+    rows = spark.createDataFrame(
+        [(1, "Red box", 5, 30), (2, "red cup", None, 10), (3, "Blue box", 9, 20), (4, "RED pen", 5, None)],
+        "id long, name string, quantity int, created_at int")
+    asked = [("", None, True), ("red", None, True), ("red", "created_at", True), ("RED", "created_at", False),
+             ("red", "quantity", True), ("red", "quantity", False), ("box", "colour", False)]
+    requests = spark.createDataFrame(
+        [("stock", term, field, down, page, 2) for term, field, down in asked for page in (1, 2)],
+        "listing string, search string, sort_field string, descending boolean, page int, page_size int")
+    pages = replay_pages(requests, rows, ["name"], ["quantity", "created_at"], "created_at", "id",
+                         ["name", (rows.quantity * 2).alias("double")])
+    got = {}
+    for r in pages.orderBy("position").collect():
+        got.setdefault((r.search, r.sort_field, r.descending), []).append(r.key)
+        assert r.page == (r.position + 1) // 2
+    assert list(map(got.get, asked)) == [[1, 3, 2, 4], [1, 2, 4], [1, 2, 4], [4, 2, 1], [4, 1, 2], [2, 1, 4],
+                                         [1, 3]]
+    assert pages.filter("key = 3").first().row_json == '{"name":"Blue box","double":18}'
+
+
 def test_suggestions(spark):
     root = f"{data_root()}/sf0.01"
     got = {}
