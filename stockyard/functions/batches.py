@@ -118,45 +118,34 @@ def skip_taken(rows):
 
 
 def admit_with_state(key, frames, state):
-    """Stateful admission for one product within a micro-batch.
+    """Stateful admission for the products of one group within a micro-batch.
 
     Rows (receipts and shipment requests) are taken in request_id order.
-    Receipts add stock; a shipment request without a pre-check failure is
-    accepted when the stock covers it.  The stock is kept in ``state`` across
-    micro-batches and starts from the row's ``opening`` the first time.
+    Receipts add stock; a shipment request that is not refused beforehand is
+    accepted when the stock covers it.  Each product's stock is kept in
+    ``state`` across micro-batches and starts from the row's ``opening`` the
+    first time.  No column holds nulls; a row that is not ``known`` has no product.
     """
     rows = pd.concat(list(frames), ignore_index=True).sort_values("request_id", kind="stable")
-    if state.exists:
-        stock = int(state.get[0])
-    else:
-        stock = int(rows["opening"].iloc[0]) if len(rows) and pd.notna(rows["opening"].iloc[0]) else 0
-    out = {"request_id": [], "product_id": [], "accepted": [], "stock_before": [],
-           "stock_after": []}
-    keyed = key[0] is not None and not (isinstance(key[0], float) and pd.isna(key[0]))
-    for r in rows.itertuples(index=False):
-        if r.kind == "receipt":
-            if keyed:
-                stock += int(r.quantity)
+    stocks = dict(zip(*state.get)) if state.exists else {}
+    out = []
+    names = ["request_id", "product_id", "known", "receipt", "refused", "quantity", "opening"]
+    for request, product, known, receipt, refused, quantity, opening in zip(
+            *[rows[c].tolist() for c in names]):
+        if not known:
+            out.append((request, None, False, None, None))
             continue
-        out["request_id"].append(int(r.request_id))
-        out["product_id"].append(int(r.product_id) if keyed else None)
-        if isinstance(r.pre, str) or not keyed:
-            out["accepted"].append(False)
-            out["stock_before"].append(None)
-            out["stock_after"].append(None)
-            continue
-        before = stock
-        ok = stock >= int(r.quantity)
-        if ok:
-            stock -= int(r.quantity)
-        out["accepted"].append(ok)
-        out["stock_before"].append(before)
-        out["stock_after"].append(stock)
-    if keyed:
-        state.update((stock,))
-    yield pd.DataFrame({
-        "request_id": pd.Series(out["request_id"], dtype="int64"),
-        "product_id": pd.Series(out["product_id"], dtype="Int64"),
-        "accepted": pd.Series(out["accepted"], dtype="bool"),
-        "stock_before": pd.Series(out["stock_before"], dtype="Int64"),
-        "stock_after": pd.Series(out["stock_after"], dtype="Int64")})
+        before = stocks.setdefault(product, opening)
+        if receipt:
+            stocks[product] = before + quantity
+        elif refused:
+            out.append((request, product, False, None, None))
+        else:
+            accepted = before >= quantity
+            stocks[product] = before - quantity if accepted else before
+            out.append((request, product, accepted, before, stocks[product]))
+    state.update((list(stocks), list(stocks.values())))
+    types = {"request_id": "int64", "product_id": "Int64", "accepted": "bool", "stock_before": "Int64",
+             "stock_after": "Int64"}
+    columns = zip(*out) if out else [()] * len(types)
+    yield pd.DataFrame({c: pd.array(v, dtype=t) for (c, t), v in zip(types.items(), columns)})

@@ -18,7 +18,7 @@ from stockyard.operators.cleaning import (REQUIRED, exact_name_products, request
 from stockyard.operators.ledger import balance_entries, change_movements
 from stockyard.operators.ordering import freeze, running_balance
 from stockyard.operators.posting import snapshot_opening
-from stockyard.sources.requests import ingest_requests, requests_of
+from stockyard.sources.requests import KIND_PATHS, ingest_requests, requests_of
 from stockyard.streaming.runner import (batch_rows, latest_per_key, read_stream, run_append,
                                         run_batches, write_batch)
 
@@ -102,24 +102,29 @@ ADMISSION_SCHEMA = ("request_id long, product_id long, accepted boolean, stock_b
                     "stock_after long")
 
 
+# Products are decided in this many groups, each with its stock in one state.
+# Spark hands groups to Python one by one, which costs far more than the few
+# rows of a product.  A checkpoint belongs to one number of groups.
+ADMISSION_GROUPS = 512
+
+
 def admission_input(requests: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Keyed rows for stateful admission: complete receipts of known products
-    (adding stock) and every shipment request with its pre-check failure."""
-    receipts = requests_of(requests, "receipt")
+    """Rows for stateful admission: complete receipts of known products (adding
+    stock) and every shipment request, ``refused`` if it fails before its stock
+    is looked at.  ``requests`` is read once."""
+    receipt = F.col("kind") == "receipt"
+    names = exact_name_products(products).select(F.col("name").alias("product_name"),
+                                                 F.col("product_id").alias("_named"))
+    rows = (resolve_products(requests_of(requests, "receipt", "shipment"), products)
+            .join(names, "product_name", "left")
+            .withColumn("product_id", F.when(receipt, F.col("_named")).otherwise(F.col("product_id"))))
     for f in REQUIRED["receipt"]:
-        receipts = receipts.filter(~is_missing(f))
-    names = exact_name_products(products).withColumnRenamed("name", "product_name")
-    receipts = (receipts.join(names, "product_name")
-                .select("request_id", "product_id", F.lit("receipt").alias("kind"),
-                        request_quantity().alias("quantity"),
-                        F.lit(None).cast("string").alias("pre")))
-    ships = resolve_products(requests_of(requests, "shipment"), products)
+        rows = rows.filter(~receipt | ~is_missing(f))
+    rows = rows.filter(~receipt | F.col("product_id").isNotNull())
     q = request_quantity()
-    pre = (F.when(is_missing("customer") | is_missing("product_name"), "missing_field")
-           .when(~F.col("matched"), "unknown_product").when(q <= 0, "bad_quantity"))
-    ships = ships.select("request_id", "product_id", F.lit("shipment").alias("kind"),
-                         q.alias("quantity"), pre.alias("pre"))
-    rows = receipts.unionByName(ships)
+    refused = is_missing("customer") | is_missing("product_name") | (q <= 0)
+    rows = rows.select("request_id", "product_id", receipt.alias("receipt"), q.alias("quantity"),
+                       F.coalesce(refused, F.lit(False)).alias("refused"))
     return rows.join(snapshot_opening(inventory), "product_id", "left")
 
 
@@ -131,14 +136,26 @@ def stream_admit_shipments(spark: SparkSession, source: str, products: DataFrame
     per-product stock kept as checkpointed state.  A decision, once written,
     never changes; within a micro-batch requests are decided in request_id order.
     ``max_files_per_trigger`` bounds a micro-batch, and so the rows of one
-    product held together in one task.
+    group of products held together in one task.
     """
+    # Only these requests need to be remembered to find repeated lines.
+    posted = [path for path, kind in KIND_PATHS.items() if kind in ("receipt", "shipment")]
     log = (read_stream(spark, source, "api_requests", max_files_per_trigger)
            .withWatermark("ts", delay)
+           .filter((F.col("method") == "POST") & F.col("path").isin(*posted))
            .dropDuplicatesWithinWatermark(["request_id"]))
     rows = admission_input(ingest_requests(log, dedupe=False), products, inventory)
-    decided = rows.groupBy("product_id").applyInPandasWithState(
-        admit_with_state, ADMISSION_SCHEMA, "stock long", "append", GroupStateTimeout.NoTimeout)
+    # Requests without a product need no stock, so any group will do.
+    group = F.pmod(F.xxhash64(F.coalesce("product_id", "request_id")), F.lit(ADMISSION_GROUPS))
+    none = F.lit(0).cast("long")
+    decided = rows.select(
+        group.alias("_group"), "request_id", F.coalesce("product_id", none).alias("product_id"),
+        F.col("product_id").isNotNull().alias("known"), "receipt", "refused",
+        F.coalesce(F.col("quantity").cast("long"), none).alias("quantity"),
+        F.coalesce("opening", none).alias("opening"),
+    ).groupBy("_group").applyInPandasWithState(
+        admit_with_state, ADMISSION_SCHEMA, "products array<long>, stocks array<long>", "append",
+        GroupStateTimeout.NoTimeout)
     table = f"{out_dir}/decisions"
     query = run_append(decided, table, f"{out_dir}/_checkpoint", available_now=available_now)
     if not available_now:

@@ -9,6 +9,7 @@ import pyspark.sql.functions as F
 import brute
 from compare import rows_of
 from conftest import data_root
+from stockyard.functions.batches import admit_with_state
 from stockyard.operators import ledger, tracking
 from stockyard.sources.requests import ingest_requests
 from stockyard.sources.tables import read_table
@@ -176,6 +177,28 @@ def test_admission_stream_restart_neither_redecides_nor_skips(spark, scratch):
     assert {r.request_id: tuple(r) for r in rows} == once
 
 
+def test_products_of_one_group_keep_their_own_stock():
+    class State:
+        exists, get = True, ([7], [5])
+
+        def update(self, value):
+            self.kept = dict(zip(*value))
+
+    # request_id, product_id, known, receipt, refused, quantity, opening
+    rows = [(6, 7, True, False, False, 4, 99), (1, 7, True, False, False, 3, 99),
+            (2, 8, True, False, False, 3, 2), (3, 8, True, True, False, 4, 2),
+            (4, 8, True, False, False, 6, 2), (5, 0, False, False, False, 1, 0),
+            (7, 8, True, False, True, 0, 2)]
+    frame = pd.DataFrame(rows, columns=["request_id", "product_id", "known", "receipt", "refused",
+                                        "quantity", "opening"])
+    state = State()
+    decided, = admit_with_state((3,), [frame[:3], frame[3:]], state)
+    assert decided.astype(object).where(decided.notna(), None).values.tolist() == [
+        [1, 7, True, 5, 2], [2, 8, False, 2, 2], [4, 8, True, 6, 0], [5, None, False, None, None],
+        [6, 7, False, 2, 2], [7, 8, False, None, None]]
+    assert state.kept == {7: 2, 8: 0}
+
+
 def test_ledger_job_resumes_in_its_folder(spark, scratch):
     from stockyard.plans import stream_jobs
 
