@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -25,8 +26,59 @@ from stockyard.llm.common import per_worker, running_total, text_key
 from stockyard.operators.ordering import freeze, stored
 
 END_OF_DOCUMENT = 2
-# Words whose ids a worker remembers; a full memory starts anew.
-_REMEMBERED = 1_000_000
+# Words whose ids a worker remembers, and the characters of the longest.
+_REMEMBERED, _LONGEST = 1_000_000, 64
+# Letters that every version of Unicode knows as letters.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+# A byte-level tokenizer always cuts between a letter and a sign other than an
+# apostrophe, and after a line end that stands between two visible characters.
+_CUT = re.compile(rf"(?<={_LETTER})(?=[!-&(-/:-@\[-`{{-~\n])|(?<=\S\n)(?=\S)")
+_WORD = re.compile(f"{_LETTER}+")
+
+
+class WordIds(dict):
+    """Ids of parts of texts as little-endian unsigned 32-bit numbers, found when first asked for.
+
+    ``before`` stands in front of every part.  With ``inner``, the ids of parts
+    inside a text, a part is cut into words and signs where the tokenizer cuts
+    it anyway, and plain words go straight to the tokenizer's model.  At most
+    ``most`` parts are remembered: half of that in use, and the half before.
+    """
+
+    def __init__(self, tokenizer, before: str, most: int, inner: WordIds | None = None,
+                 cuts: bool = True):
+        super().__init__()
+        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
+        self.half, self.older = most // 2, {}
+        self.inner, self.cuts = self if inner is None else inner, cuts
+        # How the model spells a space and each letter.
+        letters = filter(_WORD.match, map(chr, range(0x250)))
+        self.spelled = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0]
+                        for c in [" ", *letters]} if cuts else {}
+
+    def __missing__(self, part: str) -> bytes:
+        data = self.older.get(part)
+        if data is None:
+            data = self._find(part)
+        if len(part) <= _LONGEST:
+            if len(self) >= self.half:
+                self.older = dict(self)
+                self.clear()
+            self[part] = data
+        return data
+
+    def _find(self, part: str) -> bytes:
+        text = self.before + part
+        if not self.cuts:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif _WORD.fullmatch(part):
+            ids = [t.id for t in self.model.tokenize(text.translate(self.spelled))]
+        else:
+            first, *more = _CUT.split(part)
+            if more:
+                return self[first] + b"".join(map(self.inner.__getitem__, more))
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordTokenizer:
@@ -43,29 +95,21 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        done = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(d.ids, "<u4").tobytes() for d in done]
+        # Parts can only be cut further if the tokenizer takes text as it stands.
+        cuts = (self.tokenizer.normalizer is None
+                and getattr(self.tokenizer.pre_tokenizer, "add_prefix_space", True) is False)
+        self.first = WordIds(self.tokenizer, "", _REMEMBERED // 4, cuts=cuts)
+        self.later = WordIds(self.tokenizer, " ", _REMEMBERED, self.first, cuts)
+
+    def _encode(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        first, *later = re.split(r" (?=\S)", text)
+        return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        parts = []
-        for t in texts:
-            if any(s in t for s in self.special):
-                parts.append(None)
-            elif re.search(r" (?:\s|$)", t):
-                parts.append(re.split(r"(?= \S)", t))
-            else:
-                first, *rest = t.split(" ")
-                parts.append([first, *map(" ".__add__, rest)])
-        if len(self.known) > _REMEMBERED:
-            self.known = {}
-        new = list({w for p in parts if p for w in p if w not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        return [self._encode([t])[0] if p is None else b"".join(map(self.known.__getitem__, p))
-                for t, p in zip(texts, parts)]
+        return [self._encode(t) for t in texts]
 
 
 def cut_starts(length: int, limit: int) -> list[int]:

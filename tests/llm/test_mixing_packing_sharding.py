@@ -1,6 +1,7 @@
 """Mixing, packing and sharding: budgets, round trips and limits."""
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -87,6 +88,33 @@ def test_words_give_the_ids_of_whole_texts():
     assert [np.frombuffer(b, "<u4").tolist() for b in known.encode_all(texts)] == want
 
 
+def test_known_words_need_no_new_encoding():
+    known = WordTokenizer(TOKENIZER)
+    known.encode_all(["Some words, été", "a b."])
+
+    class Model:
+        def tokenize(self, text):
+            raise AssertionError(f"{text} was encoded again")
+
+    known.later.model = known.later.tokenizer = Model()
+    # Each word was seen before, though beside other signs.
+    text = "Some été, words. b,"
+    want = known.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(known.encode_all([text])[0], "<u4").tolist() == want
+
+
+def test_cut_words_give_the_ids_of_whole_texts():
+    known = WordTokenizer(TOKENIZER)
+    known.later.half = known.first.half = 50  # words are forgotten and found again
+    # Made up for the test: letters, signs and white space in every order.
+    signs = ["a", "Zu", "é", "ɏ", "ɐ", "×", "日本", "1", "²", "'", "'s", "'re,", ",", "_", "<", "\n", "\n\n",
+             "\r\n", "\t", " ", "  ", "\x1c", "\x85", "\xa0", "\u3000", "\u0301", "😀"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 12))) for _ in range(5000)]
+    want = [e.ids for e in known.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in known.encode_all(texts)] == want
+
+
 def test_sequences_hold_every_token_once(docs):
     pieces = token_pieces(docs, TOKENIZER, 64, with_ids=True)
     packed = pack(pieces, 64).collect()
